@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 # a trailing newline does not slip through.
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
-# A comma that has an even number of double quotes after it, i.e. one that is
-# not inside a quoted field.
-CSV_COMMA = r",(?=(?:[^\"]*\"[^\"]*\")*[^\"]*\z)"
+# A comma followed by an even number of double quotes up to the end of the
+# text.  Applied to the reversed line it finds the commas preceded by an even
+# number of quotes, i.e. those outside a quoted field when read left to right.
+CSV_COMMA_REVERSED = r",(?=(?:[^\"]*\"[^\"]*\")*[^\"]*\z)"
 
 
 def col_of(c) -> Column:
@@ -72,13 +73,15 @@ def leading_digits_long(text) -> Column:
 def csv_fields(text) -> Column:
     """Split at commas outside double quotes; each field trimmed and unquoted.
 
-    A field wrapped in double quotes loses them and a doubled quote inside it
-    becomes one quote.  Trailing empty fields are kept.
+    Trimming removes surrounding spaces, tabs and other characters at or
+    below U+0020.  A field wrapped in double quotes loses them and a doubled
+    quote inside it becomes one quote.  Trailing empty fields are kept.
     """
-    parts = F.split(col_of(text), CSV_COMMA, -1)
+    reversed_parts = F.split(F.reverse(col_of(text)), CSV_COMMA_REVERSED, -1)
+    parts = F.reverse(F.transform(reversed_parts, lambda p: F.reverse(p)))
 
     def clean(field: Column) -> Column:
-        t = F.trim(field)
+        t = F.regexp_replace(field, r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
         quoted = t.startswith('"') & t.endswith('"') & (F.length(t) >= 2)
         inner = t.substr(F.lit(2), F.length(t) - 2)
         return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(t)
