@@ -28,11 +28,11 @@ def pv_uv_records(pv_uv_rows: DataFrame, tz: str = config.LOCAL_TZ, suffix: str
             .select("key", "field", "value", _ttl().alias("ttl_seconds")))
 
 
-def hot_content_records(hot_rows: DataFrame, tz: str = config.LOCAL_TZ) -> DataFrame:
+def hot_content_records(hot_rows: DataFrame, tz: str = config.LOCAL_TZ, keep: list[str] | None = None) -> DataFrame:
     """Sorted-set records ``realtime:topn:{type}:{label}``: member id, score hits."""
     key = F.concat(F.lit("realtime:topn:"), F.col("cms_type"), F.lit(":"),
                    window_label(F.col("window_end"), tz))
-    return hot_rows.select(key.alias("key"), F.col("cms_id").cast("string").alias("member"),
+    return hot_rows.select(*(keep or []), key.alias("key"), F.col("cms_id").cast("string").alias("member"),
                            F.col("access_count").cast("double").alias("score"), _ttl().alias("ttl_seconds"))
 
 

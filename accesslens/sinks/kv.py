@@ -6,8 +6,10 @@ ttl_seconds)`` for strings.  Two destinations:
 
 * ``UpsertLog``: an append-only log of record batches in a shared folder.
   Each batch is written under its batch id (a replayed batch overwrites its
-  own folder, never doubling), and the store's state is the latest record
-  per key, computed with ``max_by`` so it stays a distributed aggregate.
+  own folder, never doubling).  The rows a batch writes for a key group
+  replace every earlier row of that group, so a group may hold one record
+  (a hash field) or many (a window's whole leaderboard).  The state is
+  computed with a window partitioned by the group, a distributed step.
 * ``write_with_client``: pushes records to a live store through a client
   made once per partition (for example a Redis client with a pipeline).
 """
@@ -16,12 +18,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
 class UpsertLog:
-    """Folder-backed key-value store: append batches, read the latest value per key."""
+    """Folder-backed store: append batches, read the latest batch's rows per key group."""
 
     def __init__(self, path: str, key_cols: Sequence[str]):
         self.path = path.rstrip("/")
@@ -33,12 +35,12 @@ class UpsertLog:
          .write.mode("overwrite").parquet(f"{self.path}/batch={int(batch_id):012d}"))
 
     def state(self, spark: SparkSession) -> DataFrame:
-        """Final state: for each key, the record of the latest batch that wrote it."""
+        """Final state: for each key group, the rows of the latest batch that wrote it."""
         log = spark.read.parquet(self.path)
         value_cols = [c for c in log.columns if c not in self.key_cols and c not in ("_seq", "batch")]
-        latest = F.max_by(F.struct(*value_cols), F.col("_seq")).alias("_v")
-        return (log.groupBy(*self.key_cols).agg(latest)
-                .select(*self.key_cols, *[F.col("_v." + c).alias(c) for c in value_cols]))
+        latest = F.max("_seq").over(Window.partitionBy(*self.key_cols))
+        return (log.withColumn("_latest", latest).where(F.col("_seq") == F.col("_latest"))
+                .select(*self.key_cols, *value_cols))
 
 
 def write_with_client(records: DataFrame, client_factory: Callable[[], object], kind: str) -> None:
