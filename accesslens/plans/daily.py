@@ -85,3 +85,109 @@ def report_for_day(spark: SparkSession, base: str, report: str = "city_video_hit
     """One day of one stored report, sorted for display."""
     use_utc(spark)
     return reports.report_for_day(tables.read_table(spark, base, "report_archive"), report, day)
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# jobs above return with their default parameters.  Tests compare each job
+# with its statement.
+
+def _top_content_sql(cms_type: str) -> str:
+    return f"""
+SELECT day, cms_id, times, rank_num FROM (
+  SELECT day, cms_id, times,
+         CAST(row_number() OVER (PARTITION BY day ORDER BY times DESC, cms_id) AS INTEGER) AS rank_num
+  FROM (SELECT day, cms_id, count(*) AS times FROM access_clean
+        WHERE cms_type = '{cms_type}' AND cms_id <> 0 GROUP BY day, cms_id))
+WHERE rank_num <= 10"""
+
+
+DAILY_TOP_VIDEOS_SQL = _top_content_sql("video")
+DAILY_TOP_ARTICLES_SQL = _top_content_sql("article")
+DAILY_TOP_CODE_SQL = _top_content_sql("code")
+
+DAILY_TOP_VIDEOS_BY_TRAFFIC_SQL = """
+SELECT day, cms_id, traffics, rank_num FROM (
+  SELECT day, cms_id, traffics,
+         CAST(row_number() OVER (PARTITION BY day ORDER BY traffics DESC, cms_id) AS INTEGER) AS rank_num
+  FROM (SELECT day, cms_id, CAST(sum(traffic) AS BIGINT) AS traffics FROM access_clean
+        WHERE cms_type = 'video' AND cms_id <> 0 GROUP BY day, cms_id))
+WHERE rank_num <= 10"""
+
+DAILY_TOP_VIDEOS_BY_CITY_SQL = """
+SELECT day, city, cms_id, times, times_rank FROM (
+  SELECT day, city, cms_id, times,
+         CAST(row_number() OVER (PARTITION BY day, city ORDER BY times DESC, cms_id) AS INTEGER) AS times_rank
+  FROM (SELECT day, city, cms_id, count(*) AS times FROM access_clean
+        WHERE cms_type = 'video' AND cms_id <> 0 GROUP BY day, city, cms_id))
+WHERE times_rank <= 3"""
+
+DAILY_TOP_IPS_SQL = """
+SELECT day, ip, times, rank_num FROM (
+  SELECT day, ip, times,
+         CAST(row_number() OVER (PARTITION BY day ORDER BY times DESC, ip) AS INTEGER) AS rank_num
+  FROM (SELECT day, ip, count(*) AS times FROM access_clean WHERE cms_id <> 0 GROUP BY day, ip))
+WHERE rank_num <= 10"""
+
+DAILY_CONTENT_COUNTS_SQL = """
+SELECT day, cms_id, count(*) AS times FROM access_clean
+WHERE cms_type = 'video' AND cms_id <> 0
+GROUP BY day, cms_id ORDER BY times DESC, day, cms_id"""
+
+TOP_N_PER_GROUP_SQL = """
+SELECT day, cms_type, cms_id, times, rank_num FROM (
+  SELECT day, cms_type, cms_id, times,
+         CAST(row_number() OVER (PARTITION BY day, cms_type ORDER BY times DESC, cms_id) AS INTEGER) AS rank_num
+  FROM (SELECT day, cms_type, cms_id, count(*) AS times FROM access_clean
+        WHERE cms_id <> 0 GROUP BY day, cms_type, cms_id))
+WHERE rank_num <= 10"""
+
+DAILY_REPORT_SUITE_SQL = f"""
+SELECT 'video_hits' AS report, day, cms_id, CAST(NULL AS VARCHAR) AS city, CAST(NULL AS VARCHAR) AS ip,
+       times, rank_num AS times_rank FROM ({DAILY_TOP_VIDEOS_SQL})
+UNION ALL
+SELECT 'article_hits', day, cms_id, NULL, NULL, times, rank_num FROM ({DAILY_TOP_ARTICLES_SQL})
+UNION ALL
+SELECT 'code_hits', day, cms_id, NULL, NULL, times, rank_num FROM ({DAILY_TOP_CODE_SQL})
+UNION ALL
+SELECT 'video_traffic', day, cms_id, NULL, NULL, traffics, rank_num FROM ({DAILY_TOP_VIDEOS_BY_TRAFFIC_SQL})
+UNION ALL
+SELECT 'ip_hits', day, NULL, NULL, ip, times, rank_num FROM ({DAILY_TOP_IPS_SQL})
+UNION ALL
+SELECT 'city_video_hits', day, cms_id, city, NULL, times, times_rank FROM ({DAILY_TOP_VIDEOS_BY_CITY_SQL})"""
+
+DAILY_REGION_TOTALS_SQL = """
+SELECT day, city, count(*) AS hits, count(DISTINCT ip) AS visitors, CAST(sum(traffic) AS BIGINT) AS traffic
+FROM access_clean GROUP BY day, city"""
+
+HOURLY_TRAFFIC_SUMMARY_SQL = """
+SELECT day, CAST(substr(time, 12, 2) AS INTEGER) AS hour, count(*) AS hits,
+       count(DISTINCT ip) AS visitors, CAST(sum(traffic) AS BIGINT) AS traffic
+FROM access_clean WHERE regexp_full_match(substr(time, 12, 2), '[0-9]{2}')
+GROUP BY day, CAST(substr(time, 12, 2) AS INTEGER)"""
+
+DAILY_TYPE_SUMMARY_SQL = """
+SELECT day, cms_type, count(*) AS hits, count(DISTINCT CASE WHEN cms_id <> 0 THEN cms_id END) AS items,
+       count(DISTINCT ip) AS visitors, CAST(sum(traffic) AS BIGINT) AS traffic
+FROM access_clean GROUP BY day, cms_type"""
+
+REPORT_FOR_DAY_SQL = """
+SELECT report, day, cms_id, city, ip, times, times_rank FROM report_archive
+WHERE report = 'city_video_hits'
+  AND day = (SELECT max(day) FROM report_archive WHERE report = 'city_video_hits')
+ORDER BY city NULLS FIRST, times DESC, cms_id, ip"""
+
+REFERENCE_SQL = {
+    "daily_top_videos": DAILY_TOP_VIDEOS_SQL,
+    "daily_top_articles": DAILY_TOP_ARTICLES_SQL,
+    "daily_top_code": DAILY_TOP_CODE_SQL,
+    "daily_top_videos_by_traffic": DAILY_TOP_VIDEOS_BY_TRAFFIC_SQL,
+    "daily_top_videos_by_city": DAILY_TOP_VIDEOS_BY_CITY_SQL,
+    "daily_top_ips": DAILY_TOP_IPS_SQL,
+    "daily_content_counts": DAILY_CONTENT_COUNTS_SQL,
+    "top_n_per_group": TOP_N_PER_GROUP_SQL,
+    "daily_report_suite": DAILY_REPORT_SUITE_SQL,
+    "daily_region_totals": DAILY_REGION_TOTALS_SQL,
+    "hourly_traffic_summary": HOURLY_TRAFFIC_SUMMARY_SQL,
+    "daily_type_summary": DAILY_TYPE_SUMMARY_SQL,
+    "report_for_day": REPORT_FOR_DAY_SQL,
+}
