@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens import config
-from accesslens.operators import approx, events, serving, windows
+from accesslens.operators import anomaly, approx, events, serving, windows
+from accesslens.plans.columns import scan_clean_parquet
 from accesslens.session import use_utc
 from accesslens.sources import tables
 
@@ -203,3 +204,8 @@ def approx_online_users(spark: SparkSession, base: str, tz: str = config.LOCAL_T
 def approx_hot_content(spark: SparkSession, base: str, tz: str = config.LOCAL_TZ) -> DataFrame:
     """Heavy-hitter items of every 5-minute sliding window with their counts."""
     return approx.heavy_hitters(sliding_content_counts(spark, base, tz))
+
+
+def traffic_anomaly_detect(spark: SparkSession, base: str, tz: str = config.LOCAL_TZ) -> DataFrame:
+    """Minutes of real-time traffic and item-days of the cleaned table that depart from their norm."""
+    return anomaly.traffic_anomalies(decoded_clean_topic(spark, base, tz), scan_clean_parquet(spark, base))

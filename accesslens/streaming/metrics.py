@@ -34,6 +34,7 @@ from accesslens.operators.windows import hot_content_topn
 from accesslens.sinks.kv import UpsertLog
 
 MINUTE_US = 60_000_000
+PARTIALS_SCHEMA = "minute timestamp, cms_type string, cms_id bigint, ip string, hits bigint, hour string, batch int"
 
 
 def visit_partials(batch: DataFrame) -> DataFrame:
@@ -60,27 +61,16 @@ class MinuteStore:
     def read_minutes(self, spark: SparkSession, minutes: DataFrame, reach: int) -> DataFrame:
         """Partials of the minutes within ``reach`` minutes after any of ``minutes``.
 
-        ``minutes`` is the small set of minutes a batch touched; the hours it
-        spans become a partition filter, then a broadcast semi-join keeps the
-        exact minutes.
+        ``minutes`` is the small set of minutes a batch touched.  It is joined
+        (broadcast) on the ``hour`` partition column, so dynamic partition
+        pruning skips every hour folder the batch does not need, then on the
+        exact minute.
         """
-        span = minutes.select(F.explode(F.sequence(F.lit(0), F.lit(reach))).alias("_k"), "minute").select(
-            (F.col("minute") + F.make_dt_interval(mins=F.col("_k"))).alias("minute")).distinct()
-        hours = [r["h"] for r in span.select(F.date_format("minute", "yyyyMMddHH").alias("h")).distinct().collect()]
-        stored = (spark.read.schema("minute timestamp, cms_type string, cms_id bigint, ip string, hits bigint, "
-                                    "hour string, batch int")
-                  .parquet(self.path).where(F.col("hour").isin(hours)))
-        return stored.join(F.broadcast(span), "minute", "left_semi")
-
-
-def pv_uv_from_partials(partials: DataFrame, minutes: int) -> DataFrame:
-    """Tumbling-window page views and exact distinct visitors from visit partials."""
-    size = F.lit(minutes * MINUTE_US)
-    start_us = F.floor(F.unix_micros("minute") / size) * size
-    return (_content(partials).withColumn("window_start", F.timestamp_micros(start_us))
-            .groupBy("window_start", "cms_type", "cms_id")
-            .agg(F.sum("hits").alias("pv"), F.count_distinct("ip").alias("uv"))
-            .withColumn("window_end", F.col("window_start") + F.make_dt_interval(mins=F.lit(minutes))))
+        span = (minutes.select(F.explode(F.sequence(F.lit(0), F.lit(reach))).alias("_k"), "minute")
+                .select((F.col("minute") + F.make_dt_interval(mins=F.col("_k"))).alias("minute"))
+                .distinct().withColumn("hour", F.date_format("minute", "yyyyMMddHH")))
+        stored = spark.read.schema(PARTIALS_SCHEMA).parquet(self.path)
+        return stored.join(F.broadcast(span), ["hour", "minute"], "left_semi")
 
 
 def _sliding(partials: DataFrame) -> DataFrame:
@@ -124,24 +114,30 @@ class WindowMetricsBatch:
 
 def _pv_uv_compute(tz: str):
     def compute(spark, store: MinuteStore, touched: DataFrame, cached: list) -> dict:
-        out = {}
-        results = None
-        for label, minutes in (("1m", 1), ("5m", 5)):
-            windows = touched_windows(touched, False, minutes)
-            parts = store.read_minutes(spark, touched.select(
-                F.timestamp_micros(F.floor(F.unix_micros("minute") / F.lit(minutes * MINUTE_US))
-                                   * F.lit(minutes * MINUTE_US)).alias("minute")).distinct(), minutes - 1)
-            rows = (pv_uv_from_partials(parts, minutes).join(F.broadcast(windows), "window_start", "left_semi")
-                    .withColumn("window_size", F.lit(label)))
-            results = rows if results is None else results.unionByName(rows)
-        results = results.select("window_size", "window_start", "window_end", "cms_type", "cms_id", "pv", "uv")
-        results = results.persist()
+        # Each touched minute reaches back to its 5-minute window start; the
+        # partials of those whole 5-minute spans feed both window sizes in one
+        # aggregation (each partial is listed under its 1- and 5-minute window).
+        spans = touched_windows(touched, False, 5).select(F.col("window_start").alias("minute"))
+        parts = _content(store.read_minutes(spark, spans, 4))
+        sizes = F.array(*[F.struct(F.lit(lbl).alias("window_size"), F.lit(m).alias("m"))
+                          for lbl, m in (("1m", 1), ("5m", 5))])
+        listed = parts.select("*", F.inline(sizes))
+        size_us = F.col("m") * F.lit(MINUTE_US)
+        listed = listed.withColumn(
+            "window_start", F.timestamp_micros(F.floor(F.unix_micros("minute") / size_us) * size_us))
+        wanted = (touched_windows(touched, False, 1).withColumn("window_size", F.lit("1m"))
+                  .unionByName(touched_windows(touched, False, 5).withColumn("window_size", F.lit("5m"))))
+        results = (listed.join(F.broadcast(wanted), ["window_size", "window_start"], "left_semi")
+                   .groupBy("window_size", "window_start", "m", "cms_type", "cms_id")
+                   .agg(F.sum("hits").alias("pv"), F.count_distinct("ip").alias("uv"))
+                   .withColumn("window_end", F.col("window_start") + F.make_dt_interval(mins=F.col("m")))
+                   .select("window_size", "window_start", "window_end", "cms_type", "cms_id", "pv", "uv")
+                   .persist())
         cached.append(results)
         one = serving.pv_uv_records(results.where(F.col("window_size") == "1m"), tz)
         five = serving.pv_uv_records(results.where(F.col("window_size") == "5m"), tz, suffix=":5m")
-        out["results"] = (["window_size", "window_start", "cms_type", "cms_id"], results)
-        out["serving"] = (["key", "field"], one.unionByName(five))
-        return out
+        return {"results": (["window_size", "window_start", "cms_type", "cms_id"], results),
+                "serving": (["key", "field"], one.unionByName(five))}
     return compute
 
 
