@@ -30,7 +30,7 @@ def split_keep_inner(text, sep: str) -> Column:
     as with Java's ``String.split``.  Empty text gives one empty piece.
     """
     escaped = "\\t" if sep == "\t" else "\\" + sep
-    stripped = F.regexp_replace(col_of(text), escaped + "+\\z", "")
+    stripped = F.rtrim(col_of(text), F.lit(sep))
     return F.split(stripped, escaped, -1)
 
 

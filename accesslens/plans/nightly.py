@@ -53,20 +53,24 @@ def batch_format_job(spark: SparkSession, base: str, out_dir: str | None = None,
 
 def batch_clean_job(spark: SparkSession, base: str, out_dir: str | None = None,
                     prefix: str = config.SITE_PREFIX) -> DataFrame:
-    """Step 2: extracted lines -> cleaned table as Parquet and CSV by day; rejects kept apart."""
+    """Step 2: extracted lines -> cleaned table as Parquet and CSV by day; rejects kept apart.
+
+    Returns the cleaned rows as stored (with their source ``line_id``).
+    """
     use_utc(spark)
     out = _out(spark, out_dir, "batch_clean_job")
     tsv = tables.read_table(spark, base, "extracted_tsv").select("line_id", "file_name", "value")
     regions = tables.read_table(spark, base, "ip_regions")
-    outcomes = batch_clean.tsv_outcomes(tsv, prefix)
-    clean = batch_clean.clean_rows(outcomes, regions, keep=["line_id"]).persist(StorageLevel.DISK_ONLY)
+    outcomes = batch_clean.tsv_outcomes(tsv, prefix).persist(StorageLevel.DISK_ONLY)
     try:
-        files.write_parquet_by_day(clean, f"{out}/parquet")
-        files.write_csv_by_day(clean, f"{out}/csv")
+        clean = batch_clean.clean_rows(outcomes, regions, keep=["line_id"])
+        files.write_parquet_by_day(clean, f"{out}/parquet", extra=["line_id"])
+        stored = files.read_parquet_by_day(spark, f"{out}/parquet", extra=["line_id"])
+        files.write_csv_by_day(stored, f"{out}/csv")
         files.write_rejects(batch_clean.rejected_rows(outcomes, ["line_id", "file_name"]), f"{out}/rejects")
     finally:
-        clean.unpersist()
-    return batch_clean.clean_rows(outcomes, regions, keep=["line_id"])
+        outcomes.unpersist()
+    return stored
 
 
 def raw_to_clean_rows(spark: SparkSession, base: str, tz: str = config.LOCAL_TZ,
@@ -80,17 +84,21 @@ def raw_to_clean_rows(spark: SparkSession, base: str, tz: str = config.LOCAL_TZ,
 
 def batch_raw_to_clean_job(spark: SparkSession, base: str, out_dir: str | None = None,
                            tz: str = config.LOCAL_TZ, prefix: str = config.SITE_PREFIX) -> DataFrame:
-    """Front end in one pass: raw lines -> cleaned table ``{out}/parquet`` by day; rejects apart."""
+    """Front end in one pass: raw lines -> cleaned table ``{out}/parquet`` by day; rejects apart.
+
+    Returns the cleaned rows as stored (with their source ``line_id``).
+    """
     out = _out(spark, out_dir, "batch_raw_to_clean_job")
-    outcomes, clean = raw_to_clean_rows(spark, base, tz, prefix)
-    outcomes = outcomes.persist(StorageLevel.DISK_ONLY)
+    use_utc(spark)
+    outcomes = batch_clean.raw_to_clean_outcomes(_lines(spark, base), tz, prefix).persist(StorageLevel.DISK_ONLY)
     try:
         regions = tables.read_table(spark, base, "ip_regions")
-        files.write_parquet_by_day(batch_clean.clean_rows(outcomes, regions), f"{out}/parquet")
+        clean = batch_clean.clean_rows(outcomes, regions, keep=["line_id"])
+        files.write_parquet_by_day(clean, f"{out}/parquet", extra=["line_id"])
         files.write_rejects(batch_clean.rejected_rows(outcomes, ["line_id", "source_file"]), f"{out}/rejects")
     finally:
         outcomes.unpersist()
-    return clean
+    return files.read_parquet_by_day(spark, f"{out}/parquet", extra=["line_id"])
 
 
 def split_rejects(spark: SparkSession, base: str, tz: str = config.LOCAL_TZ,

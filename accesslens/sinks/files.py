@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from accesslens.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA
 
@@ -48,15 +49,26 @@ def write_csv_by_day(clean: DataFrame, path: str) -> None:
      .options(**CSV_WRITE_OPTIONS).partitionBy("day").csv(path))
 
 
+def read_parquet_by_day(spark: SparkSession, path: str, extra: list[str] | None = None) -> DataFrame:
+    """The day-partitioned Parquet table with its fixed schema plus ``extra`` columns."""
+    fields = [T.StructField(c, T.LongType()) for c in (extra or [])] + list(CLEAN_SCHEMA.fields)
+    return spark.read.schema(T.StructType(fields)).parquet(path).select(*(extra or []), *CLEAN_COLUMNS)
+
+
 def read_csv_by_day(spark: SparkSession, path: str) -> DataFrame:
     """Read the day-partitioned CSV back with the fixed schema, day as text."""
     return (spark.read.schema(CLEAN_SCHEMA).options(**CSV_READ_OPTIONS).csv(path)
             .select(*CLEAN_COLUMNS))
 
 
-def write_parquet_by_day(clean: DataFrame, path: str, compression: str = "gzip") -> None:
-    """Cleaned rows as compressed Parquet, one folder per day; only the days written are replaced."""
-    (clean.select(*CLEAN_COLUMNS).write
+def write_parquet_by_day(clean: DataFrame, path: str, compression: str = "zstd",
+                         extra: list[str] | None = None) -> None:
+    """Cleaned rows as compressed Parquet, one folder per day; only the days written are replaced.
+
+    ``extra`` columns (such as the source ``line_id``) are stored beside the
+    eight table columns; readers with the fixed schema ignore them.
+    """
+    (clean.select(*(extra or []), *CLEAN_COLUMNS).write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("compression", compression).partitionBy("day").parquet(path))
 

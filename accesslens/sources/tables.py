@@ -18,9 +18,29 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+# Tables of raw text lines or messages whose per-row parsing is CPU-heavy.
+TEXT_TABLES = frozenset({"weblog_lines", "extracted_tsv", "topic_raw", "clean_topic", "csv_backfill"})
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """One warehouse table as a DataFrame."""
-    return spark.read.parquet(table_path(base, name))
+    """One warehouse table as a DataFrame (text tables spread for parsing)."""
+    df = spark.read.parquet(table_path(base, name))
+    return spread_for_parsing(df) if name in TEXT_TABLES else df
+
+
+def spread_for_parsing(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Give CPU-heavy per-line parsing at least one partition per core.
+
+    A scan yields one partition per file split; a few large row groups or
+    unsplittable compressed files leave most cores idle while lines are
+    parsed.  Only then are the rows dealt round-robin to ``min_partitions``
+    (default: the cluster's parallelism); a scan that already has that many
+    partitions is left alone, so large inputs never pay for a shuffle.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
 def scan_log_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
