@@ -105,30 +105,47 @@ def _as_report(df: DataFrame, name: str, cms_id: Column | None, city: Column | N
         times.cast("bigint").alias("times"), rank.cast("int").alias("times_rank"))
 
 
+def content_preaggregate(clean: DataFrame, days=None) -> DataFrame:
+    """Hits and bytes per (day, cms_type, cms_id, city) over rows with a non-zero id.
+
+    ``kind`` repeats ``cms_type`` as an aggregate output.  Report branches
+    filter on ``kind``, which Catalyst cannot push below the aggregate, so
+    every branch keeps the identical aggregate and Spark reuses its shuffle:
+    one scan and one exchange feed all the content reports.
+    """
+    return (select_day_content(clean, days, None)
+            .groupBy("day", "cms_type", "cms_id", "city")
+            .agg(F.count(F.lit(1)).alias("hits"), F.sum("traffic").alias("bytes"),
+                 F.max("cms_type").alias("kind")))
+
+
 def daily_report_suite(clean: DataFrame, days=None, n: int = config.TOP_N,
                        city_n: int = config.CITY_TOP_N) -> DataFrame:
     """All six daily reports as one table (report, day, cms_id, city, ip, times, times_rank).
 
-    The chosen days' rows with a non-zero id are selected once; the six
-    aggregates share that one scan of the cleaned table.  Callers that run
-    several actions over the result should persist ``clean`` filtered to the
-    days first.
+    Content reports come from one shared pre-aggregate (one scan, one
+    shuffle); the address report needs its own aggregate by (day, ip).
     """
-    base = select_day_content(clean, days, None).select("day", "cms_type", "cms_id", "traffic", "ip", "city")
-    video = base.where(F.col("cms_type") == "video")
+    pre = content_preaggregate(clean, days)
+    per_item = (pre.where(F.col("kind").isin("video", "article", "code"))
+                .groupBy("day", "kind", "cms_id").agg(F.sum("hits").alias("times")))
+    ranked = top_n_per_group(per_item, ["day", "kind"], "times", ["cms_id"], n)
+    # video_hits, article_hits and code_hits: one ranking partitioned by (day, kind).
+    item_reports = ranked.select(
+        F.concat(F.col("kind"), F.lit("_hits")).alias("report"), "day", F.col("cms_id").cast("bigint"),
+        F.lit(None).cast("string").alias("city"), F.lit(None).cast("string").alias("ip"),
+        F.col("times").cast("bigint").alias("times"), F.col("rank_num").cast("int").alias("times_rank"))
+    video = pre.where(F.col("kind") == "video")
+    traffic = video.groupBy("day", "cms_id").agg(F.sum("bytes").cast("bigint").alias("traffics"))
+    by_city = video.select("day", "city", "cms_id", F.col("hits").alias("times"))
     parts = [
-        _as_report(_daily_top_content(base, None, n, "video"), "video_hits",
-                   F.col("cms_id"), None, None, F.col("times"), F.col("rank_num")),
-        _as_report(_daily_top_content(base, None, n, "article"), "article_hits",
-                   F.col("cms_id"), None, None, F.col("times"), F.col("rank_num")),
-        _as_report(_daily_top_content(base, None, n, "code"), "code_hits",
-                   F.col("cms_id"), None, None, F.col("times"), F.col("rank_num")),
-        _as_report(daily_top_videos_by_traffic(video, None, n), "video_traffic",
+        item_reports,
+        _as_report(top_n_per_group(traffic, ["day"], "traffics", ["cms_id"], n), "video_traffic",
                    F.col("cms_id"), None, None, F.col("traffics"), F.col("rank_num")),
-        _as_report(daily_top_ips(base, None, n), "ip_hits",
+        _as_report(daily_top_ips(clean, days, n), "ip_hits",
                    None, None, F.col("ip"), F.col("times"), F.col("rank_num")),
-        _as_report(daily_top_videos_by_city(video, None, city_n), "city_video_hits",
-                   F.col("cms_id"), F.col("city"), None, F.col("times"), F.col("times_rank")),
+        _as_report(top_n_per_group(by_city, ["day", "city"], "times", ["cms_id"], city_n, rank_col="times_rank"),
+                   "city_video_hits", F.col("cms_id"), F.col("city"), None, F.col("times"), F.col("times_rank")),
     ]
     out = parts[0]
     for p in parts[1:]:
