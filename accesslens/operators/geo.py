@@ -7,12 +7,13 @@ a hash join.  Because valid ranges never overlap, the bucketed table has at
 most ``ranges + 65536`` rows whatever the range widths; its exact size is
 computed on the small range table before deciding to broadcast it, and a
 larger table falls back to a shuffled join on the block (AQE splits a hot
-block).  Either way every event row appears exactly once.
+block).  Ranges are made disjoint before the join (``lookup_ranges``), so
+every event row appears exactly once even if the table overlaps.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslens import config
@@ -36,11 +37,50 @@ def valid_ranges(regions: DataFrame) -> DataFrame:
         & (F.col("ip_start") >= 0) & (F.col("ip_end") <= MAX_IPV4))
 
 
+def _sweep(ranges: DataFrame) -> DataFrame:
+    """Add ``_prev`` (largest end before each range) and ``_next`` (next start) in start order.
+
+    The sweep runs per /16 block of the start (a partitioned window), and the
+    block boundaries are bridged with per-block summaries, of which there are
+    at most 65,536, so no task ever holds the whole table.
+    """
+    ordered = (ranges.withColumn("_rid", F.monotonically_increasing_id())
+               .withColumn("_blk", F.shiftright("ip_start", BLOCK_BITS)))
+    in_block = Window.partitionBy("_blk").orderBy("ip_start", "ip_end", "_rid")
+    local = (ordered
+             .withColumn("_prev_max_end", F.max("ip_end").over(in_block.rowsBetween(Window.unboundedPreceding, -1)))
+             .withColumn("_next_start", F.lead("ip_start").over(in_block)))
+    blocks = ordered.groupBy("_blk").agg(F.max("ip_end").alias("_blk_max_end"),
+                                         F.min("ip_start").alias("_blk_min_start"))
+    across = Window.orderBy("_blk")
+    bridged = (blocks
+               .withColumn("_before_max_end", F.max("_blk_max_end").over(across.rowsBetween(Window.unboundedPreceding, -1)))
+               .withColumn("_after_min_start", F.lead("_blk_min_start").over(across))
+               .select("_blk", "_before_max_end", "_after_min_start"))
+    return (local.join(bridged, "_blk")
+            .withColumn("_prev", F.greatest("_prev_max_end", "_before_max_end"))
+            .withColumn("_next", F.coalesce("_next_start", "_after_min_start"))
+            .drop("_rid", "_blk", "_prev_max_end", "_next_start", "_before_max_end", "_after_min_start"))
+
+
+def lookup_ranges(regions: DataFrame) -> DataFrame:
+    """Valid ranges made disjoint: each ends at most just before the next range starts.
+
+    An address then matches at most one range, the one with the greatest
+    start at or below it, so a join never duplicates an event even if the
+    table overlaps.  A table without overlaps is unchanged.
+    """
+    swept = _sweep(valid_ranges(regions))
+    clipped = F.least(F.col("ip_end"), F.coalesce(F.col("_next") - 1, F.col("ip_end")))
+    return (swept.withColumn("ip_end", clipped).where(F.col("ip_start") <= F.col("ip_end"))
+            .drop("_prev", "_next"))
+
+
 def bucketed_ranges(regions: DataFrame) -> DataFrame:
-    """Each valid range once per /16 block it covers, with prefixed region parts."""
+    """Each lookup range once per /16 block it covers, with prefixed region parts."""
     lo = F.shiftright(F.col("ip_start"), BLOCK_BITS)
     hi = F.shiftright(F.col("ip_end"), BLOCK_BITS)
-    return (valid_ranges(regions)
+    return (lookup_ranges(regions)
             .select(F.explode(F.sequence(lo, hi)).alias(_PREFIX + "block"),
                     F.col("ip_start").alias(_PREFIX + "start"),
                     F.col("ip_end").alias(_PREFIX + "end"),
@@ -48,8 +88,11 @@ def bucketed_ranges(regions: DataFrame) -> DataFrame:
 
 
 def bucketed_size(regions: DataFrame) -> int:
-    """Exact row count of ``bucketed_ranges``, computed on the small range table."""
-    size = (valid_ranges(regions)
+    """Exact row count of ``bucketed_ranges``, computed on the small range table.
+
+    Lookup ranges are disjoint, so this is at most ranges + 65,536.
+    """
+    size = (lookup_ranges(regions)
             .select(F.sum(F.shiftright("ip_end", BLOCK_BITS) - F.shiftright("ip_start", BLOCK_BITS) + 1))
             .first()[0])
     return int(size or 0)
@@ -107,39 +150,18 @@ def with_full_region(df: DataFrame, regions: DataFrame, ip_col: str = "ip") -> D
 def validate_ranges(regions: DataFrame) -> DataFrame:
     """Problems of a range table: 'inverted', 'out_of_range' and 'overlap' rows.
 
-    Overlaps come from a sweep in start order: a range shares an address with
+    Overlaps come from the start-order sweep: a range shares an address with
     an earlier one exactly when its start is at or below the largest end seen
     before it, and with a later one exactly when the next start is at or below
-    its own end.  The sweep runs per /16 block of the start (a partitioned
-    window), and the block boundaries are bridged with per-block summaries,
-    of which there are at most 65,536, so no task ever holds the whole table.
+    its own end.
     """
-    from pyspark.sql import Window
-
     r = regions.select("ip_start", "ip_end")
     inverted = r.where(F.col("ip_start") > F.col("ip_end")).withColumn("problem", F.lit("inverted"))
     out_of_range = (r.where((F.col("ip_start") < 0) | (F.col("ip_start") > MAX_IPV4)
                             | (F.col("ip_end") < 0) | (F.col("ip_end") > MAX_IPV4))
                     .withColumn("problem", F.lit("out_of_range")))
 
-    ordered = (r.where(F.col("ip_start") <= F.col("ip_end"))
-               .withColumn("_rid", F.monotonically_increasing_id())
-               .withColumn("_blk", F.shiftright("ip_start", BLOCK_BITS)))
-    in_block = Window.partitionBy("_blk").orderBy("ip_start", "ip_end", "_rid")
-    local = (ordered
-             .withColumn("_prev_max_end", F.max("ip_end").over(in_block.rowsBetween(Window.unboundedPreceding, -1)))
-             .withColumn("_next_start", F.lead("ip_start").over(in_block)))
-    # One summary row per non-empty block: its largest end and smallest start.
-    blocks = ordered.groupBy("_blk").agg(F.max("ip_end").alias("_blk_max_end"),
-                                         F.min("ip_start").alias("_blk_min_start"))
-    across = Window.orderBy("_blk")
-    bridged = (blocks
-               .withColumn("_before_max_end", F.max("_blk_max_end").over(across.rowsBetween(Window.unboundedPreceding, -1)))
-               .withColumn("_after_min_start", F.lead("_blk_min_start").over(across))
-               .select("_blk", "_before_max_end", "_after_min_start"))
-    swept = (local.join(bridged, "_blk")
-             .withColumn("_prev", F.greatest("_prev_max_end", "_before_max_end"))
-             .withColumn("_next", F.coalesce("_next_start", "_after_min_start")))
+    swept = _sweep(r.where(F.col("ip_start") <= F.col("ip_end")))
     overlap = (swept
                .where((F.col("ip_start") <= F.col("_prev")) | (F.col("_next") <= F.col("ip_end")))
                .select("ip_start", "ip_end").withColumn("problem", F.lit("overlap")))

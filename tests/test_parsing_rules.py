@@ -339,3 +339,19 @@ def test_region_ranges_validate_finds_planted_problems(spark):
         (500, 4294967296, "out_of_range"), (-1, 10, "out_of_range"), (-1, 10, "overlap"), (0, 50, "overlap"),
         (600, 700, "overlap"), (500, 4294967296, "overlap"),
     ], key=repr)
+
+
+def test_region_lookup_never_duplicates_on_overlapping_ranges(spark):
+    from accesslens.operators.geo import with_region_label
+    # Made-up overlapping ranges: a wide one and a nested one, plus an exact duplicate.
+    made_up = pd.DataFrame({"ip_start": [0, 256, 256, 1000], "ip_end": [2000, 300, 300, 1100],
+                            "country": "c", "area": "a", "province": ["wide", "nested", "nested2", "later"],
+                            "city": "0", "isp": "0"})
+    regions = spark.createDataFrame(made_up)
+    ips = spark.createDataFrame([("0.0.1.10",), ("0.0.0.5",), ("0.0.4.20",), ("0.0.3.1",)], "ip string")
+    got = rows(with_region_label(ips, regions), "ip", "city")
+    # The range with the greatest start at or below the address decides.
+    sorted_ranges = R.Regions(regions.toPandas().to_dict("records"))
+    assert got == sorted([(ip, sorted_ranges.label(ip)) for ip in ("0.0.1.10", "0.0.0.5", "0.0.4.20", "0.0.3.1")],
+                         key=repr)
+    assert len(got) == 4
