@@ -44,9 +44,10 @@ def _sweep(ranges: DataFrame) -> DataFrame:
     block boundaries are bridged with per-block summaries, of which there are
     at most 65,536, so no task ever holds the whole table.
     """
-    ordered = (ranges.withColumn("_rid", F.monotonically_increasing_id())
-               .withColumn("_blk", F.shiftright("ip_start", BLOCK_BITS)))
-    in_block = Window.partitionBy("_blk").orderBy("ip_start", "ip_end", "_rid")
+    # Ties are broken by every column, so the order is deterministic.
+    ties = [c for c in ranges.columns if c not in ("ip_start", "ip_end")]
+    ordered = ranges.withColumn("_blk", F.shiftright("ip_start", BLOCK_BITS))
+    in_block = Window.partitionBy("_blk").orderBy("ip_start", "ip_end", *ties)
     local = (ordered
              .withColumn("_prev_max_end", F.max("ip_end").over(in_block.rowsBetween(Window.unboundedPreceding, -1)))
              .withColumn("_next_start", F.lead("ip_start").over(in_block)))
@@ -60,7 +61,7 @@ def _sweep(ranges: DataFrame) -> DataFrame:
     return (local.join(bridged, "_blk")
             .withColumn("_prev", F.greatest("_prev_max_end", "_before_max_end"))
             .withColumn("_next", F.coalesce("_next_start", "_after_min_start"))
-            .drop("_rid", "_blk", "_prev_max_end", "_next_start", "_before_max_end", "_after_min_start"))
+            .drop("_blk", "_prev_max_end", "_next_start", "_before_max_end", "_after_min_start"))
 
 
 def lookup_ranges(regions: DataFrame) -> DataFrame:
