@@ -55,3 +55,31 @@ def validate_clean_rows(clean: DataFrame, tz: str = config.LOCAL_TZ) -> DataFram
     ts = parse_local_time(F.col("time"), tz)
     return clean.where(~is_internal_ip(F.col("ip")) & F.col("url").isNotNull() & (F.col("url") != "")
                        & (F.col("url") != "-") & ts.isNotNull() & (ts > epoch()))
+
+
+def referer_origin(url, prefix: str = config.SITE_PREFIX):
+    """Where a hit's Referer points: site, mobile, https, partner, search, other or none.
+
+    ``site`` is a URL starting with the site prefix; ``mobile`` and ``https``
+    are the prefix with the mobile host or the https scheme; ``partner`` is a
+    page elsewhere that embeds a site URL; ``search`` is a search page
+    (a host or path naming search, or a ``q=``/``wd=`` query).
+    """
+    u = F.col(url) if isinstance(url, str) else url
+    mobile = prefix.replace("://www.", "://m.", 1)
+    https = prefix.replace("http://", "https://", 1)
+    return (F.when(u.isNull() | (u == "") | (u == "-"), F.lit("none"))
+            .when(u.startswith(prefix), F.lit("site"))
+            .when(u.startswith(mobile), F.lit("mobile"))
+            .when(u.startswith(https), F.lit("https"))
+            .when(F.instr(u, prefix) > 0, F.lit("partner"))
+            .when(u.rlike(r"(?i)^[a-z]+://[^/]*search|/search|[?&](q|wd)="), F.lit("search"))
+            .otherwise(F.lit("other")))
+
+
+def referer_source_summary(clean: DataFrame, prefix: str = config.SITE_PREFIX) -> DataFrame:
+    """Per (day, origin): hits, distinct visitors and bytes, by where the Referer points."""
+    return (clean.withColumn("origin", referer_origin("url", prefix))
+            .groupBy("day", "origin")
+            .agg(F.count(F.lit(1)).alias("hits"), F.count_distinct("ip").alias("visitors"),
+                 F.sum("traffic").cast("bigint").alias("traffic")))

@@ -75,6 +75,11 @@ def daily_type_summary(spark: SparkSession, base: str) -> DataFrame:
     return summaries.daily_type_summary(scan_clean_parquet(spark, base))
 
 
+def referer_source_summary(spark: SparkSession, base: str, prefix: str = config.SITE_PREFIX) -> DataFrame:
+    """Per day and Referer origin (site, mobile, https, partner, search, other, none): hits, visitors, bytes."""
+    return summaries.referer_source_summary(scan_clean_parquet(spark, base), prefix)
+
+
 def approx_daily_unique_ips(spark: SparkSession, base: str) -> DataFrame:
     """Per day and content type: exact hits and sketched distinct addresses."""
     return approx.approx_daily_unique_ips(scan_clean_parquet(spark, base))

@@ -53,3 +53,30 @@ def test_late_file_audit(spark, warehouse):
         agg[day] = (n + 1, late + (delay >= 1), delay if mx is None else max(mx, delay))
     assert rows(quality.late_file_audit(spark, warehouse)) == sorted(
         ((d, n, late, mx) for d, (n, late, mx) in agg.items()), key=repr)
+
+
+def test_referer_source_summary(spark, warehouse):
+    from accesslens.plans import daily
+    clean = pandas_table(warehouse, "access_clean")
+    p = R.PREFIX
+
+    def origin(u):
+        if u in ("", "-") or u is None:
+            return "none"
+        if u.startswith(p):
+            return "site"
+        if u.startswith(p.replace("://www.", "://m.")):
+            return "mobile"
+        if u.startswith(p.replace("http://", "https://")):
+            return "https"
+        if p in u:
+            return "partner"
+        if re.search(r"(?i)^[a-z]+://[^/]*search|/search|[?&](q|wd)=", u):
+            return "search"
+        return "other"
+
+    clean["origin"] = clean.url.map(origin)
+    exp = clean.groupby(["day", "origin"]).agg(hits=("ip", "size"), visitors=("ip", "nunique"),
+                                               traffic=("traffic", "sum")).reset_index()
+    assert rows(daily.referer_source_summary(spark, warehouse)) == sorted(
+        (tuple(int(v) if hasattr(v, "item") else v for v in r) for r in exp.itertuples(index=False)), key=repr)
