@@ -3,12 +3,11 @@
 A bare ``ip BETWEEN ip_start AND ip_end`` condition plans as a nested-loop
 join.  Instead each range is listed under every /16 block it touches and the
 events join on ``(ip >> 16) = block`` plus the range test, which Spark plans as
-a hash join.  Because valid ranges never overlap, the bucketed table has at
-most ``ranges + 65536`` rows whatever the range widths; its exact size is
-computed on the small range table before deciding to broadcast it, and a
-larger table falls back to a shuffled join on the block (AQE splits a hot
-block).  Ranges are made disjoint before the join (``lookup_ranges``), so
-every event row appears exactly once even if the table overlaps.
+a hash join.  Ranges are made disjoint first (``lookup_ranges``), so every
+event row appears exactly once even if the table overlaps, and the bucketed
+table has at most ``ranges + 65536`` rows whatever the range widths.  Its
+size is bounded on the small range table before it is broadcast; a larger
+table falls back to a shuffled join on the block (AQE splits a hot block).
 """
 
 from __future__ import annotations
@@ -89,11 +88,13 @@ def bucketed_ranges(regions: DataFrame) -> DataFrame:
 
 
 def bucketed_size(regions: DataFrame) -> int:
-    """Exact row count of ``bucketed_ranges``, computed on the small range table.
+    """An upper bound of the row count of ``bucketed_ranges`` (one aggregate on the range table).
 
-    Lookup ranges are disjoint, so this is at most ranges + 65,536.
+    Clipping ranges to be disjoint only shrinks them, so the blocks spanned by
+    the valid ranges bound the bucketed table; for a table without overlaps
+    the bound is exact and at most ranges + 65,536.
     """
-    size = (lookup_ranges(regions)
+    size = (valid_ranges(regions)
             .select(F.sum(F.shiftright("ip_end", BLOCK_BITS) - F.shiftright("ip_start", BLOCK_BITS) + 1))
             .first()[0])
     return int(size or 0)
