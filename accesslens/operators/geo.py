@@ -100,11 +100,33 @@ def bucketed_size(regions: DataFrame) -> int:
     return int(size or 0)
 
 
+def prepare_lookup(regions: DataFrame) -> DataFrame:
+    """The bucketed lookup table computed once and stored in the shared checkpoint folder.
+
+    A stream-static join re-evaluates its static side every micro-batch;
+    long-running streams pass this prepared table instead of the raw ranges.
+    """
+    from accesslens.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(regions.sparkSession)
+    return bucketed_ranges(regions).checkpoint(eager=True)
+
+
+def _is_prepared(regions: DataFrame) -> bool:
+    return (_PREFIX + "block") in regions.columns
+
+
 def attach_region(df: DataFrame, ip_col: str, regions: DataFrame,
                   broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Left-join the region record of ``ip_col``; adds ``_rg_*`` columns (null when none)."""
-    ranges = bucketed_ranges(regions)
-    if bucketed_size(regions) <= broadcast_max_rows:
+    """Left-join the region record of ``ip_col``; adds ``_rg_*`` columns (null when none).
+
+    ``regions`` is the range table or a ``prepare_lookup`` result.
+    """
+    if _is_prepared(regions):
+        ranges, size = regions, regions.count()
+    else:
+        ranges, size = bucketed_ranges(regions), bucketed_size(regions)
+    if size <= broadcast_max_rows:
         ranges = F.broadcast(ranges)
     ip_num = ipv4_to_long(F.col(ip_col))
     with_num = df.withColumn(_PREFIX + "num", ip_num)

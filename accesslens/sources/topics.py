@@ -27,15 +27,19 @@ def _from_kafka(df: DataFrame) -> DataFrame:
 
 def read_topic_stream(spark: SparkSession, path: str | None = None, kafka_options: dict | None = None,
                       starting_offsets: str = "latest", max_files_per_trigger: int | None = None,
-                      schema: T.StructType = RAW_TOPIC_SCHEMA) -> DataFrame:
+                      schema: T.StructType = RAW_TOPIC_SCHEMA, min_partitions: int | None = None) -> DataFrame:
     """A topic as a streaming DataFrame of messages.
 
     Kafka starts from ``starting_offsets`` (the latest offset by default)
-    unless the query's checkpoint says otherwise.
+    unless the query's checkpoint says otherwise.  Its offset ranges are split
+    into at least ``min_partitions`` tasks per micro-batch (default: the
+    cluster's parallelism), so parsing is not limited to one task per topic
+    partition.
     """
     if kafka_options:
+        parts = min_partitions or spark.sparkContext.defaultParallelism
         reader = (spark.readStream.format("kafka").options(**kafka_options)
-                  .option("startingOffsets", starting_offsets))
+                  .option("startingOffsets", starting_offsets).option("minPartitions", str(parts)))
         return _from_kafka(reader.load())
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:

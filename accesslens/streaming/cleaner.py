@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens import config
-from accesslens.operators import events
+from accesslens.operators import events, geo
 from accesslens.sinks import topic
 
 TOPIC_KEYS = ["kafka_partition", "kafka_offset"]
@@ -35,7 +35,7 @@ def start_stream_clean_job(raw_stream: DataFrame, regions: DataFrame, checkpoint
     The source position columns travel as message headers in the folder sink.
     """
     keep_cols = keep_cols or TOPIC_KEYS
-    kept = cleaned_events(raw_stream, regions, tz, prefix, keep_cols)
+    kept = cleaned_events(raw_stream, geo.prepare_lookup(regions), tz, prefix, keep_cols)
     messages = events.encode_events_json(kept, keep_cols=keep_cols).withColumn("key", F.lit(None).cast("string"))
     return topic.publish_stream(messages, checkpoint, path=clean_topic_path, kafka_options=kafka_options,
                                 headers=keep_cols, trigger=trigger)
