@@ -1,9 +1,8 @@
 """On-time window metrics with Spark's watermark: each window emitted once, late rows dropped.
 
-This is the classic real-time layer's behaviour: event time carries a
-5-second watermark, a window is emitted when the watermark passes its end
-(append mode), and an event arriving after that is dropped (Spark counts it
-in ``numRowsDroppedByWatermark``).  Use it when a window result must be final
+Event time carries a 5-second watermark, a window is emitted when the
+watermark passes its end (append mode), and an event arriving after that is
+dropped (Spark counts it in ``numRowsDroppedByWatermark``).  Use it when a window result must be final
 when first served; ``accesslens.streaming.metrics`` counts late events too.
 
 * Page views and unique visitors: two chained stateful aggregations, first
