@@ -64,17 +64,17 @@ def drop_batch_noise(df: DataFrame, blocked_ip: str = config.HEALTH_CHECK_IP) ->
     return df.where(~((F.col("ip") == blocked_ip) | (F.col("url") == "-")))
 
 
-def _classify_and_judge(df: DataFrame, prefix: str, extra_checks: list) -> DataFrame:
+def _classify_and_decide(df: DataFrame, prefix: str, extra_checks: list) -> DataFrame:
     """Add cms_type, cms_id, traffic (long) and day; set outcome to the first failing check."""
     cms = classify_url(F.col("url"), prefix, "batch")
     checks = extra_checks + [(F.col("_cms.rejected"), "bad_article_id")]
     outcome = F.col("outcome")
-    judged = None
+    decided = None
     for cond, reason in checks:
-        judged = (F.when(cond, F.lit(reason)) if judged is None else judged.when(cond, F.lit(reason)))
-    judged = judged.otherwise(outcome)
+        decided = (F.when(cond, F.lit(reason)) if decided is None else decided.when(cond, F.lit(reason)))
+    decided = decided.otherwise(outcome)
     return (df.withColumn("_cms", cms)
-            .withColumn("outcome", F.when(outcome == KEPT, judged).otherwise(outcome))
+            .withColumn("outcome", F.when(outcome == KEPT, decided).otherwise(outcome))
             .withColumn("cms_type", F.col("_cms.cms_type"))
             .withColumn("cms_id", F.col("_cms.cms_id"))
             .withColumn("day", day_from_time_text(F.col("time")))
@@ -91,7 +91,7 @@ def raw_to_clean_outcomes(lines: DataFrame, tz: str = config.LOCAL_TZ,
     """
     fields = format_fields(lines, tz, blocked_ip).withColumnRenamed("traffic", "traffic_text")
     fields = fields.withColumn("traffic", strict_long(F.col("traffic_text")))
-    return _classify_and_judge(fields, prefix, [(F.col("traffic").isNull(), "bad_traffic")])
+    return _classify_and_decide(fields, prefix, [(F.col("traffic").isNull(), "bad_traffic")])
 
 
 def tsv_outcomes(tsv: DataFrame, prefix: str = config.SITE_PREFIX) -> DataFrame:
@@ -109,7 +109,7 @@ def tsv_outcomes(tsv: DataFrame, prefix: str = config.SITE_PREFIX) -> DataFrame:
             .withColumn("traffic", strict_long(F.col("traffic_text")))
             .withColumn("outcome", F.when(F.size("_f") < 4, F.lit("short_line")).otherwise(F.lit(KEPT)))
             .drop("_f"))
-    return _classify_and_judge(base, prefix, [
+    return _classify_and_decide(base, prefix, [
         (F.col("traffic").isNull(), "bad_traffic"),
         (F.length("time") < 10, "short_time"),
     ])
