@@ -137,6 +137,19 @@ def batch_report_job(spark: SparkSession, clean: DataFrame, store_path: str,
     return result
 
 
+def batch_report_job_jdbc(spark: SparkSession, clean: DataFrame, jdbc_url: str, jdbc_properties: dict,
+                          days: Iterable[str] | None = None, n: int = config.TOP_N,
+                          table_prefix: str = "day_") -> DataFrame:
+    """Step 3 against the serving database: delete the chosen days from the six
+    report tables in one transaction, then append the new rows in batches."""
+    chosen = sorted(days) if days is not None else days_present(clean)
+    result = reports.daily_report_suite(tables.chosen_days(clean, chosen), None, n).persist(StorageLevel.DISK_ONLY)
+    result.count()
+    report_store.delete_days_jdbc(spark, jdbc_url, jdbc_properties, chosen, table_prefix)
+    report_store.write_report_tables_jdbc(result, jdbc_url, jdbc_properties, table_prefix)
+    return result
+
+
 def replace_report_day(spark: SparkSession, clean: DataFrame, store_path: str,
                        days: Iterable[str] | None = None, n: int = config.TOP_N) -> DataFrame:
     """Rerun the chosen days into the store and return the store's content afterwards."""
