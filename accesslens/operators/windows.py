@@ -72,28 +72,37 @@ def label_windows(events: DataFrame, tz: str = config.LOCAL_TZ) -> DataFrame:
 
 
 def flag_late_events(events: DataFrame, delay_seconds: int = 5, arrival_col: str = "kafka_ts",
-                     duration: str = config.MINUTE) -> DataFrame:
+                     duration: str = config.MINUTE, slices: int | None = None) -> DataFrame:
     """Add ``late``: the watermark had passed the event's window end when it arrived.
 
     The watermark seen by an event is the largest event time among strictly
-    earlier arrivals, minus the delay.  That running maximum is computed in
-    two levels: within each arrival minute by a partitioned window, and across
-    minutes from one summary row per arrival minute, so no task holds the
-    whole stream.
+    earlier arrivals, minus the delay.  That running maximum is a prefix scan
+    over arrival order, computed without a global sort into one task: arrival
+    times are cut into ``slices`` ranges at their approximate quantiles (so a
+    burst of arrivals is split over many slices, while equal arrival times
+    stay together), each slice takes its running maximum in a partitioned
+    window, and one summary row per slice carries the maximum of all earlier
+    slices.  Only the slice bounds (``slices`` numbers) reach the driver.
     """
+    n = slices or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     staged = (events.withColumn("_arr", F.unix_micros(F.col(arrival_col)))
-              .withColumn("_bucket", F.floor(F.col("_arr") / F.lit(60_000_000)))
               .withColumn("_ev", F.unix_micros("ts"))
               .withColumn("_wend", F.unix_micros(F.window("ts", duration).end)))
-    within = Window.partitionBy("_bucket").orderBy("_arr").rangeBetween(Window.unboundedPreceding, -1)
+    probs = [i / n for i in range(1, n)]
+    bounds = staged.agg(F.percentile_approx("_arr", probs, 10000).alias("b")).first()["b"] or []
+    bounds = sorted(set(bounds))
+    slice_of = (F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b <= F.col("_arr")))
+                if bounds else F.lit(0))
+    staged = staged.withColumn("_slice", slice_of)
+    within = Window.partitionBy("_slice").orderBy("_arr").rangeBetween(Window.unboundedPreceding, -1)
     local = staged.withColumn("_local_max", F.max("_ev").over(within))
-    per_bucket = staged.groupBy("_bucket").agg(F.max("_ev").alias("_bucket_max"))
-    across = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_bucket.withColumn("_before", F.max("_bucket_max").over(across)).select("_bucket", "_before")
-    seen = local.join(prefix, "_bucket").withColumn("_max_seen", F.greatest("_local_max", "_before"))
+    per_slice = staged.groupBy("_slice").agg(F.max("_ev").alias("_slice_max"))
+    across = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = per_slice.withColumn("_before", F.max("_slice_max").over(across)).select("_slice", "_before")
+    seen = local.join(F.broadcast(prefix), "_slice").withColumn("_max_seen", F.greatest("_local_max", "_before"))
     late = (F.col("_max_seen") - F.lit(delay_seconds * 1_000_000)) >= F.col("_wend")
     return (seen.withColumn("late", F.coalesce(late, F.lit(False)))
-            .drop("_arr", "_bucket", "_ev", "_wend", "_local_max", "_before", "_max_seen"))
+            .drop("_arr", "_slice", "_ev", "_wend", "_local_max", "_before", "_max_seen"))
 
 
 def late_event_audit(events: DataFrame, delay_seconds: int = 5, arrival_col: str = "kafka_ts") -> DataFrame:
