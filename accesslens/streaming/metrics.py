@@ -34,6 +34,14 @@ from accesslens.operators.windows import hot_content_topn
 from accesslens.sinks.kv import UpsertLog
 
 MINUTE_US = 60_000_000
+# Largest set of touched minutes or windows that is broadcast; beyond it the
+# semi-joins shuffle (a backfill batch can span months of event time).
+BROADCAST_MAX_ROWS = 200_000
+
+
+def bounded_broadcast(small: DataFrame, limit: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast ``small`` only after counting it; larger inputs join by shuffle."""
+    return F.broadcast(small) if small.count() <= limit else small
 PARTIALS_SCHEMA = "minute timestamp, cms_type string, cms_id bigint, ip string, hits bigint, hour string, batch int"
 
 
@@ -61,16 +69,16 @@ class MinuteStore:
     def read_minutes(self, spark: SparkSession, minutes: DataFrame, reach: int) -> DataFrame:
         """Partials of the minutes within ``reach`` minutes after any of ``minutes``.
 
-        ``minutes`` is the small set of minutes a batch touched.  It is joined
-        (broadcast) on the ``hour`` partition column, so dynamic partition
-        pruning skips every hour folder the batch does not need, then on the
-        exact minute.
+        ``minutes`` is the set of minutes a batch touched.  It is joined
+        (broadcast when its counted size allows) on the ``hour`` partition
+        column and the exact minute, so only the partials of those minutes
+        are aggregated.
         """
         span = (minutes.select(F.explode(F.sequence(F.lit(0), F.lit(reach))).alias("_k"), "minute")
                 .select((F.col("minute") + F.make_dt_interval(mins=F.col("_k"))).alias("minute"))
                 .distinct().withColumn("hour", F.date_format("minute", "yyyyMMddHH")))
         stored = spark.read.schema(PARTIALS_SCHEMA).parquet(self.path)
-        return stored.join(F.broadcast(span), ["hour", "minute"], "left_semi")
+        return stored.join(bounded_broadcast(span), ["hour", "minute"], "left_semi")
 
 
 def _sliding(partials: DataFrame) -> DataFrame:
@@ -127,7 +135,7 @@ def _pv_uv_compute(tz: str):
             "window_start", F.timestamp_micros(F.floor(F.unix_micros("minute") / size_us) * size_us))
         wanted = (touched_windows(touched, False, 1).withColumn("window_size", F.lit("1m"))
                   .unionByName(touched_windows(touched, False, 5).withColumn("window_size", F.lit("5m"))))
-        results = (listed.join(F.broadcast(wanted), ["window_size", "window_start"], "left_semi")
+        results = (listed.join(bounded_broadcast(wanted), ["window_size", "window_start"], "left_semi")
                    .groupBy("window_size", "window_start", "m", "cms_type", "cms_id")
                    .agg(F.sum("hits").alias("pv"), F.count_distinct("ip").alias("uv"))
                    .withColumn("window_end", F.col("window_start") + F.make_dt_interval(mins=F.col("m")))
@@ -145,7 +153,7 @@ def _hot_compute(tz: str, n: int):
     def compute(spark, store: MinuteStore, touched: DataFrame, cached: list) -> dict:
         windows = touched_windows(touched, True)
         parts = store.read_minutes(spark, windows.select(F.col("window_start").alias("minute")), 4)
-        counts = (_sliding(_content(parts)).join(F.broadcast(windows), "window_start", "left_semi")
+        counts = (_sliding(_content(parts)).join(bounded_broadcast(windows), "window_start", "left_semi")
                   .groupBy("window_start", "window_end", "cms_type", "cms_id")
                   .agg(F.sum("hits").alias("access_count")))
         top = hot_content_topn(counts, n).persist()
@@ -160,7 +168,7 @@ def _online_compute(tz: str):
         windows = touched_windows(touched, True)
         parts = store.read_minutes(spark, windows.select(F.col("window_start").alias("minute")), 4)
         counts = (_sliding(parts.where(F.col("ip").isNotNull() & (F.col("ip") != "")))
-                  .join(F.broadcast(windows), "window_start", "left_semi")
+                  .join(bounded_broadcast(windows), "window_start", "left_semi")
                   .groupBy("window_start", "window_end").agg(F.count_distinct("ip").alias("online_count"))
                   .persist())
         cached.append(counts)
