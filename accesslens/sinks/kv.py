@@ -43,20 +43,30 @@ class UpsertLog:
                 .select(*self.key_cols, *value_cols))
 
 
-def write_with_client(records: DataFrame, client_factory: Callable[[], object], kind: str) -> None:
+def write_with_client(records: DataFrame, client_factory: Callable[[], object], kind: str,
+                      replace_keys: bool = False) -> None:
     """Upsert records into a live store, one client and one pipeline per partition.
 
     ``client_factory`` builds a client with the redis-py interface
-    (``pipeline()``, ``hset``, ``zadd``, ``set``, ``expire``); it runs on the
-    executors.  ``kind`` is 'hash', 'zset' or 'string'.
+    (``pipeline()``, ``hset``, ``zadd``, ``set``, ``expire``, ``delete``); it
+    runs on the executors.  ``kind`` is 'hash', 'zset' or 'string'.  With
+    ``replace_keys`` every key's records are brought into one partition and
+    the key is deleted once before they are written, so members that left a
+    recomputed leaderboard disappear.
     """
     if kind not in ("hash", "zset", "string"):
         raise ValueError(f"unknown record kind {kind!r}")
+    if replace_keys:
+        records = records.repartition("key")
 
     def push(rows):
         client = client_factory()
         pipe = client.pipeline()
+        cleared = set()
         for r in rows:
+            if replace_keys and r["key"] not in cleared:
+                pipe.delete(r["key"])
+                cleared.add(r["key"])
             if kind == "hash":
                 pipe.hset(r["key"], r["field"], r["value"])
             elif kind == "zset":

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from accesslens import config
 from accesslens.operators import events, serving
 from accesslens.operators.windows import hot_content_topn
-from accesslens.sinks.kv import UpsertLog
+from accesslens.sinks.kv import UpsertLog, write_with_client
 
 MINUTE_US = 60_000_000
 # Largest set of touched minutes or windows that is broadcast; beyond it the
@@ -99,12 +99,18 @@ def touched_windows(minutes: DataFrame, sliding: bool, size_minutes: int = 1) ->
 
 
 class WindowMetricsBatch:
-    """``foreachBatch`` handler: append partials, recompute touched windows, log results."""
+    """``foreachBatch`` handler: append partials, recompute touched windows, log results.
 
-    def __init__(self, root: str, compute: Callable[..., dict]):
+    With a ``client_factory`` the batch's serving records are also pushed to
+    a live key-value store (``kind`` 'hash', 'zset' or 'string').
+    """
+
+    def __init__(self, root: str, compute: Callable[..., dict], client_factory=None, kind: str | None = None):
         self.minutes = MinuteStore(f"{root}/partials")
         self.root = root
         self.compute = compute
+        self.client_factory = client_factory
+        self.kind = kind
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -115,6 +121,8 @@ class WindowMetricsBatch:
             touched = partials.select("minute").distinct()
             for name, (keys, rows) in self.compute(spark, self.minutes, touched, cached).items():
                 UpsertLog(f"{self.root}/{name}", keys).append(rows, batch_id)
+                if name == "serving" and self.client_factory is not None:
+                    write_with_client(rows, self.client_factory, self.kind, replace_keys=self.kind == "zset")
         finally:
             for df in cached:
                 df.unpersist()
@@ -190,27 +198,28 @@ def _start(stream: DataFrame, handler, checkpoint: str, trigger: dict | None):
     return writer.start()
 
 
-def start_pv_uv_job(topic_stream: DataFrame, root: str, tz: str = config.LOCAL_TZ, trigger: dict | None = None):
+def start_pv_uv_job(topic_stream: DataFrame, root: str, tz: str = config.LOCAL_TZ, trigger: dict | None = None,
+                    client_factory=None):
     """Page views and visitors per item, 1- and 5-minute windows, with hash serving records."""
     ev = events.select_stream_content(decoded_stream(topic_stream, tz))
-    return _start(ev.select("ts", "cms_type", "cms_id", "ip"), WindowMetricsBatch(root, _pv_uv_compute(tz)),
-                  f"{root}/checkpoint", trigger)
+    handler = WindowMetricsBatch(root, _pv_uv_compute(tz), client_factory, "hash")
+    return _start(ev.select("ts", "cms_type", "cms_id", "ip"), handler, f"{root}/checkpoint", trigger)
 
 
 def start_hot_content_job(topic_stream: DataFrame, root: str, tz: str = config.LOCAL_TZ,
-                          n: int = config.TOP_N, trigger: dict | None = None):
+                          n: int = config.TOP_N, trigger: dict | None = None, client_factory=None):
     """Global top-n items of every 5-minute sliding window, with per-type sorted sets."""
     ev = events.select_stream_content(decoded_stream(topic_stream, tz))
-    return _start(ev.select("ts", "cms_type", "cms_id", "ip"), WindowMetricsBatch(root, _hot_compute(tz, n)),
-                  f"{root}/checkpoint", trigger)
+    handler = WindowMetricsBatch(root, _hot_compute(tz, n), client_factory, "zset")
+    return _start(ev.select("ts", "cms_type", "cms_id", "ip"), handler, f"{root}/checkpoint", trigger)
 
 
 def start_online_users_job(topic_stream: DataFrame, root: str, tz: str = config.LOCAL_TZ,
-                           trigger: dict | None = None):
+                           trigger: dict | None = None, client_factory=None):
     """Distinct visitors of every 5-minute sliding window, with string serving records."""
     ev = decoded_stream(topic_stream, tz)
-    return _start(ev.select("ts", "cms_type", "cms_id", "ip"), WindowMetricsBatch(root, _online_compute(tz)),
-                  f"{root}/checkpoint", trigger)
+    handler = WindowMetricsBatch(root, _online_compute(tz), client_factory, "string")
+    return _start(ev.select("ts", "cms_type", "cms_id", "ip"), handler, f"{root}/checkpoint", trigger)
 
 
 def results(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:

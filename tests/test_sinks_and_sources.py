@@ -39,6 +39,9 @@ def recording_client_factory(folder):
         def expire(self, key, seconds):
             self.commands.append(["EXPIRE", key, seconds])
 
+        def delete(self, key):
+            self.commands.append(["DEL", key])
+
         def execute(self):
             with open(self.path, "w") as f:
                 for c in self.commands:
@@ -95,3 +98,22 @@ def test_topic_folder_publish_and_read_back(spark, sf001):
     topic.publish(msgs, folder)
     back = topics.read_topic(spark, folder)
     assert rows(back, "key", "value") == rows(msgs, "key", "value")
+
+
+def test_client_writer_replaces_whole_keys(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    records = realtime.serve_hot_content(spark, sf001)
+    kv.write_with_client(records, recording_client_factory(folder), "zset", replace_keys=True)
+    by_file = {}
+    for p in glob.glob(os.path.join(folder, "*.jsonl")):
+        with open(p) as f:
+            by_file[p] = [json.loads(line) for line in f]
+    dels = [c[1] for cmds in by_file.values() for c in cmds if c[0] == "DEL"]
+    assert sorted(dels) == sorted({r.key for r in records.select("key").collect()})
+    for cmds in by_file.values():
+        seen = set()
+        for c in cmds:
+            if c[0] == "DEL":
+                seen.add(c[1])
+            elif c[0] == "ZADD":
+                assert c[1] in seen
