@@ -72,7 +72,8 @@ def label_windows(events: DataFrame, tz: str = config.LOCAL_TZ) -> DataFrame:
 
 
 def flag_late_events(events: DataFrame, delay_seconds: int = 5, arrival_col: str = "kafka_ts",
-                     duration: str = config.MINUTE, slices: int | None = None) -> DataFrame:
+                     duration: str = config.MINUTE, slices: int | None = None,
+                     arrivals: DataFrame | None = None) -> DataFrame:
     """Add ``late``: the watermark had passed the event's window end when it arrived.
 
     The watermark seen by an event is the largest event time among strictly
@@ -83,13 +84,17 @@ def flag_late_events(events: DataFrame, delay_seconds: int = 5, arrival_col: str
     stay together), each slice takes its running maximum in a partitioned
     window, and one summary row per slice carries the maximum of all earlier
     slices.  Only the slice bounds (``slices`` numbers) reach the driver.
+    Any bounds give the same result; ``arrivals`` (for example the raw
+    messages, one cheap column) can supply them instead of the parsed events.
     """
     n = slices or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     staged = (events.withColumn("_arr", F.unix_micros(F.col(arrival_col)))
               .withColumn("_ev", F.unix_micros("ts"))
               .withColumn("_wend", F.unix_micros(F.window("ts", duration).end)))
     probs = [i / n for i in range(1, n)]
-    bounds = staged.agg(F.percentile_approx("_arr", probs, 10000).alias("b")).first()["b"] or []
+    source = arrivals if arrivals is not None else events
+    bounds = (source.select(F.unix_micros(F.col(arrival_col)).alias("_a"))
+              .agg(F.percentile_approx("_a", probs, 10000).alias("b")).first()["b"] or [])
     bounds = sorted(set(bounds))
     slice_of = (F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b <= F.col("_arr")))
                 if bounds else F.lit(0))
@@ -105,9 +110,10 @@ def flag_late_events(events: DataFrame, delay_seconds: int = 5, arrival_col: str
             .drop("_arr", "_slice", "_ev", "_wend", "_local_max", "_before", "_max_seen"))
 
 
-def late_event_audit(events: DataFrame, delay_seconds: int = 5, arrival_col: str = "kafka_ts") -> DataFrame:
+def late_event_audit(events: DataFrame, delay_seconds: int = 5, arrival_col: str = "kafka_ts",
+                     arrivals: DataFrame | None = None) -> DataFrame:
     """Per 1-minute window: all events and those that arrived after the watermark passed it."""
-    flagged = flag_late_events(events, delay_seconds, arrival_col, config.MINUTE)
+    flagged = flag_late_events(events, delay_seconds, arrival_col, config.MINUTE, arrivals=arrivals)
     w = F.window("ts", config.MINUTE)
     return (flagged.groupBy(w.start.alias("window_start"), w.end.alias("window_end"))
             .agg(F.count(F.lit(1)).alias("events"),
@@ -115,7 +121,7 @@ def late_event_audit(events: DataFrame, delay_seconds: int = 5, arrival_col: str
 
 
 def drop_late_events(events: DataFrame, delay_seconds: int = 5, arrival_col: str = "kafka_ts",
-                     duration: str = config.MINUTE) -> DataFrame:
+                     duration: str = config.MINUTE, arrivals: DataFrame | None = None) -> DataFrame:
     """Batch replay of the stream's late-row rule: events whose window had closed on arrival go."""
-    return (flag_late_events(events, delay_seconds, arrival_col, duration)
+    return (flag_late_events(events, delay_seconds, arrival_col, duration, arrivals=arrivals)
             .where(~F.col("late")).drop("late"))

@@ -125,7 +125,7 @@ def label_windows(spark: SparkSession, base: str, tz: str = config.LOCAL_TZ) ->
 def late_event_audit(spark: SparkSession, base: str, tz: str = config.LOCAL_TZ, delay_seconds: int = 5) -> DataFrame:
     """Per 1-minute window: events and those that arrived after the watermark passed the window."""
     ev = events.select_stream_content(decoded_with_arrival(spark, base, tz))
-    return windows.late_event_audit(ev, delay_seconds, "kafka_ts")
+    return windows.late_event_audit(ev, delay_seconds, "kafka_ts", arrivals=_read(spark, base, "clean_topic"))
 
 
 def decoded_with_arrival(spark: SparkSession, base: str, tz: str = config.LOCAL_TZ) -> DataFrame:
@@ -141,7 +141,8 @@ def watermark_late_drop(spark: SparkSession, base: str, tz: str = config.LOCAL_T
     far minus the delay has reached the end of its 1-minute window.
     """
     ev = events.select_stream_content(decoded_with_arrival(spark, base, tz))
-    return windows.drop_late_events(ev, delay_seconds, "kafka_ts").select(
+    return windows.drop_late_events(ev, delay_seconds, "kafka_ts",
+                                    arrivals=_read(spark, base, "clean_topic")).select(
         *TOPIC_KEYS, "kafka_ts", *events.EVENT_FIELDS)
 
 
