@@ -125,7 +125,12 @@ def label_windows(spark: SparkSession, base: str, tz: str = config.LOCAL_TZ) ->
 def late_event_audit(spark: SparkSession, base: str, tz: str = config.LOCAL_TZ, delay_seconds: int = 5) -> DataFrame:
     """Per 1-minute window: events and those that arrived after the watermark passed the window."""
     ev = events.select_stream_content(decoded_with_arrival(spark, base, tz))
-    return windows.late_event_audit(ev, delay_seconds, "kafka_ts", arrivals=_read(spark, base, "clean_topic"))
+    return windows.late_event_audit(ev, delay_seconds, "kafka_ts", arrivals=_arrivals(spark, base))
+
+
+def _arrivals(spark: SparkSession, base: str) -> DataFrame:
+    """The cleaned topic's arrival times straight from the scan (one column)."""
+    return spark.read.parquet(tables.table_path(base, "clean_topic")).select("kafka_ts")
 
 
 def decoded_with_arrival(spark: SparkSession, base: str, tz: str = config.LOCAL_TZ) -> DataFrame:
@@ -142,7 +147,7 @@ def watermark_late_drop(spark: SparkSession, base: str, tz: str = config.LOCAL_T
     """
     ev = events.select_stream_content(decoded_with_arrival(spark, base, tz))
     return windows.drop_late_events(ev, delay_seconds, "kafka_ts",
-                                    arrivals=_read(spark, base, "clean_topic")).select(
+                                    arrivals=_arrivals(spark, base)).select(
         *TOPIC_KEYS, "kafka_ts", *events.EVENT_FIELDS)
 
 
