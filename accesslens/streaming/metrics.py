@@ -37,11 +37,14 @@ MINUTE_US = 60_000_000
 # Largest set of touched minutes or windows that is broadcast; beyond it the
 # semi-joins shuffle (a backfill batch can span months of event time).
 BROADCAST_MAX_ROWS = 200_000
+# Every set joined per batch has at most this many rows per touched minute:
+# sliding windows start up to 4 minutes before it and their minute spans end
+# up to 4 minutes after it, 9 distinct minutes in all.
+ROWS_PER_TOUCHED_MINUTE = 9
 
 
-def bounded_broadcast(small: DataFrame, limit: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``small`` only after counting it; larger inputs join by shuffle."""
-    return F.broadcast(small) if small.count() <= limit else small
+def _hint(small: DataFrame, broadcast_ok: bool) -> DataFrame:
+    return F.broadcast(small) if broadcast_ok else small
 PARTIALS_SCHEMA = "minute timestamp, cms_type string, cms_id bigint, ip string, hits bigint, hour string, batch int"
 
 
@@ -66,7 +69,8 @@ class MinuteStore:
         (partials.write.mode("overwrite").partitionBy("hour")
          .parquet(f"{self.path}/batch={int(batch_id):012d}"))
 
-    def read_minutes(self, spark: SparkSession, minutes: DataFrame, reach: int) -> DataFrame:
+    def read_minutes(self, spark: SparkSession, minutes: DataFrame, reach: int,
+                     broadcast_ok: bool = False) -> DataFrame:
         """Partials of the minutes within ``reach`` minutes after any of ``minutes``.
 
         ``minutes`` is the set of minutes a batch touched.  It is joined
@@ -78,7 +82,7 @@ class MinuteStore:
                 .select((F.col("minute") + F.make_dt_interval(mins=F.col("_k"))).alias("minute"))
                 .distinct().withColumn("hour", F.date_format("minute", "yyyyMMddHH")))
         stored = spark.read.schema(PARTIALS_SCHEMA).parquet(self.path)
-        return stored.join(bounded_broadcast(span), ["hour", "minute"], "left_semi")
+        return stored.join(_hint(span, broadcast_ok), ["hour", "minute"], "left_semi")
 
 
 def _sliding(partials: DataFrame) -> DataFrame:
@@ -119,7 +123,9 @@ class WindowMetricsBatch:
         try:
             self.minutes.append(partials, batch_id)
             touched = partials.select("minute").distinct()
-            for name, (keys, rows) in self.compute(spark, self.minutes, touched, cached).items():
+            # One count bounds every set derived from the touched minutes.
+            broadcast_ok = touched.count() * ROWS_PER_TOUCHED_MINUTE <= BROADCAST_MAX_ROWS
+            for name, (keys, rows) in self.compute(spark, self.minutes, touched, cached, broadcast_ok).items():
                 UpsertLog(f"{self.root}/{name}", keys).append(rows, batch_id)
                 if name == "serving" and self.client_factory is not None:
                     write_with_client(rows, self.client_factory, self.kind, replace_keys=self.kind == "zset")
@@ -129,12 +135,12 @@ class WindowMetricsBatch:
 
 
 def _pv_uv_compute(tz: str):
-    def compute(spark, store: MinuteStore, touched: DataFrame, cached: list) -> dict:
+    def compute(spark, store: MinuteStore, touched: DataFrame, cached: list, broadcast_ok: bool) -> dict:
         # Each touched minute reaches back to its 5-minute window start; the
         # partials of those whole 5-minute spans feed both window sizes in one
         # aggregation (each partial is listed under its 1- and 5-minute window).
         spans = touched_windows(touched, False, 5).select(F.col("window_start").alias("minute"))
-        parts = _content(store.read_minutes(spark, spans, 4))
+        parts = _content(store.read_minutes(spark, spans, 4, broadcast_ok))
         sizes = F.array(*[F.struct(F.lit(lbl).alias("window_size"), F.lit(m).alias("m"))
                           for lbl, m in (("1m", 1), ("5m", 5))])
         listed = parts.select("*", F.inline(sizes))
@@ -143,7 +149,7 @@ def _pv_uv_compute(tz: str):
             "window_start", F.timestamp_micros(F.floor(F.unix_micros("minute") / size_us) * size_us))
         wanted = (touched_windows(touched, False, 1).withColumn("window_size", F.lit("1m"))
                   .unionByName(touched_windows(touched, False, 5).withColumn("window_size", F.lit("5m"))))
-        results = (listed.join(bounded_broadcast(wanted), ["window_size", "window_start"], "left_semi")
+        results = (listed.join(_hint(wanted, broadcast_ok), ["window_size", "window_start"], "left_semi")
                    .groupBy("window_size", "window_start", "m", "cms_type", "cms_id")
                    .agg(F.sum("hits").alias("pv"), F.count_distinct("ip").alias("uv"))
                    .withColumn("window_end", F.col("window_start") + F.make_dt_interval(mins=F.col("m")))
@@ -158,10 +164,10 @@ def _pv_uv_compute(tz: str):
 
 
 def _hot_compute(tz: str, n: int):
-    def compute(spark, store: MinuteStore, touched: DataFrame, cached: list) -> dict:
+    def compute(spark, store: MinuteStore, touched: DataFrame, cached: list, broadcast_ok: bool) -> dict:
         windows = touched_windows(touched, True)
-        parts = store.read_minutes(spark, windows.select(F.col("window_start").alias("minute")), 4)
-        counts = (_sliding(_content(parts)).join(bounded_broadcast(windows), "window_start", "left_semi")
+        parts = store.read_minutes(spark, windows.select(F.col("window_start").alias("minute")), 4, broadcast_ok)
+        counts = (_sliding(_content(parts)).join(_hint(windows, broadcast_ok), "window_start", "left_semi")
                   .groupBy("window_start", "window_end", "cms_type", "cms_id")
                   .agg(F.sum("hits").alias("access_count")))
         top = hot_content_topn(counts, n).persist()
@@ -172,11 +178,11 @@ def _hot_compute(tz: str, n: int):
 
 
 def _online_compute(tz: str):
-    def compute(spark, store: MinuteStore, touched: DataFrame, cached: list) -> dict:
+    def compute(spark, store: MinuteStore, touched: DataFrame, cached: list, broadcast_ok: bool) -> dict:
         windows = touched_windows(touched, True)
-        parts = store.read_minutes(spark, windows.select(F.col("window_start").alias("minute")), 4)
+        parts = store.read_minutes(spark, windows.select(F.col("window_start").alias("minute")), 4, broadcast_ok)
         counts = (_sliding(parts.where(F.col("ip").isNotNull() & (F.col("ip") != "")))
-                  .join(bounded_broadcast(windows), "window_start", "left_semi")
+                  .join(_hint(windows, broadcast_ok), "window_start", "left_semi")
                   .groupBy("window_start", "window_end").agg(F.count_distinct("ip").alias("online_count"))
                   .persist())
         cached.append(counts)
