@@ -105,44 +105,58 @@ def _as_report(df: DataFrame, name: str, cms_id: Column | None, city: Column | N
         times.cast("bigint").alias("times"), rank.cast("int").alias("times_rank"))
 
 
-def content_preaggregate(clean: DataFrame, days=None) -> DataFrame:
-    """Hits and bytes per (day, cms_type, cms_id, city) over rows with a non-zero id.
+# Grouping-id values of the two grouping sets below (a bit is set for each of
+# day, cms_type, cms_id, city, ip that a set does not group by).
+_CONTENT_SET = 0b00001
+_ADDRESS_SET = 0b01110
 
-    ``kind`` repeats ``cms_type`` as an aggregate output.  Report branches
-    filter on ``kind``, which Catalyst cannot push below the aggregate, so
-    every branch keeps the identical aggregate and Spark reuses its shuffle:
-    one scan and one exchange feed all the content reports.
+
+def report_preaggregate(clean: DataFrame, days=None) -> DataFrame:
+    """Hits and bytes per (day, cms_type, cms_id, city) and per (day, ip), in one aggregate.
+
+    Both grouping sets come from one scan of the chosen days' rows with a
+    non-zero id and one shuffle; ``gid`` tells the sets apart.
     """
-    return (select_day_content(clean, days, None)
-            .groupBy("day", "cms_type", "cms_id", "city")
+    base = select_day_content(clean, days, None)
+    return (base.groupingSets([["day", "cms_type", "cms_id", "city"], ["day", "ip"]],
+                              "day", "cms_type", "cms_id", "city", "ip")
             .agg(F.count(F.lit(1)).alias("hits"), F.sum("traffic").alias("bytes"),
-                 F.max("cms_type").alias("kind")))
+                 F.grouping_id().alias("gid")))
 
 
 def daily_report_suite(clean: DataFrame, days=None, n: int = config.TOP_N,
-                       city_n: int = config.CITY_TOP_N) -> DataFrame:
+                       city_n: int = config.CITY_TOP_N, materialize: bool = True) -> DataFrame:
     """All six daily reports as one table (report, day, cms_id, city, ip, times, times_rank).
 
-    Content reports come from one shared pre-aggregate (one scan, one
-    shuffle); the address report needs its own aggregate by (day, ip).
+    The reports are ranked from ``report_preaggregate``.  With
+    ``materialize`` that aggregate is computed once and checkpointed to the
+    shared checkpoint folder, so the table is scanned once for all six
+    reports; without it each report branch re-reads the table.
     """
-    pre = content_preaggregate(clean, days)
-    per_item = (pre.where(F.col("kind").isin("video", "article", "code"))
-                .groupBy("day", "kind", "cms_id").agg(F.sum("hits").alias("times")))
-    ranked = top_n_per_group(per_item, ["day", "kind"], "times", ["cms_id"], n)
-    # video_hits, article_hits and code_hits: one ranking partitioned by (day, kind).
+    pre = report_preaggregate(clean, days)
+    if materialize:
+        from accesslens.session import ensure_checkpoint_dir
+
+        ensure_checkpoint_dir(pre.sparkSession)
+        pre = pre.checkpoint(eager=True)
+    content = pre.where(F.col("gid") == _CONTENT_SET)
+    addresses = pre.where(F.col("gid") == _ADDRESS_SET).select("day", "ip", F.col("hits").alias("times"))
+    per_item = (content.where(F.col("cms_type").isin("video", "article", "code"))
+                .groupBy("day", "cms_type", "cms_id").agg(F.sum("hits").alias("times")))
+    ranked = top_n_per_group(per_item, ["day", "cms_type"], "times", ["cms_id"], n)
+    # video_hits, article_hits and code_hits: one ranking partitioned by (day, type).
     item_reports = ranked.select(
-        F.concat(F.col("kind"), F.lit("_hits")).alias("report"), "day", F.col("cms_id").cast("bigint"),
+        F.concat(F.col("cms_type"), F.lit("_hits")).alias("report"), "day", F.col("cms_id").cast("bigint"),
         F.lit(None).cast("string").alias("city"), F.lit(None).cast("string").alias("ip"),
         F.col("times").cast("bigint").alias("times"), F.col("rank_num").cast("int").alias("times_rank"))
-    video = pre.where(F.col("kind") == "video")
+    video = content.where(F.col("cms_type") == "video")
     traffic = video.groupBy("day", "cms_id").agg(F.sum("bytes").cast("bigint").alias("traffics"))
     by_city = video.select("day", "city", "cms_id", F.col("hits").alias("times"))
     parts = [
         item_reports,
         _as_report(top_n_per_group(traffic, ["day"], "traffics", ["cms_id"], n), "video_traffic",
                    F.col("cms_id"), None, None, F.col("traffics"), F.col("rank_num")),
-        _as_report(daily_top_ips(clean, days, n), "ip_hits",
+        _as_report(top_n_per_group(addresses, ["day"], "times", ["ip"], n), "ip_hits",
                    None, None, F.col("ip"), F.col("times"), F.col("rank_num")),
         _as_report(top_n_per_group(by_city, ["day", "city"], "times", ["cms_id"], city_n, rank_col="times_rank"),
                    "city_video_hits", F.col("cms_id"), F.col("city"), None, F.col("times"), F.col("times_rank")),

@@ -125,15 +125,12 @@ def batch_report_job(spark: SparkSession, clean: DataFrame, store_path: str,
                      days: Iterable[str] | None = None, n: int = config.TOP_N) -> DataFrame:
     """Step 3: the six daily reports of the chosen days, replacing those days in the store.
 
-    The chosen days' rows are read once and persisted for the six reports.
+    The chosen days' rows are scanned once: the suite checkpoints one small
+    aggregate that all six reports are ranked from.
     """
     chosen = sorted(days) if days is not None else days_present(clean)
-    selected = tables.chosen_days(clean, chosen).persist(StorageLevel.DISK_ONLY)
-    try:
-        result = reports.daily_report_suite(selected, None, n).persist(StorageLevel.DISK_ONLY)
-        report_store.replace_report_days(spark, store_path, result, chosen)
-    finally:
-        selected.unpersist()
+    result = reports.daily_report_suite(clean, chosen, n)
+    report_store.replace_report_days(spark, store_path, result, chosen)
     return result
 
 
@@ -143,8 +140,7 @@ def batch_report_job_jdbc(spark: SparkSession, clean: DataFrame, jdbc_url: str,
     """Step 3 against the serving database: delete the chosen days from the six
     report tables in one transaction, then append the new rows in batches."""
     chosen = sorted(days) if days is not None else days_present(clean)
-    result = reports.daily_report_suite(tables.chosen_days(clean, chosen), None, n).persist(StorageLevel.DISK_ONLY)
-    result.count()
+    result = reports.daily_report_suite(clean, chosen, n)
     report_store.delete_days_jdbc(spark, jdbc_url, jdbc_properties, chosen, table_prefix)
     report_store.write_report_tables_jdbc(result, jdbc_url, jdbc_properties, table_prefix)
     return result
@@ -153,7 +149,7 @@ def batch_report_job_jdbc(spark: SparkSession, clean: DataFrame, jdbc_url: str,
 def replace_report_day(spark: SparkSession, clean: DataFrame, store_path: str,
                        days: Iterable[str] | None = None, n: int = config.TOP_N) -> DataFrame:
     """Rerun the chosen days into the store and return the store's content afterwards."""
-    batch_report_job(spark, clean, store_path, days, n).unpersist()
+    batch_report_job(spark, clean, store_path, days, n)
     return report_store.read_report_store(spark, store_path)
 
 
@@ -219,7 +215,7 @@ def sink_reports_jdbc(spark: SparkSession, base: str, out_path: str | None = Non
     """
     use_utc(spark)
     clean = tables.scan_clean_parquet(spark, tables.table_path(base, "access_clean"))
-    suite = reports.daily_report_suite(clean, days, n).persist(StorageLevel.DISK_ONLY)
+    suite = reports.daily_report_suite(clean, days, n)
     if jdbc_url:
         report_store.write_report_tables_jdbc(suite, jdbc_url, jdbc_properties or {})
         result = report_store.read_report_tables_jdbc(spark, jdbc_url, jdbc_properties or {})
@@ -227,7 +223,6 @@ def sink_reports_jdbc(spark: SparkSession, base: str, out_path: str | None = Non
         out = out_path or scratch_dir(spark, "sink_reports")
         report_store.write_report_tables(suite, out)
         result = report_store.read_report_tables(spark, out)
-    suite.unpersist()
     return result
 
 
