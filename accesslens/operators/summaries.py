@@ -7,7 +7,7 @@ is spread over many tasks before its final count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslens import config
@@ -83,3 +83,39 @@ def referer_source_summary(clean: DataFrame, prefix: str = config.SITE_PREFIX) -
             .groupBy("day", "origin")
             .agg(F.count(F.lit(1)).alias("hits"), F.count_distinct("ip").alias("visitors"),
                  F.sum("traffic").cast("bigint").alias("traffic")))
+
+
+def hourly_item_trend(clean: DataFrame) -> DataFrame:
+    """Per content item, day and hour: hits, the same hour's hits the day before, and the change.
+
+    The previous day is found with ``lag`` over each (item, hour) series
+    ordered by day, and counts only when that row is exactly one day earlier.
+    """
+    hh = F.substring("time", 12, 2)
+    hourly = (clean.where((F.col("cms_id") != 0) & hh.rlike(r"^[0-9]{2}\z"))
+              .withColumn("hour", hh.cast("int"))
+              .groupBy("cms_type", "cms_id", "day", "hour").agg(F.count(F.lit(1)).alias("hits")))
+    series = Window.partitionBy("cms_type", "cms_id", "hour").orderBy("day")
+    day_date = F.try_to_timestamp(F.col("day"), F.lit("yyyyMMdd")).cast("date")
+    prev_day = F.lag(day_date).over(series)
+    prev_hits = F.lag("hits").over(series)
+    previous = F.when(F.datediff(day_date, prev_day) == 1, prev_hits).otherwise(F.lit(0).cast("bigint"))
+    return (hourly.withColumn("prev_day_hits", previous)
+            .withColumn("change", F.col("hits") - F.col("prev_day_hits"))
+            .select("day", "hour", "cms_type", "cms_id", "hits", "prev_day_hits", "change"))
+
+
+def visitor_daily_depth(clean: DataFrame) -> DataFrame:
+    """Per day, visitors bucketed by distinct content items viewed (1, 2-3, 4-7, 8-15, ...).
+
+    Each bucket reports its visitors and their hits; a crawler lands in a high
+    bucket whatever its share of the day.
+    """
+    per_visitor = (clean.where(F.col("cms_id") != 0)
+                   .groupBy("day", "ip")
+                   .agg(F.count(F.lit(1)).alias("hits"),
+                        F.count_distinct("cms_type", "cms_id").alias("items")))
+    low = F.pow(F.lit(2), F.floor(F.log2(F.col("items")))).cast("bigint")
+    return (per_visitor.withColumn("items_from", low).withColumn("items_to", low * 2 - 1)
+            .groupBy("day", "items_from", "items_to")
+            .agg(F.count(F.lit(1)).alias("visitors"), F.sum("hits").cast("bigint").alias("hits")))

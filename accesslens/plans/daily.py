@@ -80,6 +80,16 @@ def referer_source_summary(spark: SparkSession, base: str, prefix: str = config.
     return summaries.referer_source_summary(scan_clean_parquet(spark, base), prefix)
 
 
+def hourly_item_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Per item, day and hour: hits against the same hour of the previous day."""
+    return summaries.hourly_item_trend(scan_clean_parquet(spark, base))
+
+
+def visitor_daily_depth(spark: SparkSession, base: str) -> DataFrame:
+    """Per day, visitors bucketed by how many distinct items they viewed."""
+    return summaries.visitor_daily_depth(scan_clean_parquet(spark, base))
+
+
 def approx_daily_unique_ips(spark: SparkSession, base: str) -> DataFrame:
     """Per day and content type: exact hits and sketched distinct addresses."""
     return approx.approx_daily_unique_ips(scan_clean_parquet(spark, base))

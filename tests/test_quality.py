@@ -80,3 +80,36 @@ def test_referer_source_summary(spark, warehouse):
                                                traffic=("traffic", "sum")).reset_index()
     assert rows(daily.referer_source_summary(spark, warehouse)) == sorted(
         (tuple(int(v) if hasattr(v, "item") else v for v in r) for r in exp.itertuples(index=False)), key=repr)
+
+
+def test_hourly_item_trend(spark, warehouse):
+    import datetime as dt
+    from accesslens.plans import daily
+    clean = pandas_table(warehouse, "access_clean")
+    clean = clean[(clean.cms_id != 0) & clean.time.str[11:13].str.fullmatch(r"[0-9]{2}")]
+    hourly = clean.assign(hour=clean.time.str[11:13].astype(int)).groupby(
+        ["cms_type", "cms_id", "day", "hour"]).size().to_dict()
+    exp = []
+    for (t, i, d, h), n in hourly.items():
+        try:
+            prev = (dt.datetime.strptime(d, "%Y%m%d") - dt.timedelta(days=1)).strftime("%Y%m%d")
+        except ValueError:
+            prev = None
+        p = hourly.get((t, i, prev, h), 0) if prev else 0
+        exp.append((d, h, t, int(i), int(n), int(p), int(n - p)))
+    assert rows(daily.hourly_item_trend(spark, warehouse)) == sorted(exp, key=repr)
+
+
+def test_visitor_daily_depth(spark, warehouse):
+    from accesslens.plans import daily
+    clean = pandas_table(warehouse, "access_clean")
+    clean = clean[clean.cms_id != 0]
+    per = clean.groupby(["day", "ip"]).agg(hits=("url", "size"),
+                                           items=("cms_id", lambda s: len(set(zip(clean.loc[s.index, "cms_type"], s)))))
+    agg = {}
+    for (d, _), r in per.iterrows():
+        low = 1 << (int(r["items"]).bit_length() - 1)
+        v, h = agg.get((d, low), (0, 0))
+        agg[(d, low)] = (v + 1, h + int(r["hits"]))
+    exp = sorted(((d, low, 2 * low - 1, v, h) for (d, low), (v, h) in agg.items()), key=repr)
+    assert rows(daily.visitor_daily_depth(spark, warehouse)) == exp
