@@ -1,8 +1,8 @@
 """Input-quality audits of the collected log lines.
 
 * Crawler addresses: per day, client addresses holding an outsized share of
-  all lines (one crawler can send a tenth of a day's traffic and dominates
-  the address report).
+  all lines, far above the typical address (one crawler can send a tenth of a
+  day's traffic and dominates the address report).
 * Re-shipped lines: collectors sometimes send a line again under a new id;
   per collection file, how many of its lines repeat the text of an earlier
   line.
@@ -31,16 +31,23 @@ def _line_ts(tokens):
 
 
 def crawler_addresses(lines: DataFrame, tz: str = config.LOCAL_TZ, min_share: float = 0.01,
-                      min_lines: int = 100) -> DataFrame:
-    """Per day, addresses with at least ``min_share`` of that day's lines (and ``min_lines``)."""
+                      min_ratio: float = 10.0) -> DataFrame:
+    """Per day, addresses with at least ``min_share`` of the day's lines and at least
+    ``min_ratio`` times the day's median lines per address.
+
+    Both tests are relative, so the audit means the same on a small day and a
+    large one.  The median is a per-day ``percentile_approx`` (the lower
+    median), a distributed aggregate.
+    """
     toks = space_tokens("value")
     per_ip = (lines.select(token(toks, 0).alias("ip"), day_from_ts(_line_ts(toks), tz).alias("day"))
               .where(F.col("day").isNotNull())
               .groupBy("day", "ip").agg(F.count(F.lit(1)).alias("lines")))
-    totals = per_ip.groupBy("day").agg(F.sum("lines").alias("_day_lines"))
-    return (per_ip.join(totals, "day")
+    per_day = per_ip.groupBy("day").agg(F.sum("lines").alias("_day_lines"),
+                                        F.percentile_approx("lines", 0.5, 1000000).alias("_median"))
+    return (per_ip.join(per_day, "day")
             .withColumn("share", F.col("lines") / F.col("_day_lines"))
-            .where((F.col("share") >= min_share) & (F.col("lines") >= min_lines))
+            .where((F.col("share") >= min_share) & (F.col("lines") >= F.lit(min_ratio) * F.col("_median")))
             .select("day", "ip", "lines", "share"))
 
 

@@ -18,6 +18,11 @@ def _events(base):
     return out
 
 
+def _lower_median(values):
+    v = sorted(values)
+    return v[(len(v) + 1) // 2 - 1]
+
+
 def test_crawler_addresses(spark, warehouse):
     per, totals = {}, {}
     for _, _, _, ip, day in _events(warehouse):
@@ -25,7 +30,10 @@ def test_crawler_addresses(spark, warehouse):
             continue
         per[(day, ip)] = per.get((day, ip), 0) + 1
         totals[day] = totals.get(day, 0) + 1
-    exp = sorted(((d, ip, n) for (d, ip), n in per.items() if n / totals[d] >= 0.01 and n >= 100), key=repr)
+    medians = {d: _lower_median([n for (dd, _), n in per.items() if dd == d]) for d in totals}
+    exp = sorted(((d, ip, n) for (d, ip), n in per.items()
+                  if n / totals[d] >= 0.01 and n >= 10 * medians[d]), key=repr)
+    assert exp
     assert rows(quality.crawler_addresses(spark, warehouse), "day", "ip", "lines") == exp
 
 
