@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from accesslens import config
 from accesslens.functions.text import space_tokens, strict_long, tab_fields, token
 from accesslens.functions.timefmt import epoch, day_from_time_text, format_in_zone, parse_nginx_time
-from accesslens.functions.urls import classify_url
+from accesslens.functions.urls import classify_segments, url_segments
 from accesslens.operators.geo import with_region_label
+from accesslens.operators.stages import materialize
 
 KEPT = "kept"
 FILTERED = "filtered"
@@ -36,21 +37,23 @@ def format_fields(lines: DataFrame, tz: str = config.LOCAL_TZ,
 
     Lines with fewer than 12 space-separated tokens are ``short_line``; the
     health-check address and a url of '-' are ``filtered``; an empty url stays.
+    The token split is computed once per line (see ``operators.stages``).
     """
-    toks = space_tokens("value")
+    staged = materialize(lines, _toks=space_tokens("value"))
+    toks = F.col("_toks")
     short = F.size(toks) < 12
     ip = token(toks, 0)
     url = F.replace(token(toks, 11), F.lit('"'), F.lit(""))
     noise = (ip == blocked_ip) | (url == "-")
     outcome = F.when(short, F.lit("short_line")).when(noise, F.lit(FILTERED)).otherwise(F.lit(KEPT))
-    return (lines
-            .withColumn("_toks", toks)
-            .withColumn("time", F.when(~short, nginx_time_text(F.col("_toks"), tz)))
-            .withColumn("url", F.when(~short, url))
-            .withColumn("traffic", F.when(~short, token(F.col("_toks"), 9)))
-            .withColumn("ip", F.when(~short, ip))
-            .withColumn("outcome", outcome)
-            .drop("_toks", "value"))
+    return materialize(
+        staged,
+        time=F.when(~short, nginx_time_text(toks, tz)),
+        url=F.when(~short, url),
+        traffic=F.when(~short, token(toks, 9)),
+        ip=F.when(~short, ip),
+        outcome=outcome,
+    ).drop("_toks", "value")
 
 
 def extract_access_fields(lines: DataFrame, tz: str = config.LOCAL_TZ,
@@ -65,20 +68,26 @@ def drop_batch_noise(df: DataFrame, blocked_ip: str = config.HEALTH_CHECK_IP) ->
 
 
 def _classify_and_decide(df: DataFrame, prefix: str, extra_checks: list) -> DataFrame:
-    """Add cms_type, cms_id, traffic (long) and day; set outcome to the first failing check."""
-    cms = classify_url(F.col("url"), prefix, "batch")
+    """Add cms_type, cms_id and day; set outcome to the first failing check.
+
+    The URL is split once, then classified, then the outcome decided, each
+    stage behind a generator barrier so later filters on ``outcome`` do not
+    re-run the classification.
+    """
+    segs = materialize(df, _segs=url_segments(F.col("url"), prefix))
+    classified = materialize(segs, _cms=classify_segments(F.col("_segs"), "batch"))
     checks = extra_checks + [(F.col("_cms.rejected"), "bad_article_id")]
-    outcome = F.col("outcome")
+    prior = F.col("_prior")
     decided = None
     for cond, reason in checks:
-        decided = (F.when(cond, F.lit(reason)) if decided is None else decided.when(cond, F.lit(reason)))
-    decided = decided.otherwise(outcome)
-    return (df.withColumn("_cms", cms)
-            .withColumn("outcome", F.when(outcome == KEPT, decided).otherwise(outcome))
-            .withColumn("cms_type", F.col("_cms.cms_type"))
-            .withColumn("cms_id", F.col("_cms.cms_id"))
-            .withColumn("day", day_from_time_text(F.col("time")))
-            .drop("_cms"))
+        decided = F.when(cond, F.lit(reason)) if decided is None else decided.when(cond, F.lit(reason))
+    decided = decided.otherwise(prior)
+    return (materialize(classified.withColumnRenamed("outcome", "_prior"),
+                        outcome=F.when(prior == KEPT, decided).otherwise(prior),
+                        cms_type=F.col("_cms.cms_type"),
+                        cms_id=F.col("_cms.cms_id"),
+                        day=day_from_time_text(F.col("time")))
+            .drop("_segs", "_cms", "_prior"))
 
 
 def raw_to_clean_outcomes(lines: DataFrame, tz: str = config.LOCAL_TZ,
@@ -90,7 +99,7 @@ def raw_to_clean_outcomes(lines: DataFrame, tz: str = config.LOCAL_TZ,
     bad_traffic, then bad_article_id.
     """
     fields = format_fields(lines, tz, blocked_ip).withColumnRenamed("traffic", "traffic_text")
-    fields = fields.withColumn("traffic", strict_long(F.col("traffic_text")))
+    fields = materialize(fields, traffic=strict_long(F.col("traffic_text")))
     return _classify_and_decide(fields, prefix, [(F.col("traffic").isNull(), "bad_traffic")])
 
 
@@ -100,15 +109,17 @@ def tsv_outcomes(tsv: DataFrame, prefix: str = config.SITE_PREFIX) -> DataFrame:
     Reasons: short_line (under 4 tab fields), bad_traffic (field 2 not an
     integer), short_time (field 0 under 10 characters), bad_article_id.
     """
-    f = tab_fields("value")
-    base = (tsv.withColumn("_f", f)
-            .withColumn("time", token(F.col("_f"), 0))
-            .withColumn("url", token(F.col("_f"), 1))
-            .withColumn("traffic_text", token(F.col("_f"), 2))
-            .withColumn("ip", token(F.col("_f"), 3))
-            .withColumn("traffic", strict_long(F.col("traffic_text")))
-            .withColumn("outcome", F.when(F.size("_f") < 4, F.lit("short_line")).otherwise(F.lit(KEPT)))
-            .drop("_f"))
+    staged = materialize(tsv, _f=tab_fields("value"))
+    f = F.col("_f")
+    base = materialize(
+        staged,
+        time=token(f, 0),
+        url=token(f, 1),
+        traffic_text=token(f, 2),
+        ip=token(f, 3),
+        traffic=strict_long(token(f, 2)),
+        outcome=F.when(F.size(f) < 4, F.lit("short_line")).otherwise(F.lit(KEPT)),
+    ).drop("_f")
     return _classify_and_decide(base, prefix, [
         (F.col("traffic").isNull(), "bad_traffic"),
         (F.length("time") < 10, "short_time"),
