@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from accesslens import config
 from accesslens.functions.text import space_tokens, token
 from accesslens.functions.timefmt import day_from_ts, parse_nginx_time
+from accesslens.operators.stages import materialize
 
 
 def _line_ts(tokens):
@@ -39,8 +40,9 @@ def crawler_addresses(lines: DataFrame, tz: str = config.LOCAL_TZ, min_share: fl
     large one.  The median is a per-day ``percentile_approx`` (the lower
     median), a distributed aggregate.
     """
-    toks = space_tokens("value")
-    per_ip = (lines.select(token(toks, 0).alias("ip"), day_from_ts(_line_ts(toks), tz).alias("day"))
+    staged = materialize(lines, _toks=space_tokens("value"))
+    toks = F.col("_toks")
+    per_ip = (staged.select(token(toks, 0).alias("ip"), day_from_ts(_line_ts(toks), tz).alias("day"))
               .where(F.col("day").isNotNull())
               .groupBy("day", "ip").agg(F.count(F.lit(1)).alias("lines")))
     per_day = per_ip.groupBy("day").agg(F.sum("lines").alias("_day_lines"),
@@ -63,11 +65,12 @@ def reshipped_lines(lines: DataFrame) -> DataFrame:
 
 def late_lines(lines: DataFrame, tz: str = config.LOCAL_TZ) -> DataFrame:
     """Per event day: lines, lines collected on a later day, and the largest delay in days."""
-    toks = space_tokens("value")
+    staged = materialize(lines, _toks=space_tokens("value"))
+    toks = F.col("_toks")
     event_day = F.try_to_timestamp(day_from_ts(_line_ts(toks), tz), F.lit("yyyyMMdd")).cast("date")
     file_day = F.try_to_timestamp(F.regexp_extract("source_file", r"([0-9]{8})[^0-9]*$", 1), F.lit("yyyyMMdd")).cast("date")
     delay = F.datediff(file_day, event_day)
-    staged = lines.select(event_day.alias("event_day"), delay.alias("delay")).where(
+    staged = staged.select(event_day.alias("event_day"), delay.alias("delay")).where(
         F.col("event_day").isNotNull() & F.col("delay").isNotNull())
     return (staged.groupBy(F.date_format("event_day", "yyyyMMdd").alias("day"))
             .agg(F.count(F.lit(1)).alias("lines"),

@@ -14,8 +14,9 @@ from accesslens import config
 from accesslens.functions.addresses import is_internal_ip, is_valid_ipv4
 from accesslens.functions.text import long_or_zero, space_tokens, tab_fields, token
 from accesslens.functions.timefmt import epoch, day_from_time_text, format_in_zone, parse_nginx_time
-from accesslens.functions.urls import article_id, article_slug, classify_url
+from accesslens.functions.urls import article_id, article_slug, classify_segments, url_segments
 from accesslens.operators import batch_clean, geo, summaries
+from accesslens.operators.stages import materialize
 from accesslens.operators.reports import select_day_content as _select_day_content
 from accesslens.session import use_utc
 from accesslens.sources import tables
@@ -66,23 +67,27 @@ def derive_day(spark: SparkSession, base: str) -> DataFrame:
     return _read(spark, base, "extracted_tsv").select("line_id", day_from_time_text(time_text).alias("day"))
 
 
+def _classified(df: DataFrame, prefix: str, profile: str) -> DataFrame:
+    """Add ``_c`` (cms_type, cms_id, rejected) with the URL split once per row."""
+    segs = materialize(df, _segs=url_segments(F.col("url"), prefix))
+    return materialize(segs, _c=classify_segments(F.col("_segs"), profile))
+
+
 def classify_url_batch(spark: SparkSession, base: str, prefix: str = config.SITE_PREFIX) -> DataFrame:
     """Content type and id of every extracted line's url by the nightly rules."""
-    f = tab_fields("value")
-    df = (_read(spark, base, "extracted_tsv").where(F.size(f) >= 2)
-          .select("line_id", token(f, 1).alias("url")))
-    cms = classify_url(F.col("url"), prefix, "batch")
-    return (df.withColumn("_c", cms).where(~F.col("_c.rejected"))
+    lines = materialize(_read(spark, base, "extracted_tsv"), _f=tab_fields("value"))
+    df = lines.where(F.size("_f") >= 2).select("line_id", token(F.col("_f"), 1).alias("url"))
+    return (_classified(df, prefix, "batch").where(~F.col("_c.rejected"))
             .select("line_id", "url", F.col("_c.cms_type").alias("cms_type"), F.col("_c.cms_id").alias("cms_id")))
 
 
 def classify_url_stream(spark: SparkSession, base: str, prefix: str = config.SITE_PREFIX) -> DataFrame:
     """Content type and id of every raw line's Referer by the real-time rules."""
-    toks = space_tokens("value")
-    df = (_read(spark, base, "weblog_lines").where(F.size(toks) >= 12)
-          .select("line_id", F.replace(token(toks, 11), F.lit('"'), F.lit("")).alias("url")))
-    cms = classify_url(F.col("url"), prefix, "stream")
-    return df.select("line_id", "url", cms["cms_type"].alias("cms_type"), cms["cms_id"].alias("cms_id"))
+    lines = materialize(_read(spark, base, "weblog_lines"), _t=space_tokens("value"))
+    df = (lines.where(F.size("_t") >= 12)
+          .select("line_id", F.replace(token(F.col("_t"), 11), F.lit('"'), F.lit("")).alias("url")))
+    return (_classified(df, prefix, "stream")
+            .select("line_id", "url", F.col("_c.cms_type").alias("cms_type"), F.col("_c.cms_id").alias("cms_id")))
 
 
 def extract_article_id(spark: SparkSession, base: str, prefix: str = config.SITE_PREFIX) -> DataFrame:
