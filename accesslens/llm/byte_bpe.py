@@ -116,7 +116,7 @@ class MergeReplay:
     def learn(self, stretches: list[str]) -> None:
         """Find the ids of new stretches of text."""
         parts = [self.split(s) for s in stretches]
-        distinct = list({w for p in parts for w in p} - self.words.keys())
+        distinct = [w for w in {w for p in parts for w in p} if w not in self.words]
         if distinct:
             ids, starts = self.replay([w.encode() for w in distinct])
             data, cuts = ids.astype(np.uint32).tobytes(), [*(starts * 4).tolist(), len(ids) * 4]
@@ -130,9 +130,9 @@ class MergeReplay:
             self.known.clear()
             self.words.clear()
         split = [self.stretches(t) for t in texts]
-        new = set().union(*split) - self.known.keys()
+        new = [w for w in set().union(*split) if w not in self.known]
         if new:
-            self.learn(list(new))
+            self.learn(new)
         for parts in split:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, parts)), np.uint32)
 

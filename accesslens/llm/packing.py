@@ -57,9 +57,9 @@ class WordTokenizer:
         if len(self.known) > KEPT_WORDS:
             self.known.clear()
         split = [t.split() for t in texts]
-        new = set().union(*split) - self.known.keys()
+        new = [w for w in set().union(*split) if w not in self.known]
         if new:
-            self.learn(list(new))
+            self.learn(new)
         for words in split:
             yield b"".join(map(self.known.__getitem__, words))
 

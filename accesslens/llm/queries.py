@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from accesslens.llm import byte_bpe, exact_dedup, packing, simhash, url_filters
+from accesslens.llm import byte_bpe, exact_dedup, packing, secret_scan, simhash, substrings, toxicity, url_filters
 from accesslens.llm.common import read_documents
 
 # Verdict and prefix of the site rules.
@@ -47,3 +47,19 @@ def exact_duplicates(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """The group of near-duplicate texts that each document is in."""
     return simhash.near_duplicate_groups(read_documents(spark, base))
+
+
+def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
+    """How toxic each document is, as learned from the labelled ones."""
+    return toxicity.score_documents(read_documents(spark, base), read_documents(spark, base, "labels"))
+
+
+def secret_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Where each document holds passwords, keys and other secrets."""
+    return secret_scan.span_digests(read_documents(spark, base))
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Digests of the texts without passages of 35 words or more that occur again."""
+    left = substrings.drop_repeated_passages(read_documents(spark, base))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -55,14 +55,14 @@ def host_edges(pages: DataFrame) -> DataFrame:
             .where("source <> '' and target <> '' and source <> target").distinct())
 
 
-def spread_trust(edges: DataFrame, seeds: DataFrame, rounds: int = 12, damping: float = 0.85) -> DataFrame:
+def spread_trust(edges: DataFrame, seeds: DataFrame, rounds: int = 8, damping: float = 0.85) -> DataFrame:
     """Personalised PageRank of trust along the links and of distrust against them.
 
     ``seeds`` has ``kind`` (``trust`` or ``distrust``), ``host`` and ``weight``.
     A trusted host passes trust on to the hosts it links to; a host that links
     to distrusted ones gains distrust. Returns ``kind, host, score``, of which
-    each kind sums to about 1. Every third round's scores are stored, so a lost
-    executor costs three rounds at most.
+    each kind sums to about 1. Every fourth round's scores are stored, so a lost
+    executor costs four rounds at most.
     """
     both = edges.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("next")).union(
         edges.select(F.lit("distrust"), "target", "source"))
@@ -77,12 +77,12 @@ def spread_trust(edges: DataFrame, seeds: DataFrame, rounds: int = 12, damping:
         moved = scores.join(steps, ["kind", "host"]).select("kind", F.col("next").alias("host"), F.expr("score * share as score"))
         again = start.select("kind", "host", (F.col("score") * (1 - damping)).alias("score"))
         scores = moved.union(again).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        if i % 3 == 0:
+        if i % 4 == 0:
             scores = staged(scores, "host-scores")
     return scores
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], rounds: int = 12, tolerance: float = 1.0) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], rounds: int = 8, tolerance: float = 1.0) -> DataFrame:
     """Every page's host, path, fitting rule and verdict.
 
     Takes ``page_id, url, html``. Where a rule fits, it decides. Other pages are
