@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from accesslens.session import scratch_dir
 
+#: A key is hot if it has more than one part in so many of all rows.
+HOT_PART = 1000
+
 
 def read_documents(spark: SparkSession, base: str, name: str = "documents") -> DataFrame:
     """A corpus table of a warehouse folder."""
@@ -43,14 +46,17 @@ def with_row_ids(docs: DataFrame, name: str) -> tuple[DataFrame, str]:
     return staged(docs.withColumn(row, F.monotonically_increasing_id()), name), row
 
 
-def spread_join(large: DataFrame, small: DataFrame, key: str, by: str, copies: int = 32) -> DataFrame:
+def spread_join(large: DataFrame, small: DataFrame, key: str, rows: str) -> DataFrame:
     """Left join with a table that has one row per key, safe for hot keys.
 
-    ``small`` is repeated ``copies`` times and the rows of ``large`` that share a
-    key are dealt over those copies by a hash of column ``by``, so a key that
-    holds a third of all rows still spreads over many tasks.
+    Column ``rows`` of ``small`` tells how many rows of ``large`` have the key; it
+    is not in the result. Keys with more than a thousandth of all rows, of which
+    there are fewer than a thousand, are joined by broadcast where the rows lie.
+    The others go through a shuffle, in which no key is large.
     """
-    salt = free_name([*large.columns, *small.columns], "salt")
-    left = large.withColumn(salt, F.pmod(F.xxhash64(by), F.lit(copies)))
-    right = small.withColumn(salt, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1).cast("long"))))
-    return left.join(right, [key, salt], "left").drop(salt)
+    most = large.count() // HOT_PART + 1
+    hot = free_name([*large.columns, *small.columns], "hot")
+    first = large.join(F.broadcast(small.where(F.col(rows) > most).drop(rows).withColumn(hot, F.lit(True))), key, "left")
+    rest = first.where(F.col(hot).isNull()).select(large.columns)
+    return (first.where(hot).drop(hot)
+            .unionByName(rest.join(small.where(F.col(rows) <= most).drop(rows), key, "left")))

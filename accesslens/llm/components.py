@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, functions as F
 from accesslens.llm.common import spread_join, staged
 
 
-def _to_least(edges: DataFrame, name: str) -> DataFrame:
-    """Add the least neighbour of ``a`` (itself included) to every edge."""
-    least = edges.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    return spread_join(edges, least, "a", name)
+def _to_least(edges: DataFrame) -> DataFrame:
+    """Add the least neighbour of ``a`` (itself included) to every edge, as ``m``."""
+    least = edges.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("rows"))
+    return spread_join(edges, least.withColumn("m", F.least("a", "m")), "a", "rows")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -26,8 +26,8 @@ def connected_components(links: DataFrame) -> DataFrame:
                            "links"), None
     while True:
         both = edges.union(edges.select("b", "a"))
-        large = _to_least(both, "b").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        hung = _to_least(large, "b")
+        large = _to_least(both).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        hung = _to_least(large)
         edges = staged(hung.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
                        .union(hung.select("a", "m")).distinct(), "links")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

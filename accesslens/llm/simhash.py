@@ -179,17 +179,18 @@ def near_duplicate_groups(docs: DataFrame, words: int = 4, errors: int = 4) -> D
     passed over), a row for each input row. An empty table gives an empty result.
     """
     marked = staged(docs.select("doc_id", simhash_of(words)(F.col("text").cast("binary")).alias("fingerprint")), "simhashes")
-    return spread_join(marked, _groups(marked, errors), "fingerprint", "doc_id").select(
+    return spread_join(marked, _groups(marked, errors), "fingerprint", "rows").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def _groups(marked: DataFrame, errors: int) -> DataFrame:
-    """The smallest ``doc_id`` that each fingerprint can reach."""
-    prints = staged(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")), "simhash-values")
+    """The smallest ``doc_id`` that each fingerprint can reach, and its number of rows."""
+    prints = staged(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id"), F.count("*").alias("rows")), "simhash-values")
     reached = connected_components(near_links(prints, errors)).withColumnRenamed("node", "fingerprint")
-    member = prints.join(reached, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    least = member.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    return spread_join(member, least, "component", "fingerprint").select("fingerprint", "component_id")
+    member = staged(prints.join(reached, "fingerprint", "left")
+                    .withColumn("component", F.coalesce("component", "fingerprint")), "simhash-groups")
+    least = member.groupBy("component").agg(F.min("least_id").alias("component_id"), F.count("*").alias("members"))
+    return spread_join(member, least, "component", "members").select("fingerprint", "component_id", "rows")
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 4, errors: int = 4) -> DataFrame:
@@ -201,6 +202,6 @@ def drop_near_duplicates(docs: DataFrame, words: int = 4, errors: int = 4) -> Da
     marked = staged(rows.select(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id"), F.col(row).alias("row"),
                                 simhash_of(words)(F.col("text").cast("binary")).alias("fingerprint")), "simhashes")
     kept = free_name(rows.columns, "kept_row")
-    keep = (spread_join(marked, _groups(marked, errors), "fingerprint", "row")
+    keep = (spread_join(marked, _groups(marked, errors), "fingerprint", "rows")
             .where(F.col("doc_id") == F.col("component_id")).groupBy("component_id").agg(F.min("row").alias(kept)))
     return rows.join(keep.select(kept), F.col(row) == F.col(kept), "left_semi").drop(row)

@@ -104,8 +104,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], rounds: int =
     hosts = scores.groupBy("host").agg(
         F.sum(F.when(F.col("kind") == "trust", F.col("score"))).alias("trust"),
         F.sum(F.when(F.col("kind") == "distrust", F.col("score"))).alias("distrust"))
+    hosts = judged.groupBy("host").agg(F.count("*").alias("rows")).join(hosts, "host", "left")
     trust, distrust = (F.coalesce(F.col(c), F.lit(0.0)) for c in ("trust", "distrust"))
     method = F.when((F.col("host") == "") | (distrust > trust * tolerance), "block").otherwise("allow")
-    return spread_join(judged, hosts, "host", "page_id").select(
+    return spread_join(judged, hosts, "host", "rows").select(
         "page_id", "host", "path", "rule", F.coalesce("said", method).alias("verdict"),
         trust.alias("trust"), distrust.alias("distrust"))
