@@ -14,7 +14,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, functions as F
 
-from accesslens.llm.packing import blocks
+from accesslens.llm.packing import blocks, still_used
 
 #: The split pattern of the public byte-level vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -23,7 +23,7 @@ SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u
 #: Stretches that no match of the pattern crosses: a word with the space before it, or white space.
 STRETCH = f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 #: Ids of the stretches met last are kept, up to so many in each Python worker.
-KEPT_STRETCHES = 600_000
+KEPT_STRETCHES = 500_000
 
 
 class MergeReplay:
@@ -32,6 +32,7 @@ class MergeReplay:
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         self.split = regex.compile(pattern).findall
         self.stretches = re.compile(STRETCH).findall if pattern == PATTERN else lambda text: [text] if text else []
+        self.whole_words = pattern == PATTERN  # which takes a run of letters as one
         self.vocabulary = [b""] * (max(ranks.values()) + 1)
         for token, i in ranks.items():
             self.vocabulary[i] = token
@@ -75,14 +76,13 @@ class MergeReplay:
 
         def add(positions: np.ndarray) -> None:
             ranks = into[positions]
-            order = np.argsort(ranks, kind="stable")
+            some = ranks >= 0
+            positions, ranks = positions[some], ranks[some]
+            order = ranks.argsort(kind="stable")
             positions, ranks = positions[order], ranks[order]
-            first = int(np.searchsorted(ranks, 0))
-            if first == len(ranks):
-                return
-            positions, ranks = positions[first:], ranks[first:]
-            cuts = np.flatnonzero(ranks[1:] != ranks[:-1]) + 1
-            for r, found in zip(ranks[np.append(0, cuts)].tolist(), np.split(positions, cuts) if len(cuts) else [positions]):
+            cuts = [0, *(np.flatnonzero(ranks[1:] != ranks[:-1]) + 1).tolist(), len(ranks)] if len(ranks) else []
+            for a, b in zip(cuts, cuts[1:]):
+                r, found = int(ranks[a]), positions[a:b]
                 if r not in index:
                     heapq.heappush(waiting, r)
                 index[r].append(found)
@@ -96,26 +96,28 @@ class MergeReplay:
             at = at[into[at] == r]
             if not len(at):
                 continue
-            again = np.append(False, word[at[1:]] == word[at[:-1]])
-            if again.any():
+            if len(at) > 1 and (again := word[at[1:]] == word[at[:-1]]).any():
                 heapq.heappush(waiting, r)
-                index[r].append(at[again])
-                at = at[~again]
+                index[r].append(at[1:][again])
+                at = np.delete(at, np.flatnonzero(again) + 1)
             gone = after[at]
             right, left = after[gone], before[at]
             token[at], token[gone] = r, -1
             after[at], into[gone] = right, -1
             before[right] = at
-            into[at] = np.where(right < n, self.rank(np.full(len(at), r), token[right]), -1)
-            into[left] = np.where(left < n, self.rank(token[left], np.full(len(at), r)), -1)
+            left, into_right = left[left < n], at[right < n]
+            changed = np.concatenate([into_right, left])
+            into[at] = -1
+            into[changed] = self.rank(token[changed], token[after[changed]])
             into[n] = -1
-            add(np.concatenate([at, left[left < n]]))
+            add(changed)
         alive = np.flatnonzero(token[:n] >= 0)
         return token[alive], np.searchsorted(alive, ends - lengths)
 
     def learn(self, stretches: list[str]) -> None:
         """Find the ids of new stretches of text."""
-        parts = [self.split(s) for s in stretches]
+        parts = [[s] if s.isalpha() or s[0] == " " and s[1:].isalpha() else self.split(s) for s in stretches] if self.whole_words else [
+            self.split(s) for s in stretches]
         distinct = [w for w in {w for p in parts for w in p} if w not in self.words]
         if distinct:
             ids, starts = self.replay([w.encode() for w in distinct])
@@ -126,11 +128,11 @@ class MergeReplay:
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text."""
-        if len(self.known) > KEPT_STRETCHES:
-            self.known.clear()
-            self.words.clear()
         split = [self.stretches(t) for t in texts]
-        new = [w for w in set().union(*split) if w not in self.known]
+        found = set().union(*split)
+        if len(self.known) > KEPT_STRETCHES:
+            self.known, self.words = still_used(self.known, found), still_used(self.words, found)
+        new = [s for s in found if s not in self.known]
         if new:
             self.learn(new)
         for parts in split:
@@ -161,7 +163,7 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = replayer(ranks_path)
         for batch in batches:
-            for first, texts in blocks(batch.column(1)):
+            for first, texts in blocks(batch.column(1), 8_000_000):
                 ids = list(model.encode([t.decode() for t in texts]))
                 ends = np.cumsum([0, *map(len, ids)])
                 yield pa.RecordBatch.from_arrays(

@@ -19,6 +19,11 @@ KEPT_WORDS = 600_000
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
+def still_used(known: dict, now: set) -> dict:
+    """What is worth keeping of a full cache: the entries that are needed right now."""
+    return {w: known[w] for w in now if w in known}
+
+
 class WordTokenizer:
     """Token ids of texts under a BPE model that never merges across white space.
 
@@ -38,26 +43,40 @@ class WordTokenizer:
         self.known: dict[bytes, bytes] = {}
 
     def learn(self, words: list[bytes]) -> None:
-        """Encode new words: those of letters only in one go, others one by one."""
-        texts = [w.decode("utf-8", "replace") for w in words]
-        plain = [t.isalpha() and t.isascii() for t in texts]
-        joined = self.model.encode(" ".join(t for t, p in zip(texts, plain) if p), add_special_tokens=False).ids
-        ids = np.array(joined, "<u4")
-        cuts = (np.flatnonzero(self.ends[ids]) + 1) * 4 if len(ids) else []
+        """Encode new words.
+
+        Words of Latin letters only, with or without a full stop or comma behind
+        them, are encoded in one go and in lower case; others one by one.
+        """
+        stems: dict[bytes, str] = {}
+        others = []
+        for word in words:
+            text = word.rstrip(b".,").decode("utf-8", "replace").lower() if word[-2:-1] not in (b".", b",") else ""
+            if text.isalpha() and max(text) <= "\xff":
+                stems[word] = text
+            else:
+                others.append(word)
+        new = [t for t in set(stems.values()) if t.encode() not in self.known]
+        ids = np.array(self.model.encode_batch_fast([" ".join(new)], add_special_tokens=False)[0].ids, "<u4")
+        cuts = (np.flatnonzero(self.ends[ids]) + 1) * 4 if len(ids) else []  # a word's last token says that it is the last
         data, at = ids.tobytes(), 0
-        for word, end in zip((w for w, p in zip(words, plain) if p), cuts, strict=True):
-            self.known[word] = data[at:end]
+        for text, end in zip(new, cuts, strict=True):
+            self.known[text.encode()] = data[at:end]
             at = end
-        others = [i for i, p in enumerate(plain) if not p]
-        for i, found in zip(others, self.model.encode_batch_fast([texts[i] for i in others], add_special_tokens=False)):
-            self.known[words[i]] = np.array(found.ids, "<u4").tobytes()
+        others += [b".", b","]
+        for word, found in zip(others, self.model.encode_batch_fast([w.decode("utf-8", "replace") for w in others], add_special_tokens=False)):
+            self.known[word] = np.array(found.ids, "<u4").tobytes()
+        for word, text in stems.items():
+            ids = self.known[text.encode()]
+            self.known[word] = ids + self.known[word[-1:]] if word.endswith((b".", b",")) else ids
 
     def encode(self, texts: Iterable[bytes]) -> Iterator[bytes]:
         """The ids of each text."""
-        if len(self.known) > KEPT_WORDS:
-            self.known.clear()
         split = [t.split() for t in texts]
-        new = [w for w in set().union(*split) if w not in self.known]
+        words = set().union(*split)
+        if len(self.known) > KEPT_WORDS:
+            self.known = still_used(self.known, words)
+        new = [w for w in words if w not in self.known]
         if new:
             self.learn(new)
         for words in split:
@@ -69,7 +88,7 @@ def tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-def blocks(values: pa.Array, most: int = 8_000_000) -> Iterator[tuple[int, list[bytes]]]:
+def blocks(values: pa.Array, most: int = 2_000_000) -> Iterator[tuple[int, list[bytes]]]:
     """The texts of a column as UTF-8 (null as empty), in blocks of about ``most`` bytes."""
     start, block, size = 0, [], 0
     for i, text in enumerate(values.cast(pa.large_binary())):

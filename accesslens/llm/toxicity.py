@@ -34,7 +34,7 @@ TRIPLE = re.compile(r"(.)\1\1")
 #: Single letters with separators between them.
 SPACED = re.compile(r"\b[^\W\d_](?:[ .*_-][^\W\d_]\b){2,}")
 FEATURES = 1 << 20
-KEPT_WORDS = 600_000
+KEPT_WORDS = 300_000
 
 
 def count_trigrams(docs: DataFrame) -> np.ndarray:
