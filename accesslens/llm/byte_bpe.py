@@ -14,6 +14,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, functions as F
 
+from accesslens.llm.common import staged
 from accesslens.llm.packing import blocks, still_used
 
 #: The split pattern of the public byte-level vocabularies.
@@ -23,7 +24,7 @@ SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u
 #: Stretches that no match of the pattern crosses: a word with the space before it, or white space.
 STRETCH = f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 #: Ids of the stretches met last are kept, up to so many in each Python worker.
-KEPT_STRETCHES = 500_000
+KEPT_STRETCHES = 400_000
 
 
 class MergeReplay:
@@ -188,7 +189,7 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
 def round_trip_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Per document, the number of ids and digests of the ids and of the decoded bytes."""
-    back = decode(encode(docs, ranks_path), ranks_path)
+    back = decode(staged(encode(docs, ranks_path), "byte-ids"), ranks_path)
     return back.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                        F.sha2("data", 256).alias("decoded_sha256"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, functions as F
 from accesslens.llm.common import staged
 
 #: Ids of the words met last are kept, up to so many words in each Python worker.
-KEPT_WORDS = 600_000
+KEPT_WORDS = 400_000
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -48,26 +48,26 @@ class WordTokenizer:
         Words of Latin letters only, with or without a full stop or comma behind
         them, are encoded in one go and in lower case; others one by one.
         """
-        stems: dict[bytes, str] = {}
-        others = []
+        stems: dict[bytes, bytes] = {}
+        others = [b".", b","]
         for word in words:
-            text = word.rstrip(b".,").decode("utf-8", "replace").lower() if word[-2:-1] not in (b".", b",") else ""
-            if text.isalpha() and max(text) <= "\xff":
-                stems[word] = text
+            low = word.lower()
+            stem = low[:-1] if low.endswith((b".", b",")) else low
+            if stem.isalpha():  # in bytes: ASCII letters only
+                stems[word] = stem
+            elif (text := stem.decode("utf-8", "replace")).isalpha() and max(text) <= "\xff":
+                stems[word] = text.lower().encode()
             else:
                 others.append(word)
-        new = [t for t in set(stems.values()) if t.encode() not in self.known]
-        ids = np.array(self.model.encode_batch_fast([" ".join(new)], add_special_tokens=False)[0].ids, "<u4")
-        cuts = (np.flatnonzero(self.ends[ids]) + 1) * 4 if len(ids) else []  # a word's last token says that it is the last
-        data, at = ids.tobytes(), 0
-        for text, end in zip(new, cuts, strict=True):
-            self.known[text.encode()] = data[at:end]
-            at = end
-        others += [b".", b","]
+        new = [w for w in set(stems.values()) if w not in self.known]
+        ids = np.array(self.model.encode_batch_fast([b" ".join(new).decode()], add_special_tokens=False)[0].ids, "<u4")
+        cuts = (np.flatnonzero(self.ends[ids]) + 1) * 4 if len(ids) else np.array([], int)  # a word's last token says that it is the last
+        data, cuts = ids.tobytes(), [0, *cuts.tolist()]
+        self.known.update(zip(new, [data[a:b] for a, b in zip(cuts, cuts[1:])], strict=True))
         for word, found in zip(others, self.model.encode_batch_fast([w.decode("utf-8", "replace") for w in others], add_special_tokens=False)):
             self.known[word] = np.array(found.ids, "<u4").tobytes()
-        for word, text in stems.items():
-            ids = self.known[text.encode()]
+        for word, stem in stems.items():
+            ids = self.known[stem]
             self.known[word] = ids + self.known[word[-1:]] if word.endswith((b".", b",")) else ids
 
     def encode(self, texts: Iterable[bytes]) -> Iterator[bytes]:
@@ -178,7 +178,7 @@ def balance(lengths: np.ndarray, capacity: int) -> np.ndarray:
 
 
 def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 1, capacity: int = 2048, grain: int = 256,
-         group: int = 4096) -> DataFrame:
+         group: int = 2048) -> DataFrame:
     """Deal the token ids of all documents over sequences of at most ``capacity``.
 
     Takes ``doc_id, text``; a null or empty text has only ``end_id``. Full

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import DoubleType
 
-from accesslens.llm.packing import blocks
+from accesslens.llm.packing import blocks, still_used
 
 #: Letters that a character is written for.
 STANDS_FOR = {
@@ -34,7 +34,7 @@ TRIPLE = re.compile(r"(.)\1\1")
 #: Single letters with separators between them.
 SPACED = re.compile(r"\b[^\W\d_](?:[ .*_-][^\W\d_]\b){2,}")
 FEATURES = 1 << 20
-KEPT_WORDS = 300_000
+KEPT_WORDS = 200_000
 
 
 def count_trigrams(docs: DataFrame) -> np.ndarray:
@@ -120,7 +120,7 @@ class Scorer:
         tokens = set(text.split())
         tokens.update(re.sub(r"[\W_]", "", s) for s in SPACED.findall(text))
         if len(self.known) > KEPT_WORDS:
-            self.known.clear()
+            self.known = still_used(self.known, tokens)
         for token in [t for t in tokens if t not in self.known]:
             kept = features(plain_word(token, self.model))
             self.known[token] = tuple(f for f in kept if self.weights is None or self.weights[f])
