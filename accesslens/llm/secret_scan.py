@@ -165,6 +165,20 @@ def varied(views: list[str], others: list[str], r: np.random.Generator) -> list[
     return out
 
 
+def learn(views: list[str], secret: np.ndarray, recall: float = 0.98) -> SecretNetwork:
+    """Fit a network on three quarters of the findings and calibrate it on the rest.
+
+    Either part also holds its secrets in varied form, so ``recall`` is kept for those too.
+    """
+    r = np.random.default_rng(4)
+    late, network = r.random(len(views)) < 0.25, SecretNetwork()
+    for part, use in ((~late, network.fit), (late, lambda v, s: network.calibrate(v, s, recall))):
+        mine, others = ([v for v, p in zip(views, part & kind) if p] for kind in (secret, ~secret))
+        if mine and others:
+            use([*mine, *varied(mine, others, r), *others], np.arange(2 * len(mine) + len(others)) < 2 * len(mine))
+    return network
+
+
 def train(scanned: DataFrame, examples: int = 4000, recall: float = 0.98) -> SecretNetwork | None:
     """Learn from candidates that the patterns found (secrets) or left (others).
 
@@ -178,16 +192,7 @@ def train(scanned: DataFrame, examples: int = 4000, recall: float = 0.98) -> Sec
     secret = views["known"].to_numpy(bool)
     if min(secret.sum(), (~secret).sum()) < 20:
         return None
-    r = np.random.default_rng(4)
-    late = r.random(len(views)) < 0.25
-    texts = views["view"].to_numpy(object)
-    learned = list(texts[~late])
-    more = varied(list(texts[~late & secret]), list(texts[~late & ~secret]), r)
-    network = SecretNetwork()
-    network.fit([*learned, *more], np.append(secret[~late], np.ones(len(more), bool)))
-    if secret[late].any() and not secret[late].all():
-        network.calibrate(list(texts[late]), secret[late], recall)
-    return network
+    return learn(views["view"].tolist(), secret, recall)
 
 
 def accepted_by(network: SecretNetwork | None) -> Column:
