@@ -13,10 +13,8 @@ from pyspark.sql import functions as F
 # a trailing newline does not slip through.
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
-# A comma followed by an even number of double quotes up to the end of the
-# text.  Applied to the reversed line it finds the commas preceded by an even
-# number of quotes, i.e. those outside a quoted field when read left to right.
-CSV_COMMA_REVERSED = r",(?=(?:[^\"]*\"[^\"]*\")*[^\"]*\z)"
+# Marks the commas to split at; ESCAPE keeps such a character in the text apart.
+SEPARATOR, ESCAPE = "\x01", "\x02"
 
 
 def col_of(c) -> Column:
@@ -77,8 +75,15 @@ def csv_fields(text) -> Column:
     below U+0020.  A field wrapped in double quotes loses them and a doubled
     quote inside it becomes one quote.  Trailing empty fields are kept.
     """
-    reversed_parts = F.split(F.reverse(col_of(text)), CSV_COMMA_REVERSED, -1)
-    parts = F.reverse(F.transform(reversed_parts, lambda p: F.reverse(p)))
+
+    def swap(c: Column, old: str, new: str) -> Column:
+        return F.replace(c, F.lit(old), F.lit(new))
+
+    text = swap(swap(col_of(text), ESCAPE, ESCAPE + "b"), SEPARATOR, ESCAPE + "a")
+    # Every second piece between quotes lies outside of a quoted field.
+    pieces = F.transform(F.split(text, '"', -1), lambda p, i: F.when(i % 2 == 0, swap(p, ",", SEPARATOR)).otherwise(p))
+    parts = F.transform(F.split(F.array_join(pieces, '"'), SEPARATOR, -1),
+                        lambda p: swap(swap(p, ESCAPE + "a", SEPARATOR), ESCAPE + "b", ESCAPE))
 
     def clean(field: Column) -> Column:
         t = F.regexp_replace(field, r"^[\x00-\x20]+|[\x00-\x20]+\z", "")

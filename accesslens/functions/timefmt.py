@@ -55,9 +55,14 @@ def parse_local_time(text, tz: str) -> Column:
     return F.to_utc_timestamp(local, tz)
 
 
+# A day short of the largest timestamp, so that it can be shown in any zone.
+LARGEST_MILLIS = (2**63 - 1) // 1000 - 86_400_000
+
+
 def epoch_millis_to_ts(ms) -> Column:
-    """Epoch milliseconds -> instant."""
-    return F.timestamp_millis(col_of(ms))
+    """Epoch milliseconds -> instant, null for a number that no timestamp can hold."""
+    c = col_of(ms)
+    return F.timestamp_millis(F.when(c.between(-LARGEST_MILLIS, LARGEST_MILLIS), c))
 
 
 def ts_to_epoch_millis(ts) -> Column:

@@ -25,6 +25,14 @@ from accesslens import config
 FLAG_COLUMNS = ["scope", "series", "period_start", "hits", "baseline", "spread", "score"]
 
 
+def with_silent_minutes(minutes: DataFrame) -> DataFrame:
+    """Add the minutes without hits between each series' first and last minute."""
+    spans = minutes.groupBy("series").agg(F.min("period_start").alias("_first"), F.max("period_start").alias("_last"))
+    every = spans.select("series", F.explode(F.expr("sequence(_first, _last, interval 1 minute)")).alias("period_start"))
+    return (every.join(minutes, ["series", "period_start"], "left")
+            .select("period_start", "series", F.coalesce("hits", F.lit(0)).alias("hits")))
+
+
 def minute_anomalies(events: DataFrame, baseline_minutes: int = 30, min_history: int = 10,
                      z_threshold: float = 4.0) -> DataFrame:
     """Minutes whose hits depart from the trailing baseline of their series."""
@@ -32,6 +40,7 @@ def minute_anomalies(events: DataFrame, baseline_minutes: int = 30, min_history:
                                F.when(F.col("cms_type") == "", F.lit("(none)")).otherwise(F.col("cms_type"))
                                .alias("series"))
                 .agg(F.count(F.lit(1)).alias("hits")))
+    per_type = with_silent_minutes(per_type)
     site = per_type.groupBy("period_start").agg(F.sum("hits").alias("hits")).withColumn("series", F.lit("(site)"))
     series = per_type.unionByName(site)
     trailing = Window.partitionBy("series").orderBy("period_start").rowsBetween(-baseline_minutes, -1)
@@ -57,7 +66,7 @@ def item_day_anomalies(clean: DataFrame, min_days: int = 4, robust_threshold: fl
     scored = (with_centre.join(mad, ["cms_type", "cms_id"])
               .withColumn("spread", F.greatest(F.col("_mad") * F.lit(1.4826), F.lit(1.0)))
               .withColumn("score", (F.col("hits") - F.col("baseline")) / F.col("spread")))
-    return (scored.where((F.col("_days") >= min_days) & (F.col("hits") >= min_hits)
+    return (scored.where((F.col("_days") >= min_days) & (F.greatest("hits", "baseline") >= min_hits)
                          & (F.abs(F.col("score")) >= robust_threshold))
             .select(F.lit("item_day").alias("scope"),
                     F.concat_ws(":", "cms_type", F.col("cms_id").cast("string")).alias("series"),

@@ -68,6 +68,12 @@ def detect_format(trimmed: Column, tab_split: Column) -> Column:
             .otherwise(F.lit("csv")))
 
 
+def json_object(text: Column) -> Column:
+    """The members of a text that is one JSON object and nothing else, or null."""
+    whole = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(JSON_MEMBERS), {"allowSingleQuotes": "false"})
+    return F.when(F.rtrim(text).endswith("}") & (F.size(whole) == 1), F.get(whole, F.lit(0)))
+
+
 def _not_blank_url(url: Column) -> Column:
     return url.isNotNull() & (url != "") & (url != "-")
 
@@ -84,7 +90,7 @@ def _staged_events(df: DataFrame, text: Column, fmt: Column, tz: str, prefix: st
         "_toks": F.when(F.col("_fmt") == "nginx", space_tokens(F.col("_v"))),
         "_tf": F.when(F.col("_fmt") == "tsv", tab_fields(F.col("_v"))),
         "_cf": F.when(F.col("_fmt").isin("csv", "csv_decode"), csv_fields(F.col("_v"))),
-        "_j": F.when(F.col("_fmt") == "json", F.from_json(F.col("_v"), JSON_MEMBERS)),
+        "_j": F.when(F.col("_fmt") == "json", json_object(F.col("_v"))),
     })
     fmt = F.col("_fmt")
     toks, tf, cf, j = F.col("_toks"), F.col("_tf"), F.col("_cf"), F.col("_j")

@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from accesslens.plans import daily
-from conftest import pandas_table, rows
+from table_rows import pandas_table, rows
 
 
 def duck(base: str):

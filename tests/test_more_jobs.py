@@ -9,7 +9,7 @@ import rules as R
 from accesslens.operators import anomaly, reports
 from accesslens.plans import columns, nightly, realtime
 from accesslens.sources import tables
-from conftest import pandas_table, rows
+from table_rows import pandas_table, rows
 
 REPLAY = dt.datetime(2024, 5, 1, 12, 0, 0)
 

@@ -10,7 +10,7 @@ from accesslens.schemas import CLEAN_COLUMNS, REPORT_SCHEMA
 from accesslens.sinks import files, report_store
 from accesslens.sinks.kv import UpsertLog
 from accesslens.sources import tables
-from conftest import pandas_table, rows
+from table_rows import pandas_table, rows
 
 
 def fresh():

@@ -8,7 +8,7 @@ import pandas as pd
 
 import rules as R
 from accesslens.plans import columns, realtime
-from conftest import pandas_table, rows
+from table_rows import pandas_table, rows
 
 
 def _weblog(base):

@@ -4,7 +4,7 @@ import re
 
 import rules as R
 from accesslens.plans import quality
-from conftest import pandas_table, rows
+from table_rows import pandas_table, rows
 
 
 def _events(base):

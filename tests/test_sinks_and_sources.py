@@ -9,7 +9,7 @@ import uuid
 from accesslens.plans import realtime
 from accesslens.sinks import kv, topic
 from accesslens.sources import tables, topics
-from conftest import rows
+from table_rows import rows
 
 
 def recording_client_factory(folder):

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from accesslens.plans import realtime
-from conftest import rows
+from table_rows import rows
 from test_parsing_rules import decode_expected
 
 MIN = dt.timedelta(minutes=1)
