@@ -166,3 +166,23 @@ def test_encoded_json_leaves_out_nulls(spark):
     assert '"city"' not in value and '"cmsId":1' in value and '"time":' in value
     back = events.decode_event_json(spark.createDataFrame([(value,)], "value string")).first()
     assert (back.url, back.cms_id, back.ts) == ("u", 1, dt.datetime(2024, 3, 10, 0, 0, 1))
+
+
+def test_parsers_survive_any_message(spark):
+    """Deliberately broken messages around one good event."""
+    from pyspark.sql import functions as F
+
+    from accesslens.functions.text import csv_fields
+    from accesslens.functions.timefmt import epoch_millis_to_ts
+    from accesslens.operators.events import json_object
+
+    good = '{"url":"u","time":"1"}'
+    cases = [good, "{'url':'u'}", good + " and more", good + "," + good, "{", None]
+    found = spark.createDataFrame([(i, v) for i, v in enumerate(cases)], "i int, v string").select("i", json_object(F.col("v"))["url"].alias("url"))
+    assert {r.i: r.url for r in found.collect()} == {0: "u", 1: None, 2: None, 3: None, 4: None, 5: None}
+    lines = ['"a,b",' * 50_000, "," * 32_000, '"x,""y""",\x01\x02b, z ']
+    fields = [r.f for r in spark.createDataFrame([(v,) for v in lines], "v string").select(csv_fields("v").alias("f")).collect()]
+    assert fields[0] == ["a,b"] * 50_000 + [""] and len(fields[1]) == 32_001
+    assert fields[2][0] == 'x,"y"'
+    times = spark.createDataFrame([(2**63 - 1,), (-(2**63),), (1000,)], "ms long").select(epoch_millis_to_ts("ms").alias("t"))
+    assert [r.t is None for r in times.collect()] == [True, True, False]
