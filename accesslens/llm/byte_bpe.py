@@ -181,7 +181,7 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = replayer(ranks_path)
         for batch in batches:
-            data = [model.decode(ids.as_py() or []) for ids in batch.column(1)]
+            data = [model.decode(ids.values.to_numpy().tolist() if ids.is_valid else []) for ids in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(data, pa.binary())], names=["doc_id", "ids", "data"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, data binary")
