@@ -43,8 +43,9 @@ class MergeReplay:
                  for t, r in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks}
         self.pairs = np.array(sorted(pairs), np.int64)
         self.merged = np.array([pairs[p] for p in self.pairs.tolist()], np.int64)
-        self.known: dict[str, bytes] = {}  # ids by stretch, and by word, as unsigned 32-bit numbers
-        self.words: dict[str, bytes] = {}
+        byte = np.arange(256)
+        self.first = self.rank(self.single[np.repeat(byte, 256)], self.single[np.tile(byte, 256)])  # of pairs of bytes
+        self.known: dict[str, bytes] = {}  # ids by stretch or word, as unsigned 32-bit numbers
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The token that each pair merges into, -1 for pairs that don't merge."""
@@ -72,7 +73,7 @@ class MergeReplay:
         before[ends - lengths] = n
         into = np.full(n + 1, -1)
         inner = np.flatnonzero(after[:n] < n)
-        into[inner] = self.rank(token[inner], token[inner + 1])
+        into[inner] = self.first[data[inner].astype(np.int64) * 256 + data[inner + 1]]
         index: dict[int, list[np.ndarray]] = defaultdict(list)
 
         def add(positions: np.ndarray) -> None:
@@ -116,23 +117,28 @@ class MergeReplay:
         return token[alive], np.searchsorted(alive, ends - lengths)
 
     def learn(self, stretches: list[str]) -> None:
-        """Find the ids of new stretches of text."""
-        parts = [[s] if s.isalpha() or s[0] == " " and s[1:].isalpha() else self.split(s) for s in stretches] if self.whole_words else [
-            self.split(s) for s in stretches]
-        distinct = [w for w in {w for p in parts for w in p} if w not in self.words]
-        if distinct:
-            ids, starts = self.replay([w.encode() for w in distinct])
+        """Find the ids of new stretches of text, and of the words in them."""
+        words, parts = [], {}
+        for s in stretches:
+            if self.whole_words and s.lstrip(" ").isalpha():
+                words.append(s)
+            else:
+                parts[s] = self.split(s)
+        more = {w for p in parts.values() for w in p if w not in self.known}
+        words += more.difference(words)
+        if words:
+            ids, starts = self.replay([w.encode() for w in words])
             data, cuts = ids.astype(np.uint32).tobytes(), [*(starts * 4).tolist(), len(ids) * 4]
-            self.words.update((w, data[a:b]) for w, a, b in zip(distinct, cuts, cuts[1:]))
-        for s, p in zip(stretches, parts):
-            self.known[s] = self.words[p[0]] if len(p) == 1 else b"".join(map(self.words.__getitem__, p))
+            self.known.update(zip(words, [data[a:b] for a, b in zip(cuts, cuts[1:])]))
+        for s, p in parts.items():
+            self.known[s] = b"".join(map(self.known.__getitem__, p))
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text."""
         split = [self.stretches(t) for t in texts]
         found = set().union(*split)
         if len(self.known) > KEPT_STRETCHES:
-            self.known, self.words = still_used(self.known, found), still_used(self.words, found)
+            self.known = still_used(self.known, found)
         new = [s for s in found if s not in self.known]
         if new:
             self.learn(new)
