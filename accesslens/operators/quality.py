@@ -76,3 +76,45 @@ def late_lines(lines: DataFrame, tz: str = config.LOCAL_TZ) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.count(F.when(F.col("delay") >= 1, 1)).alias("late_lines"),
                  F.max("delay").alias("max_delay_days")))
+
+
+def backend_health(lines: DataFrame) -> DataFrame:
+    """Per hour and backend server: requests, server errors and response times.
+
+    Uses lines whose time can be read and whose last four tokens are a backend
+    with its port, a status and two times in seconds; the last is the response
+    time. Percentiles are approximate to a ten-thousandth of the rank.
+    """
+    tokens = materialize(lines.select("value"), t=space_tokens(F.col("value")))
+    tail = [F.try_element_at("t", F.lit(i)) for i in (-4, -3, -2, -1)]
+    patterns = (r"^[\s\S]*:[0-9]+\z", r"^[0-9]{3}\z", *[r"^[0-9]+(\.[0-9]+)?\z"] * 2)
+    fits = F.size("t") >= 12
+    for part, pattern in zip(tail, patterns):
+        fits &= part.rlike(pattern)
+    requests = materialize(tokens.where(fits), hour_start=F.date_trunc("hour", _line_ts(F.col("t"))), backend=tail[0], status=tail[1].cast("int"),
+                           seconds=tail[3].cast("double")).where("hour_start is not null")
+    return requests.groupBy("hour_start", "backend").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status").between(500, 599)).alias("server_errors"),
+        F.percentile_approx("seconds", 0.5, 10000).alias("p50_seconds"),
+        F.percentile_approx("seconds", 0.95, 10000).alias("p95_seconds"))
+
+
+def report_store_audit(stored: DataFrame, expected: DataFrame, source_days: DataFrame) -> DataFrame:
+    """Which stored daily reports are missing, stale or stored twice.
+
+    Compares ``stored`` with the ``expected`` report rows, without their ranks.
+    ``source_days`` has one row for each ``day`` that reports can be computed for.
+    """
+    row = ["report", "day", "cms_id", "city", "ip", "times"]
+    both = (stored.select(*row, F.lit(1).alias("s"), F.lit(0).alias("e"))
+            .unionByName(expected.select(*row, F.lit(0).alias("s"), F.lit(1).alias("e")))
+            .groupBy(*row).agg(F.sum("s").alias("s"), F.sum("e").alias("e")))
+    in_store, wanted = F.col("s") > 0, F.col("e") > 0
+    reports = both.groupBy("report", "day").agg(
+        F.sum("s").alias("stored_rows"), (F.sum("s") - F.count_if(in_store)).alias("repeated_rows"),
+        F.sum("e").alias("expected_rows"), F.count_if(in_store & wanted).alias("matched_rows"),
+        F.count_if(in_store != wanted).alias("differing"))
+    status = (F.when(F.col("has_source").isNull(), "no_source").when(F.col("stored_rows") == 0, "missing")
+              .when(F.col("differing") > 0, "stale").when(F.col("repeated_rows") > 0, "repeated").otherwise("ok"))
+    return (reports.join(source_days.withColumn("has_source", F.lit(True)), "day", "left")
+            .select("report", "day", "stored_rows", "repeated_rows", "expected_rows", "matched_rows", status.alias("status")))

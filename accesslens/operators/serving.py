@@ -7,7 +7,7 @@ the 1-minute hash of the same window end.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslens import config
@@ -75,3 +75,21 @@ def window_lookup(zset_records: DataFrame, window_end_df: DataFrame, cms_type: s
     return (members.withColumn("position", F.row_number().over(w)).where(F.col("position") <= n)
             .select(F.col("position").cast("int"), F.col("member").cast("bigint").alias("cms_id"),
                     F.col("score").cast("bigint").alias("access_count")))
+
+
+def item_lookup(hash_records: DataFrame, cms_type: str | None, cms_id: int | None, window_end: Column,
+                window_size: str = "1m", tz: str = config.LOCAL_TZ) -> DataFrame:
+    """One item's page views and visitors in one window; no row if no such key is stored."""
+    wanted = F.concat(F.lit("realtime:pv:uv:"), F.lit(cms_type), F.lit(f":{cms_id}:"), window_label(window_end, tz),
+                      F.lit("" if window_size == "1m" else f":{window_size}"))
+    fields = hash_records.where(F.col("key") == wanted).groupBy("key").agg(
+        *[F.max(F.when(F.col("field") == f, F.col("value").cast("bigint"))).alias(f) for f in ("pv", "uv")])
+    return fields.select(F.lit(window_size).alias("window_size"), window_end.alias("window_end"),
+                         F.lit(cms_type).cast("string").alias("cms_type"), F.lit(cms_id).cast("bigint").alias("cms_id"), "pv", "uv")
+
+
+def online_lookup(string_records: DataFrame, window_end: Column, tz: str = config.LOCAL_TZ) -> DataFrame:
+    """The online count of one window; no row if no such key is stored."""
+    wanted = F.concat(F.lit("realtime:online:"), window_label(window_end, tz))
+    return string_records.where(F.col("key") == wanted).select(
+        window_end.alias("window_end"), F.col("value").cast("bigint").alias("online_count"))

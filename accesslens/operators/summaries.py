@@ -88,6 +88,8 @@ def referer_source_summary(clean: DataFrame, prefix: str = config.SITE_PREFIX) -
 def hourly_item_trend(clean: DataFrame) -> DataFrame:
     """Per content item, day and hour: hits, the same hour's hits the day before, and the change.
 
+    Both are null where the table holds nothing at all of the day before.
+
     The previous day is found with ``lag`` over each (item, hour) series
     ordered by day, and counts only when that row is exactly one day earlier.
     """
@@ -99,8 +101,11 @@ def hourly_item_trend(clean: DataFrame) -> DataFrame:
     day_date = F.try_to_timestamp(F.col("day"), F.lit("yyyyMMdd")).cast("date")
     prev_day = F.lag(day_date).over(series)
     prev_hits = F.lag("hits").over(series)
-    previous = F.when(F.datediff(day_date, prev_day) == 1, prev_hits).otherwise(F.lit(0).cast("bigint"))
-    return (hourly.withColumn("prev_day_hits", previous)
+    previous = F.when(F.datediff(day_date, prev_day) == 1, prev_hits)
+    followed = clean.select(F.date_format(F.date_add(day_date, 1), "yyyyMMdd").alias("day")).distinct()
+    return (hourly.withColumn("previous", previous)
+            .join(followed.withColumn("followed", F.lit(0).cast("bigint")), "day", "left")
+            .withColumn("prev_day_hits", F.coalesce("previous", "followed"))
             .withColumn("change", F.col("hits") - F.col("prev_day_hits"))
             .select("day", "hour", "cms_type", "cms_id", "hits", "prev_day_hits", "change"))
 

@@ -36,9 +36,15 @@ def pv_uv(events: DataFrame, duration: str = config.MINUTE) -> DataFrame:
 
 def sliding_content_counts(events: DataFrame, duration: str = config.FIVE_MINUTES,
                            slide: str = config.MINUTE) -> DataFrame:
-    """Hits per content item in sliding windows (each event lands in duration/slide windows)."""
-    agg = (events.groupBy(F.window("ts", duration, slide).alias("window"), *CONTENT_KEYS)
-           .agg(F.count(F.lit(1)).alias("access_count")))
+    """Hits per content item in sliding windows (``duration`` is a multiple of ``slide``).
+
+    Events are counted per slide first, so only those counts are copied into
+    each of the windows that hold them.
+    """
+    steps = (events.groupBy(F.window("ts", slide).start.alias("ts"), *CONTENT_KEYS)
+             .agg(F.count(F.lit(1)).alias("hits")))
+    agg = (steps.groupBy(F.window("ts", duration, slide).alias("window"), *CONTENT_KEYS)
+           .agg(F.sum("hits").alias("access_count")))
     return _bounds(agg).select("window_start", "window_end", *CONTENT_KEYS, "access_count")
 
 
@@ -49,7 +55,13 @@ def hot_content_topn(counts: DataFrame, n: int = config.TOP_N) -> DataFrame:
 
 
 def distinct_visitors(events: DataFrame, duration: str, slide: str | None = None) -> DataFrame:
-    """Site-wide exact distinct addresses per window (tumbling when ``slide`` is None)."""
+    """Site-wide exact distinct addresses per window (tumbling when ``slide`` is None).
+
+    Of sliding windows, ``duration`` is a multiple of ``slide``: each address is
+    copied into the windows once per slide, not once per event.
+    """
+    if slide:
+        events = events.select(F.window("ts", slide).start.alias("ts"), "ip").distinct()
     win = F.window("ts", duration, slide) if slide else F.window("ts", duration)
     agg = events.groupBy(win.alias("window")).agg(F.count_distinct("ip").alias("online_count"))
     return _bounds(agg).select("window_start", "window_end", "online_count")

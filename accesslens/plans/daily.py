@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from accesslens import config
-from accesslens.operators import approx, reports, summaries
+from accesslens.operators import approx, reports, summaries, visits
 from accesslens.plans.columns import scan_clean_parquet
 from accesslens.session import use_utc
 from accesslens.sources import tables
@@ -90,6 +90,19 @@ def visitor_daily_depth(spark: SparkSession, base: str) -> DataFrame:
     return summaries.visitor_daily_depth(scan_clean_parquet(spark, base))
 
 
+def visitor_sessions(spark: SparkSession, base: str, tz: str = config.LOCAL_TZ, gap_minutes: int = 30) -> DataFrame:
+    """Each visitor's visits with their hits, items and bytes."""
+    use_utc(spark)
+    return visits.visitor_sessions(scan_clean_parquet(spark, base), tz, gap_minutes)
+
+
+def next_content_topn(spark: SparkSession, base: str, tz: str = config.LOCAL_TZ, gap_minutes: int = 30,
+                      n: int = config.TOP_N) -> DataFrame:
+    """For each item, the items that its viewers most often open next."""
+    use_utc(spark)
+    return visits.next_content_topn(scan_clean_parquet(spark, base), tz, gap_minutes, n)
+
+
 def approx_daily_unique_ips(spark: SparkSession, base: str) -> DataFrame:
     """Per day and content type: exact hits and sketched distinct addresses."""
     return approx.approx_daily_unique_ips(scan_clean_parquet(spark, base))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from accesslens import config
-from accesslens.operators import quality
+from accesslens.operators import quality, reports
 from accesslens.session import use_utc
 from accesslens.sources import tables
 
@@ -28,3 +28,16 @@ def reshipped_line_audit(spark: SparkSession, base: str) -> DataFrame:
 def late_file_audit(spark: SparkSession, base: str, tz: str = config.LOCAL_TZ) -> DataFrame:
     """Per day, lines that reached a later day's log file and how late the latest was."""
     return quality.late_lines(_lines(spark, base), tz)
+
+
+def backend_health_hourly(spark: SparkSession, base: str) -> DataFrame:
+    """Per hour and backend server: requests, server errors and response times."""
+    return quality.backend_health(_lines(spark, base))
+
+
+def report_store_audit(spark: SparkSession, base: str, n: int = config.TOP_N) -> DataFrame:
+    """The stored daily reports checked against those that the cleaned table gives now."""
+    use_utc(spark)
+    clean = tables.scan_clean_parquet(spark, tables.table_path(base, "access_clean"))
+    return quality.report_store_audit(tables.read_table(spark, base, "report_archive"),
+                                      reports.daily_report_suite(clean, n=n), clean.select("day").distinct())

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from accesslens import config
 from accesslens.operators import anomaly, approx, events, serving, windows
 from accesslens.plans.columns import scan_clean_parquet
-from accesslens.session import use_utc
+from accesslens.session import scratch_dir, use_utc
+from accesslens.sinks.kv import UpsertLog
 from accesslens.sources import tables
 
 TOPIC_KEYS = ["kafka_partition", "kafka_offset"]
@@ -167,22 +168,59 @@ def online_trend(spark: SparkSession, base: str, n: int = 60, tz: str = config.L
     return serving.online_trend(online_users(spark, base, tz), n)
 
 
-def serve_pv_uv(spark: SparkSession, base: str, tz: str = config.LOCAL_TZ) -> DataFrame:
-    """Hash records of the 1-minute and 5-minute page views and visitors."""
+def _upserted(records: DataFrame, keys: list[str], store: str | None, batch_id: int) -> DataFrame:
+    """The state of a serving store (a fresh one by default) after a batch of records."""
+    log = UpsertLog(store or scratch_dir(records.sparkSession, "serving"), keys)
+    log.append(records, batch_id)
+    return log.state(records.sparkSession)
+
+
+def serve_pv_uv(spark: SparkSession, base: str, tz: str = config.LOCAL_TZ, store: str | None = None,
+                batch_id: int = 0) -> DataFrame:
+    """Hash records of the 1-minute and 5-minute page views and visitors, upserted into a store."""
     content = _content(spark, base, tz)
     one = serving.pv_uv_records(windows.pv_uv(content, config.MINUTE), tz)
     five = serving.pv_uv_records(windows.pv_uv(content, config.FIVE_MINUTES), tz, suffix=":5m")
-    return one.unionByName(five)
+    return _upserted(one.unionByName(five), ["key", "field"], store, batch_id)
+
+
+def serve_hot_content(spark: SparkSession, base: str, tz: str = config.LOCAL_TZ, n: int = config.TOP_N,
+                      store: str | None = None, batch_id: int = 0) -> DataFrame:
+    """Sorted-set records of every window's global top-n, one set per type, upserted into a store.
+
+    A window's new sets replace all its earlier ones, also of types that left the top.
+    """
+    records = serving.hot_content_records(hot_content_topn(spark, base, tz, n), tz, keep=["window_end"])
+    return _upserted(records, ["window_end"], store, batch_id).drop("window_end")
 
 
-def serve_hot_content(spark: SparkSession, base: str, tz: str = config.LOCAL_TZ, n: int = config.TOP_N) -> DataFrame:
-    """Sorted-set records of every window's global top-n, one set per type."""
-    return serving.hot_content_records(hot_content_topn(spark, base, tz, n), tz)
+def serve_online_users(spark: SparkSession, base: str, tz: str = config.LOCAL_TZ, store: str | None = None,
+                       batch_id: int = 0) -> DataFrame:
+    """String records of every sliding window's online count, upserted into a store."""
+    return _upserted(serving.online_records(online_users(spark, base, tz), tz), ["key"], store, batch_id)
 
 
-def serve_online_users(spark: SparkSession, base: str, tz: str = config.LOCAL_TZ) -> DataFrame:
-    """String records of every sliding window's online count."""
-    return serving.online_records(online_users(spark, base, tz), tz)
+def item_pv_uv_lookup(spark: SparkSession, base: str, cms_type: str | None = None, cms_id: int | None = None,
+                      window_end=None, window_size: str = "1m", tz: str = config.LOCAL_TZ) -> DataFrame:
+    """An item's page views and visitors in one window, read from the serving records.
+
+    By default the latest window, and in it the item with the most page views.
+    """
+    rows = windows.pv_uv(_content(spark, base, tz), config.MINUTE if window_size == "1m" else config.FIVE_MINUTES)
+    end = F.lit(window_end).cast("timestamp")
+    if window_end is None:
+        end = F.lit(rows.agg(F.max("window_end")).first()[0]).cast("timestamp")
+    if cms_type is None or cms_id is None:
+        top = rows.where(F.col("window_end") == end).orderBy(F.desc("pv"), "cms_type", "cms_id").first()
+        cms_type, cms_id = (top.cms_type, top.cms_id) if top else (None, None)
+    return serving.item_lookup(serve_pv_uv(spark, base, tz), cms_type, cms_id, end, window_size, tz)
+
+
+def online_count_lookup(spark: SparkSession, base: str, window_end=None, tz: str = config.LOCAL_TZ) -> DataFrame:
+    """The online count of one window (default: the latest), read from the serving records."""
+    if window_end is None:
+        window_end = online_users(spark, base, tz).agg(F.max("window_end")).first()[0]
+    return serving.online_lookup(serve_online_users(spark, base, tz), F.lit(window_end).cast("timestamp"), tz)
 
 
 def window_lookup(spark: SparkSession, base: str, window_end=None, cms_type: str = "video",

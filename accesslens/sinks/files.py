@@ -3,7 +3,7 @@
 Day-partitioned writes use dynamic partition overwrite: a run replaces the
 folders of the days it writes and leaves every other day as it was, so a
 rerun of one day is idempotent and never touches the rest of the table.
-Writes are spread over the tasks of the producing stage (no ``coalesce(1)``).
+Rows are rebalanced by day first, so the number of files follows a day's size.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ CSV_READ_OPTIONS = {
     "emptyValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
 }
+# A file with records over several lines is read by one task, so files stay small.
+CSV_FILE_ROWS = 2_000_000
 
 
 def write_extracted_tsv(extracted: DataFrame, path: str) -> None:
@@ -42,9 +44,18 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def by_day(clean: DataFrame) -> DataFrame:
+    """Rows brought together by day for writing.
+
+    Small days then get one file, however many tasks produced them, and large
+    ones are split by size.
+    """
+    return clean.hint("rebalance", "day")
+
+
 def write_csv_by_day(clean: DataFrame, path: str) -> None:
     """Cleaned rows as header-less CSV, one folder per day; only the days written are replaced."""
-    (clean.select(*CLEAN_COLUMNS).write
+    (by_day(clean.select(*CLEAN_COLUMNS)).write.option("maxRecordsPerFile", CSV_FILE_ROWS)
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .options(**CSV_WRITE_OPTIONS).partitionBy("day").csv(path))
 
@@ -68,7 +79,7 @@ def write_parquet_by_day(clean: DataFrame, path: str, compression: str = "zstd",
     ``extra`` columns (such as the source ``line_id``) are stored beside the
     eight table columns; readers with the fixed schema ignore them.
     """
-    (clean.select(*(extra or []), *CLEAN_COLUMNS).write
+    (by_day(clean.select(*(extra or []), *CLEAN_COLUMNS)).write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("compression", compression).partitionBy("day").parquet(path))
 

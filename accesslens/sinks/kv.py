@@ -43,9 +43,13 @@ class UpsertLog:
                 .select(*self.key_cols, *value_cols))
 
 
+#: Commands that are sent to a live store in one go.
+SENT_AT_ONCE = 1000
+
+
 def write_with_client(records: DataFrame, client_factory: Callable[[], object], kind: str,
                       replace_keys: bool = False) -> None:
-    """Upsert records into a live store, one client and one pipeline per partition.
+    """Upsert records into a live store, one client per partition, a thousand records at a time.
 
     ``client_factory`` builds a client with the redis-py interface
     (``pipeline()``, ``hset``, ``zadd``, ``set``, ``expire``, ``delete``); it
@@ -63,7 +67,7 @@ def write_with_client(records: DataFrame, client_factory: Callable[[], object],
         client = client_factory()
         pipe = client.pipeline()
         cleared = set()
-        for r in rows:
+        for i, r in enumerate(rows, 1):
             if replace_keys and r["key"] not in cleared:
                 pipe.delete(r["key"])
                 cleared.add(r["key"])
@@ -74,6 +78,8 @@ def write_with_client(records: DataFrame, client_factory: Callable[[], object],
             else:
                 pipe.set(r["key"], r["value"])
             pipe.expire(r["key"], int(r["ttl_seconds"]))
+            if i % SENT_AT_ONCE == 0:
+                pipe.execute()
         pipe.execute()
 
     records.foreachPartition(push)

@@ -60,28 +60,31 @@ def _content(df: DataFrame) -> DataFrame:
 
 
 class MinuteStore:
-    """The partials table: one folder per batch, partitioned by hour."""
+    """The partials table: a folder per hour, and in it one per batch."""
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
     def append(self, partials: DataFrame, batch_id: int) -> None:
-        (partials.write.mode("overwrite").partitionBy("hour")
-         .parquet(f"{self.path}/batch={int(batch_id):012d}"))
+        (partials.withColumn("batch", F.lit(int(batch_id))).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("hour", "batch").parquet(self.path))
 
     def read_minutes(self, spark: SparkSession, minutes: DataFrame, reach: int,
                      broadcast_ok: bool = False) -> DataFrame:
         """Partials of the minutes within ``reach`` minutes after any of ``minutes``.
 
-        ``minutes`` is the set of minutes a batch touched.  It is joined
-        (broadcast when its counted size allows) on the ``hour`` partition
-        column and the exact minute, so only the partials of those minutes
-        are aggregated.
+        ``minutes`` is the set of minutes a batch touched.  Only the folders
+        of their hours are listed and read, however long the job has run; the
+        exact minutes are then joined (broadcast when their counted size allows).
         """
         span = (minutes.select(F.explode(F.sequence(F.lit(0), F.lit(reach))).alias("_k"), "minute")
                 .select((F.col("minute") + F.make_dt_interval(mins=F.col("_k"))).alias("minute"))
                 .distinct().withColumn("hour", F.date_format("minute", "yyyyMMddHH")))
-        stored = spark.read.schema(PARTIALS_SCHEMA).parquet(self.path)
+        hours = [r.hour for r in span.select("hour").distinct().collect()]  # an hour each, not an event
+        if not hours:
+            return spark.createDataFrame([], PARTIALS_SCHEMA)
+        stored = (spark.read.schema(PARTIALS_SCHEMA).option("basePath", self.path)
+                  .parquet(f"{self.path}/hour={{{','.join(sorted(hours))}}}"))
         return stored.join(_hint(span, broadcast_ok), ["hour", "minute"], "left_semi")
 
 
@@ -191,6 +194,13 @@ def _online_compute(tz: str):
     return compute
 
 
+def _active_compute(spark, store: MinuteStore, touched: DataFrame, cached: list, broadcast_ok: bool) -> dict:
+    parts = store.read_minutes(spark, touched, 0, broadcast_ok).where(F.col("ip").isNotNull() & (F.col("ip") != ""))
+    counts = (parts.groupBy(F.col("minute").alias("window_start")).agg(F.count_distinct("ip").alias("online_count"))
+              .withColumn("window_end", F.col("window_start") + F.make_dt_interval(mins=F.lit(1))))
+    return {"results": (["window_start"], counts)}
+
+
 def decoded_stream(topic_stream: DataFrame, tz: str = config.LOCAL_TZ) -> DataFrame:
     """Decoded cleaned-topic events with event time and the 5-second watermark."""
     return (events.decode_clean_events(topic_stream, tz, keep_cols=["kafka_partition", "kafka_offset"])
@@ -228,6 +238,13 @@ def start_online_users_job(topic_stream: DataFrame, root: str, tz: str = config.
     return _start(ev.select("ts", "cms_type", "cms_id", "ip"), handler, f"{root}/checkpoint", trigger)
 
 
+def start_active_users_job(topic_stream: DataFrame, root: str, tz: str = config.LOCAL_TZ, trigger: dict | None = None):
+    """Distinct visitors of every minute; a result log only, without serving records."""
+    ev = decoded_stream(topic_stream, tz)
+    return _start(ev.select("ts", "cms_type", "cms_id", "ip"), WindowMetricsBatch(root, _active_compute),
+                  f"{root}/checkpoint", trigger)
+
+
 def results(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
     """A metric job's current results."""
     return UpsertLog(f"{root}/results", keys).state(spark)

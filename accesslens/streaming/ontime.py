@@ -17,12 +17,15 @@ when first served; ``accesslens.streaming.metrics`` counts late events too.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens import config
 from accesslens.operators import events
 from accesslens.operators.windows import hot_content_topn
+from accesslens.streaming.cleaner import run_to_end
 
 
 def _bounds(df: DataFrame) -> DataFrame:
@@ -77,6 +80,33 @@ def start_append(rows: DataFrame, path: str, checkpoint: str, trigger: dict | No
     return writer.start()
 
 
+FINAL_SIZES = {"1m": config.MINUTE, "5m": config.FIVE_MINUTES}
+
+
+def run_final_pv_uv(topic_stream: DataFrame, root: str, tz: str = config.LOCAL_TZ) -> dict[str, int]:
+    """Publish the page views and visitors of all windows that the topic closes so far.
+
+    Windows of 1 and of 5 minutes run as two streams, each with its checkpoint
+    below ``root``; a later run goes on where this one ended. Only content events
+    move the watermark. Returns how many late events each stream dropped.
+    """
+    content = events.select_stream_content(events.decode_clean_events(topic_stream, tz)).select(
+        "ts", "cms_type", "cms_id", "ip").withWatermark("ts", config.WATERMARK_DELAY)
+    dropped = {}
+    for size, duration in FINAL_SIZES.items():
+        query = start_append(on_time_pv_uv(content, duration), f"{root}/{size}", f"{root}/checkpoint-{size}", {"availableNow": True})
+        run_to_end(query)
+        dropped[size] = sum(s["numRowsDroppedByWatermark"] for p in query.recentProgress for s in p["stateOperators"])
+    logging.getLogger(__name__).info("late events dropped: %s", dropped)
+    return dropped
+
+
+def read_final_pv_uv(spark: SparkSession, root: str) -> DataFrame:
+    """All windows published by ``run_final_pv_uv``."""
+    one, five = (spark.read.parquet(f"{root}/{size}").select(F.lit(size).alias("window_size"), "*") for size in FINAL_SIZES)
+    return one.unionByName(five)
+
+
 def start_on_time_hot_content(topic_stream: DataFrame, path: str, checkpoint: str, n: int = config.TOP_N,
                               tz: str = config.LOCAL_TZ, trigger: dict | None = None):
     """Rank each closed sliding window's items and append its top n."""

@@ -97,14 +97,14 @@ def test_hourly_item_trend(spark, warehouse):
     clean = clean[(clean.cms_id != 0) & clean.time.str[11:13].str.fullmatch(r"[0-9]{2}")]
     hourly = clean.assign(hour=clean.time.str[11:13].astype(int)).groupby(
         ["cms_type", "cms_id", "day", "hour"]).size().to_dict()
-    exp = []
+    exp, days = [], set(pandas_table(warehouse, "access_clean").day)
     for (t, i, d, h), n in hourly.items():
         try:
             prev = (dt.datetime.strptime(d, "%Y%m%d") - dt.timedelta(days=1)).strftime("%Y%m%d")
         except ValueError:
             prev = None
-        p = hourly.get((t, i, prev, h), 0) if prev else 0
-        exp.append((d, h, t, int(i), int(n), int(p), int(n - p)))
+        p = int(hourly.get((t, i, prev, h), 0)) if prev in days else None
+        exp.append((d, h, t, int(i), int(n), p, None if p is None else int(n) - p))
     assert rows(daily.hourly_item_trend(spark, warehouse)) == sorted(exp, key=repr)
 
 
