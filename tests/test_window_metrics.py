@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from accesslens.plans import realtime
-from table_rows import rows
+from table_rows import pandas_table, rows
 from test_parsing_rules import decode_expected
 
 MIN = dt.timedelta(minutes=1)
@@ -184,8 +184,7 @@ def test_approximate_metrics_within_bounds(spark, warehouse, decoded):
 
 
 def test_late_event_audit_matches_arrival_replay(spark, warehouse):
-    import conftest
-    topic = conftest.pandas_table(warehouse, "clean_topic")
+    topic = pandas_table(warehouse, "clean_topic")
     dec = pd.DataFrame(decode_expected(warehouse), columns=["kafka_partition", "kafka_offset", "url", "cms_type",
                                                              "cms_id", "traffic", "ip", "city", "ts"])
     dec = _content(dec).merge(topic[["kafka_partition", "kafka_offset", "kafka_ts"]],
