@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import heapq
 import os
-import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -16,7 +15,7 @@ from accesslens.llm.common import staged
 
 #: Ids of the words met last are kept, up to so many words in each Python worker.
 KEPT_WORDS = 400_000
-PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
+PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
 
 
 def still_used(known: dict, now: set) -> dict:
@@ -120,10 +119,10 @@ def pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int, gra
                     ids += end
                     n = len(ids) // 4
                     starts = cut(n, capacity, grain)
-                    rows += [(name, a, b - a, zlib.crc32(ids[4 * a : 4 * b]), n) for a, b in zip(starts, [*starts[1:], n])]
+                    rows += [(name, a, b - a, ids[4 * a : 4 * b], n) for a, b in zip(starts, [*starts[1:], n])]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, pa.int64()) for c in zip(*rows)],
-                    names=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+                    [pa.array(c, pa.binary() if i == 3 else pa.int64()) for i, c in enumerate(zip(*rows))],
+                    names=["doc_id", "start", "length", "ids", "doc_tokens"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, PIECES)
 
@@ -185,8 +184,10 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 1, capacity: int =
     windows of a document are sequences of their own. The rest is cut into
     pieces of at most ``grain`` ids, which random groups of about ``group``
     pieces balance over near-equal windows. Returns a row per piece: ``doc_id,
-    start, length, ids_crc32, doc_tokens, sequence_id, offset``. Repeated ids
-    and rows are documents like any other. An empty table gives no pieces.
+    start, length, ids, doc_tokens, sequence_id, offset``; the pieces of a
+    sequence, by ``offset``, are its tokens. ``ids`` holds little-endian unsigned
+    32-bit numbers. Repeated ids and rows are documents like any other. An empty
+    table gives no pieces.
     """
     cuts = staged(pieces(docs, tokenizer_path, end_id, capacity, grain)
                   .withColumn("piece", F.monotonically_increasing_id()), "token-pieces")
@@ -216,7 +217,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 1, capacity: int =
         sizes, at = lengths[order], window[order]
         before = np.cumsum(sizes) - sizes
         first = np.searchsorted(at, at)  # of each row's window
-        out = rows.select(["doc_id", "start", "length", "ids_crc32", "doc_tokens"]).take(pa.array(order))
+        out = rows.select(["doc_id", "start", "length", "ids", "doc_tokens"]).take(pa.array(order))
         # A sequence is named after its first piece.
         out = out.append_column("sequence_id", pa.array(names[order][first])).append_column("offset", pa.array(before - before[first]))
         return out.combine_chunks().to_batches()[0]
@@ -224,5 +225,5 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 1, capacity: int =
     key = F.pmod(F.xxhash64("piece"), F.lit(groups))
     dealt = rest.withColumn("part", key).repartition("part").sortWithinPartitions("part")
     packed = dealt.mapInArrow(run, PIECES + ", sequence_id long, offset long")
-    return packed.union(full.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", F.col("piece").alias("sequence_id"),
+    return packed.union(full.select("doc_id", "start", "length", "ids", "doc_tokens", F.col("piece").alias("sequence_id"),
                                     F.lit(0).cast("long").alias("offset")))

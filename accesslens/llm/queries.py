@@ -35,8 +35,9 @@ def byte_bpe_round_trip(spark: SparkSession, base: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
-    """All documents' ids dealt over training sequences of 2048."""
-    return packing.pack(read_documents(spark, base), vocabulary("word_bpe_49k.json"))
+    """All documents' ids dealt over training sequences of 2048, with a checksum of each piece's ids."""
+    packed = packing.pack(read_documents(spark, base), vocabulary("word_bpe_49k.json"))
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def exact_duplicates(spark: SparkSession, base: str) -> DataFrame:

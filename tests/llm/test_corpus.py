@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from accesslens.llm import (byte_bpe, chat_format, exact_dedup, fingerprints, packing, secret_scan, simhash, substrings,
                             toxicity, url_filters)
-from accesslens.llm.queries import vocabulary
+from accesslens.llm.queries import packed_sequences, vocabulary
 
 WORDS = "the of stone river idea Éclair naïve 日本 it's ok, end. 42 a_b x".split()
 
@@ -104,13 +104,20 @@ def test_packing_holds_every_id_once(unique):
         ids = np.array(model.encode(row.text or "", add_special_tokens=False).ids + [1], "<u4")
         at = 0
         for p in pieces[pieces.doc_id == row.doc_id].sort_values("start").itertuples():
-            assert (p.start, p.doc_tokens, p.ids_crc32) == (at, len(ids), zlib.crc32(ids[at : at + p.length].tobytes()))
+            assert (p.start, p.doc_tokens, bytes(p.ids)) == (at, len(ids), ids[at : at + p.length].tobytes())
             at += p.length
         assert at == len(ids)
     for _, s in pieces.sort_values("offset").groupby("sequence_id"):
         assert list(s.offset) == list(s.length.cumsum() - s.length) and s.length.sum() <= 256
 
 
+def test_packing_checksums(unique, tmp_path):
+    unique.write.parquet(f"{tmp_path}/documents.parquet")
+    found = {(r.doc_id, r.start): r.ids_crc32 for r in packed_sequences(unique.sparkSession, str(tmp_path)).collect()}
+    pieces = packing.pack(unique, vocabulary("word_bpe_49k.json")).collect()
+    assert found == {(p.doc_id, p.start): zlib.crc32(p.ids) for p in pieces}
+
+
 def test_simhash_groups(unique):
     def plain(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", text.translate({i: i + 32 for i in range(65, 91)}))
