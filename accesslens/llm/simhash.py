@@ -184,24 +184,28 @@ def near_duplicate_groups(docs: DataFrame, words: int = 4, errors: int = 4) -> D
 
 
 def _groups(marked: DataFrame, errors: int) -> DataFrame:
-    """The smallest ``doc_id`` that each fingerprint can reach, and its number of rows."""
+    """Each fingerprint's component, the smallest ``doc_id`` in it, and the fingerprint's number of rows.
+
+    Components are told apart by ``component``; ids may be null or repeated.
+    """
     prints = staged(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id"), F.count("*").alias("rows")), "simhash-values")
     reached = connected_components(near_links(prints, errors)).withColumnRenamed("node", "fingerprint")
     member = staged(prints.join(reached, "fingerprint", "left")
                     .withColumn("component", F.coalesce("component", "fingerprint")), "simhash-groups")
     least = member.groupBy("component").agg(F.min("least_id").alias("component_id"), F.count("*").alias("members"))
-    return spread_join(member, least, "component", "members").select("fingerprint", "component_id", "rows")
+    return spread_join(member, least, "component", "members").select("fingerprint", "component", "component_id", "rows")
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 4, errors: int = 4) -> DataFrame:
     """One document of each group of near duplicates, columns unchanged.
 
-    The smallest id of a group stays; among rows that share it, the first stored.
+    The smallest id of a group stays (null if it has no other); among rows that
+    share it, the first stored.
     """
     rows, row = with_row_ids(docs, "simhash-input")
-    marked = staged(rows.select(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id"), F.col(row).alias("row"),
+    marked = staged(rows.select("doc_id", F.col(row).alias("row"),
                                 simhash_of(words)(F.col("text").cast("binary")).alias("fingerprint")), "simhashes")
     kept = free_name(rows.columns, "kept_row")
     keep = (spread_join(marked, _groups(marked, errors), "fingerprint", "rows")
-            .where(F.col("doc_id") == F.col("component_id")).groupBy("component_id").agg(F.min("row").alias(kept)))
+            .where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component").agg(F.min("row").alias(kept)))
     return rows.join(keep.select(kept), F.col(row) == F.col(kept), "left_semi").drop(row)

@@ -134,6 +134,16 @@ def test_simhash_groups(unique):
     assert simhash.drop_near_duplicates(unique).count() == len(set(group.values()))
 
 
+def test_near_duplicates_with_null_and_repeated_ids(spark, docs):
+    r = random.Random(8)
+    a, b, c, d = (" ".join(str(r.random()) for _ in range(80)) for _ in range(4))
+    rows = [(None, a), (None, a), (None, b), (1, c), (1, d), (2, d), (None, d)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(None, a), (None, b), (1, c), (1, d)])
+    groups = {x.fingerprint for x in simhash.near_duplicate_groups(docs, errors=0).collect()}
+    assert simhash.drop_near_duplicates(docs, errors=0).count() == len(groups)
+
+
 def test_restoring_disguised_words():
     counts = np.full((27, 27, 27), 0.01)
     for word in ["stupid", "the", "idea", "hello"] * 50:
