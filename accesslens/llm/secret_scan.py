@@ -20,17 +20,16 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
 #: Words without which no assignment can match.
 NAMES = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
-#: A candidate for the network: so many characters that secrets are made of, with a digit among them.
+#: A candidate for the network: at least so many characters that secrets are made of.
 LEAST = 16
 SECRET_BYTES = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=-"
 IN_SECRET = bytes(120 if c in SECRET_BYTES else 32 for c in range(256))
 IN_HEX = bytes(120 if c in b"0123456789abcdef" else 32 for c in range(256))
 RUN = re.compile(b"x{%d,}" % LEAST)
-DIGIT = re.compile(rb"[0-9]")
-#: What the network sees: characters before a candidate, of it, and after it.
+#: What the network sees at once: characters before a part of a candidate, of it, and after it.
 BEFORE, WITHIN, AFTER = 16, 32, 8
 WINDOW = BEFORE + WITHIN + AFTER
-SCANNED = "found array<struct<kind:int,start:int,end:int>>, candidates array<struct<start:int,end:int,view:string,known:boolean>>"
+SCANNED = "found array<struct<kind:int,start:int,end:int>>, candidates array<struct<start:int,end:int,views:array<string>,known:boolean>>"
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
@@ -42,15 +41,21 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def view(text: str, start: int, end: int) -> str:
-    """A candidate with its surroundings, each part filled up with spaces to its width."""
+    """At most ``WITHIN`` characters with their surroundings, each part filled up with spaces to its width."""
     return (text[max(0, start - BEFORE) : start].rjust(BEFORE) + text[start : min(end, start + WITHIN)].ljust(WITHIN)
             + text[end : end + AFTER].ljust(AFTER))
 
 
+def windows(start: int, end: int) -> list[tuple[int, int]]:
+    """Parts of at most ``WITHIN`` characters that cover a candidate; each shares half with the next, or more."""
+    last = max(start, end - WITHIN)
+    return [(a, min(end, a + WITHIN)) for a in [*range(start, last, WITHIN // 2), last]]
+
+
 def scan(data: bytes) -> tuple[list[tuple], list[tuple]]:
     """The pattern spans of a text in UTF-8, and the candidates for the network."""
     low = data.lower()
-    runs = [m.span() for m in RUN.finditer(data.translate(IN_SECRET)) if DIGIT.search(data, *m.span())]
+    runs = [m.span() for m in RUN.finditer(data.translate(IN_SECRET))]
     if not runs and not any(n in low for n in NAMES) and b"AKIA" not in data and b"x" * 32 not in data.translate(IN_HEX):
         return [], []
     text = data.decode()
@@ -59,8 +64,10 @@ def scan(data: bytes) -> tuple[list[tuple], list[tuple]]:
     for a, b in runs:  # from bytes to code points
         at, done = at + len(data[done:a].decode()), a
         start, end = at, at + b - a
-        known = any(s < end and start < e for _, s, e in spans)
-        candidates.append((start, end, view(text, start, end), known))
+        parts, touching = windows(start, end), [(s, e) for _, s, e in spans if s < end and start < e]
+        if touching:  # what lies beside the match is no example of a secret
+            parts = [(a, b) for a, b in parts if any(min(b, e) - max(a, s) >= min(LEAST, e - s) for s, e in touching)]
+        candidates.append((start, end, [view(text, *p) for p in parts], bool(touching)))
     return spans, candidates
 
 
@@ -75,8 +82,8 @@ def scan_texts(text: DataFrame) -> DataFrame:
                     batch.column(0)[first : first + len(texts)],
                     pa.array([[dict(zip(("kind", "start", "end"), s)) for s in x] for x in spans],
                              pa.list_(pa.struct([(k, pa.int32()) for k in ("kind", "start", "end")]))),
-                    pa.array([[dict(zip(("start", "end", "view", "known"), c)) for c in x] for x in candidates],
-                             pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("view", pa.string()), ("known", pa.bool_())])))],
+                    pa.array([[dict(zip(("start", "end", "views", "known"), c)) for c in x] for x in candidates],
+                             pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("views", pa.list_(pa.string())), ("known", pa.bool_())])))],
                     names=[batch.schema.names[0], "found", "candidates"])
 
     name, kind = text.dtypes[0]
@@ -149,18 +156,26 @@ class SecretNetwork:
     def accepts(self, views: list[str]) -> np.ndarray:
         return self.probability(self.logits(views)) >= self.limit
 
+    def accepts_any(self, candidates: list[list[str]]) -> list[bool]:
+        """Whether the likeliest view of each candidate is accepted."""
+        said = self.accepts([v for views in candidates for v in views])
+        ends = np.cumsum([0, *map(len, candidates)]).tolist()
+        return [bool(said[a:b].any()) for a, b in zip(ends, ends[1:])]
+
 
 def varied(views: list[str], others: list[str], r: np.random.Generator) -> list[str]:
     """The same findings in other surroundings and, for half of them, another alphabet.
 
-    The network then can't rely on the words before a secret or on hexadecimal digits.
+    The network then can't rely on the words before a secret, on hexadecimal digits,
+    or on digits at all.
     """
-    letters = [chr(c) for c in SECRET_BYTES[:62]]
+    alphabets = [[chr(c) for c in SECRET_BYTES[a:b]] for a, b in ((0, 62), (0, 52), (26, 52))]
     out = []
     for v in views:
         around, value = others[r.integers(len(others))], v[BEFORE:-AFTER]
         if r.random() < 0.5:
-            value = "".join(letters[r.integers(62)] if c.isalnum() else c for c in value)
+            letters = alphabets[r.integers(len(alphabets))]
+            value = "".join(letters[r.integers(len(letters))] if c.isalnum() else c for c in value)
         out.append(around[:BEFORE] + value + around[-AFTER:])
     return out
 
@@ -185,7 +200,7 @@ def train(scanned: DataFrame, examples: int = 4000, recall: float = 0.98) -> Sec
     At most ``examples`` different ones of each are used, taken by a hash. A
     quarter serves to calibrate. None if there are fewer than 20 of either.
     """
-    seen = scanned.select(F.explode("candidates").alias("c")).select("c.view", "c.known").distinct()
+    seen = scanned.select(F.explode("candidates").alias("c")).select(F.explode("c.views").alias("view"), "c.known").distinct()
     order = F.xxhash64("view")
     views = (seen.where("known").orderBy(order).limit(examples)
              .union(seen.where("not known").orderBy(order).limit(examples)).toPandas())
@@ -200,12 +215,12 @@ def accepted_by(network: SecretNetwork | None) -> Column:
 
     def run(views: pd.Series) -> pd.Series:
         flat = [v for row in views for v in row]
-        said = network.accepts(flat).tolist() if network and flat else [False] * len(flat)
+        said = network.accepts_any(flat) if network else [False] * len(flat)
         ends = np.cumsum([0, *map(len, views)]).tolist()
         return pd.Series([said[a:b] for a, b in zip(ends, ends[1:])])
 
     run.__annotations__ = {"views": pd.Series, "return": pd.Series}
-    return F.pandas_udf(run, ArrayType(BooleanType()))(F.expr("transform(candidates, c -> c.view)"))
+    return F.pandas_udf(run, ArrayType(BooleanType()))(F.expr("transform(candidates, c -> if(c.known, array(), c.views))"))
 
 
 def judged_spans(scanned: DataFrame, examples: int, recall: float) -> DataFrame:

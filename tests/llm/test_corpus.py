@@ -206,6 +206,16 @@ def test_secret_network_finds_new_kinds():
     assert network.accepts(views(100, "0123456789", 16, "dial ")).mean() < 0.1
 
 
+def test_network_sees_whole_candidates():
+    """A made-up key behind a long link, and a made-up one of letters alone."""
+    link, key = "//hooks.example.com/services/T0AAAA/B0BBBB/", "q7Xw2LkP9vRz4TnB8sYd1MfG"
+    (start, end, views, known), = secret_scan.scan(f"see {link}{key} now".encode())[1]
+    assert (start, end, known) == (4, 4 + len(link + key), False)
+    assert any(key in v[secret_scan.BEFORE : -secret_scan.AFTER] for v in views)
+    (_, _, views, _), = secret_scan.scan(b"use qwzkxjvmpltrhgbn here")[1]
+    assert len(views) == 1 and "qwzkxjvmpltrhgbn" in views[0]
+
+
 def test_urls(spark):
     """Made-up pages: a trusted host links to one, and one links to a blocked host."""
     pages = [(1, "http://Good.org/a", '<a href="http://friend.net/x">'), (2, "http://friend.net/y?z", None),
