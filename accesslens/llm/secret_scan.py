@@ -26,6 +26,20 @@ SECRET_BYTES = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+
 IN_SECRET = bytes(120 if c in SECRET_BYTES else 32 for c in range(256))
 IN_HEX = bytes(120 if c in b"0123456789abcdef" else 32 for c in range(256))
 RUN = re.compile(b"x{%d,}" % LEAST)
+#: So many generated examples of each kind are added to a corpus's own before the network learns.
+GENERATED = 1000
+#: Ordinary words, of which generated names, paths and numbers are made.
+ORDINARY = """the and with from this that have which there their about would other after first people water little number
+part sound place year live back give most very good man think say great where help through much before line right mean old
+any same tell boy follow came want show also around form three small set put end does another well large must big even such
+because turn here why ask went men read need land different home move try kind hand picture again change off play spell air
+animal house point page letter mother answer found study still learn should america world international information
+university government development responsibility characteristics communication environmental administration index html
+www com org net http image file download article category version update mail example
+der die und nicht eine einer schen lich lichkeit keit heit ung ungen schaft wissenschaft gesellschaft geschichte verein zeit
+sprache schule recht arbeit versicherung entwicklung verantwortung zwischen deutsch pflicht berg aus auch durch nach ver be ge
+les des une pour dans avec sur elle nous plus gouvernement nationale quelque aujourd ment tion aux eux que los las para como
+pero desde entre cuando tambien ciudad gobierno desarrollo mente cion dad""".split()
 #: What the network sees at once: characters before a part of a candidate, of it, and after it.
 BEFORE, WITHIN, AFTER = 16, 32, 8
 WINDOW = BEFORE + WITHIN + AFTER
@@ -148,7 +162,7 @@ class SecretNetwork:
             error = 1 / (1 + np.exp(-np.clip(self.slope * total + self.shift, -30, 30))) - secret
             self.slope = max(0.01, self.slope - 0.05 * float((error * total).mean()))
             self.shift -= 0.05 * float(error.mean())
-        self.limit = max(0.5, float(np.quantile(self.probability(total[secret]), 1 - recall, method="lower")))
+        self.limit = float(np.quantile(self.probability(total[secret]), 1 - recall, method="lower"))
 
     def probability(self, total: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * total + self.shift, -30, 30)))
@@ -180,6 +194,29 @@ def varied(views: list[str], others: list[str], r: np.random.Generator) -> list[
     return out
 
 
+def generated(n: int, secrets: bool, r: np.random.Generator) -> list[str]:
+    """Views of random keys, or of ordinary long names, paths, numbers and rules."""
+    word = lambda: ORDINARY[r.integers(len(ORDINARY))]
+    letters = [chr(c) for c in SECRET_BYTES[:62]]
+    out = []
+    while len(out) < n:
+        if secrets:
+            value = "".join(letters[i] for i in r.integers(0, 62, r.integers(LEAST, 65)))
+        elif (kind := r.random()) < 0.7:
+            joint, value = ["", "-", "_", ".", "/", "="][r.integers(6)], word()
+            while len(value) < LEAST or r.random() < 0.5:
+                value += joint + (word() if r.random() < 0.85 else str(r.integers(3000)))
+            value = [value, value.upper(), value.title()][r.choice(3, p=[0.7, 0.1, 0.2])]
+        elif kind < 0.85:
+            value = "".join(map(str, r.integers(0, 10, r.integers(LEAST, 33))))
+        else:
+            value = "-_=.+/"[r.integers(6)] * int(r.integers(LEAST, 65))
+        before, after = (" ".join(word() for _ in range(r.integers(6))) for _ in range(2))
+        text, start = f"{before} {value} {after}", len(before) + 1
+        out += [view(text, *p) for p in windows(start, start + len(value))]
+    return out[:n]
+
+
 def learn(views: list[str], secret: np.ndarray, recall: float = 0.98) -> SecretNetwork:
     """Fit a network on three quarters of the findings and calibrate it on the rest.
 
@@ -194,28 +231,41 @@ def learn(views: list[str], secret: np.ndarray, recall: float = 0.98) -> SecretN
     return network
 
 
-def train(scanned: DataFrame, examples: int = 4000, recall: float = 0.98) -> SecretNetwork | None:
+def learn_from(secrets: list[str], others: list[str], recall: float = 0.98) -> SecretNetwork:
+    """Learn from the views of both kinds and from generated ones, so a small or clean corpus will do.
+
+    ``others`` may hold secrets that no pattern knows. Those that a network of
+    generated examples alone accepts are left out, or they would be learned as harmless.
+    """
+    r = np.random.default_rng(3)
+    keys, plain = generated(GENERATED, True, r), generated(GENERATED, False, r)
+    network = learn(keys + plain, np.arange(2 * GENERATED) < GENERATED, recall)
+    if not secrets and not others:
+        return network
+    secrets, others = secrets + keys, [v for v, s in zip(others, network.accepts(others)) if not s] + plain
+    return learn(secrets + others, np.arange(len(secrets) + len(others)) < len(secrets), recall)
+
+
+def train(scanned: DataFrame, examples: int = 4000, recall: float = 0.98) -> SecretNetwork:
     """Learn from candidates that the patterns found (secrets) or left (others).
 
     At most ``examples`` different ones of each are used, taken by a hash. A
-    quarter serves to calibrate. None if there are fewer than 20 of either.
+    quarter serves to calibrate. Generated examples join them.
     """
     seen = scanned.select(F.explode("candidates").alias("c")).select(F.explode("c.views").alias("view"), "c.known").distinct()
     order = F.xxhash64("view")
     views = (seen.where("known").orderBy(order).limit(examples)
              .union(seen.where("not known").orderBy(order).limit(examples)).toPandas())
     secret = views["known"].to_numpy(bool)
-    if min(secret.sum(), (~secret).sum()) < 20:
-        return None
-    return learn(views["view"].tolist(), secret, recall)
+    return learn_from(views["view"][secret].tolist(), views["view"][~secret].tolist(), recall)
 
 
-def accepted_by(network: SecretNetwork | None) -> Column:
+def accepted_by(network: SecretNetwork) -> Column:
     """For each candidate that no pattern found, whether the network takes it for a secret."""
 
     def run(views: pd.Series) -> pd.Series:
         flat = [v for row in views for v in row]
-        said = network.accepts_any(flat) if network else [False] * len(flat)
+        said = network.accepts_any(flat)
         ends = np.cumsum([0, *map(len, views)]).tolist()
         return pd.Series([said[a:b] for a, b in zip(ends, ends[1:])])
 

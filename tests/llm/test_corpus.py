@@ -216,6 +216,22 @@ def test_network_sees_whole_candidates():
     assert len(views) == 1 and "qwzkxjvmpltrhgbn" in views[0]
 
 
+def test_limit_keeps_recall_below_one_half():
+    """Made-up outputs that tell nothing: secrets are rare, so all probabilities are low."""
+    network = secret_scan.SecretNetwork()
+    network.logits = lambda views: np.zeros(len(views))
+    network.calibrate([""] * 100, np.arange(100) < 10, 0.98)
+    assert network.limit < 0.5 and network.accepts([""]).all()
+
+
+def test_secrets_in_a_tiny_corpus(spark):
+    """Made-up keys, in a corpus too small to learn from."""
+    link = "//hooks.example.com/services/T0AAAA/B0BBBB/q7Xw2LkP9vRz4TnB8sYd1MfG"
+    rows = [(0, f"post to {link} now"), (1, "an internationalization of www.example.org/index.html and 2024-01-01")]
+    found = {x.doc_id: x.spans for x in secret_scan.span_digests(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {0: f"model:8:{8 + len(link)}", 1: ""}
+
+
 def test_urls(spark):
     """Made-up pages: a trusted host links to one, and one links to a blocked host."""
     pages = [(1, "http://Good.org/a", '<a href="http://friend.net/x">'), (2, "http://friend.net/y?z", None),
