@@ -29,8 +29,12 @@ STANDS_FOR = {
 SWAPPED, ADDED, SEPARATED, REPEATED = -1.5, -3.0, -1.0, -1.0
 SYMBOLS = 27  # a to z, and 0 for whatever else
 #: A word in plain writing, between punctuation or a run of marks.
-PLAIN = re.compile(r"""[("'\[]*([^\W\d_]+)(?:[.,;:?!)"'\]]|[!$#%&*]{2,})*""")
-TRIPLE = re.compile(r"(.)\1\1")
+PLAIN = re.compile(r"""[("'\[]*([^\W\d_]+)(?:[.,;:?!)"'\]]|[!#%&*]{2,})*""")
+#: Letters that may be repeated for disguise. The character model knows a to z only.
+REPEATS = re.compile(r"([a-z])\1|(.)\2\2")
+DOUBLED = re.compile(r"(.)\1")
+#: Numbers and amounts, which stand for themselves.
+NUMBER = re.compile(r"[$€+]*\d+[+€$]?")
 #: Single letters with separators between them.
 SPACED = re.compile(r"\b[^\W\d_](?:[ .*_-][^\W\d_]\b){2,}")
 FEATURES = 1 << 20
@@ -70,15 +74,17 @@ def character_model(counts: np.ndarray) -> list[float]:
     return np.log(both / both.sum(2, keepdims=True)).ravel().tolist()
 
 
-def restore(word: str, model: list[float]) -> str:
-    """The likeliest plain writing of a lower-case word."""
+def restore(word: str, model: list[float], whole: bool = False) -> str:
+    """The likeliest plain writing of a lower-case word; with ``whole``, no letter or stand-in is left out."""
     paths: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
     last = ""
     for char in word:
         if char.isalpha():
-            readings = [(char, 0.0)] + [("", REPEATED)] * (char == last)
+            readings = [(char, 0.0)] + [("", REPEATED)] * (char == last and not whole)
         else:
-            readings = [(c, SWAPPED) for c in STANDS_FOR.get(char, "")] + [("", ADDED if char in STANDS_FOR else SEPARATED)]
+            readings = [(c, SWAPPED) for c in STANDS_FOR.get(char, "")]
+            if not (whole and readings):
+                readings.append(("", ADDED if readings else SEPARATED))
         last, following = char, {}
         for (a, b), (score, text) in paths.items():
             for letter, cost in readings:
@@ -91,12 +97,27 @@ def restore(word: str, model: list[float]) -> str:
     return max((score + model[(a * SYMBOLS + b) * SYMBOLS], text) for (a, b), (score, text) in paths.items())[1]
 
 
+def disguised(token: str) -> tuple[str, bool]:
+    """A token without marks around it, and whether it has to be restored."""
+    if found := PLAIN.fullmatch(token):
+        return found[1], bool(REPEATS.search(found[1]))
+    if any(map(str.isalpha, token)):
+        return token, True
+    word = token.strip(".,;:?!\"'()[]")
+    return (word, True) if word and STANDS_FOR.keys() >= set(word) and not NUMBER.fullmatch(word) else ("", False)
+
+
 def plain_word(token: str, model: list[float]) -> str:
     """A token without marks around it, restored where it looks disguised."""
-    found = PLAIN.fullmatch(token)
-    if found and not TRIPLE.search(found[1]):
-        return found[1]
-    return restore(token, model) if any(map(str.isalpha, token)) else ""
+    word, hidden = disguised(token)
+    return restore(word, model) if hidden else word
+
+
+def plain_words(token: str, model: list[float]) -> set[str]:
+    """All that a token may say: a doubled character can be meant or be part of a disguise."""
+    word, hidden = disguised(token)
+    both = hidden and DOUBLED.search(word)
+    return {plain_word(token, model)} | ({restore(word, model, whole=True)} if both else set())
 
 
 def features(word: str) -> list[int]:
@@ -122,7 +143,7 @@ class Scorer:
         if len(self.known) > KEPT_WORDS:
             self.known = still_used(self.known, tokens)
         for token in [t for t in tokens if t not in self.known]:
-            kept = features(plain_word(token, self.model))
+            kept = {f for word in plain_words(token, self.model) for f in features(word)}
             self.known[token] = tuple(f for f in kept if self.weights is None or self.weights[f])
         return set().union(*map(self.known.__getitem__, tokens))
 

@@ -151,8 +151,11 @@ def test_restoring_disguised_words():
         for a, b, c in zip(s, s[1:], s[2:]):
             counts[a, b, c] += 1
     model = toxicity.character_model(counts)
-    for written, meant in (("5tup1d", "stupid"), ("s.t.u.p.i.d", "stupid"), ("stuuuupid", "stupid"), ("h3llo", "hello"), ("the!!", "the")):
+    for written, meant in (("5tup1d", "stupid"), ("s.t.u.p.i.d", "stupid"), ("stuuuupid", "stupid"), ("h3llo", "hello"), ("the!!", "the"),
+                           ("stuupid", "stupid"), ("sttupidd!", "stupid"), ("$7", ""), ("455", "")):
         assert toxicity.plain_word(written, model) == meant
+    for written, meant in (("stuupid", "stupid"), ("hello", "hello"), ("ass", "ass"), ("a$$", "ass"), ("(@$$!)", "ass")):
+        assert meant in toxicity.plain_words(written, model)
 
 
 def test_toxicity_on_held_out_rows(spark):
