@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from accesslens.llm import byte_bpe, exact_dedup, packing, secret_scan, simhash, substrings, toxicity, url_filters
+from accesslens.llm import (byte_bpe, exact_dedup, infilling, neighbours, packing, resampling, secret_scan, simhash, substrings,
+                            toxicity, url_filters)
 from accesslens.llm.common import read_documents
 
 # Verdict and prefix of the site rules.
@@ -64,3 +65,21 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """Digests of the texts without passages of 35 words or more that occur again."""
     left = substrings.drop_repeated_passages(read_documents(spark, base))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def resampled_documents(spark: SparkSession, base: str) -> DataFrame:
+    """How much each document's words resemble the benchmark's, and which quarter of all documents is drawn by that."""
+    return resampling.rank_documents(read_documents(spark, base), read_documents(spark, base, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth embedding."""
+    index = neighbours.build_index(read_documents(spark, base, "embeddings"))
+    return neighbours.search(index, index.where(F.col("vec_id") % 100 == 0))
+
+
+def infilled_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Digests of every text with its middle moved to the end, and of the text rebuilt from that."""
+    texts = infilling.from_infilling(infilling.to_infilling(read_documents(spark, base)))
+    return texts.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
