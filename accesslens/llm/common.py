@@ -28,6 +28,14 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_batches(spark: SparkSession, size: str = "4m") -> None:
+    """Hand texts to Python in batches of few bytes from now on.
+
+    Each running task holds a batch several times over, in Spark and in Python.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
+
+
 def free_name(taken: Iterable[str], base: str) -> str:
     """A column name that clashes with none of ``taken`` (case does not count)."""
     used = {c.lower() for c in taken}
