@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from accesslens.llm import exact_dedup, packing, secret_scan, simhash, toxicity
-from accesslens.llm.common import read_documents, staged
+from accesslens.llm.common import read_documents, small_batches, staged
 from accesslens.llm.queries import vocabulary
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Toxic documents go; the table of labels says what counts as toxic."""
+    small_batches(spark)
     return toxicity.drop_toxic(docs, read_documents(spark, sf_dir, "labels"))
 
 
@@ -21,16 +22,19 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of near-duplicate texts, the document with the smallest id stays."""
+    small_batches(spark)
     return simhash.drop_near_duplicates(docs)
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Passwords, keys and other secrets are blanked out; every document stays."""
+    small_batches(spark)
     return secret_scan.blank_secrets(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of all documents, dealt over sequences of 2048."""
+    small_batches(spark)
     return packing.pack(docs, vocabulary("word_bpe_49k.json"))
 
 
