@@ -72,8 +72,9 @@ def csv_fields(text) -> Column:
     """Split at commas outside double quotes; each field trimmed and unquoted.
 
     Trimming removes surrounding spaces, tabs and other characters at or
-    below U+0020.  A field wrapped in double quotes loses them and a doubled
-    quote inside it becomes one quote.  Trailing empty fields are kept.
+    below U+0020.  A field wrapped in double quotes loses them, a doubled quote
+    inside it becomes one quote, and what was inside is trimmed as well.
+    Trailing empty fields are kept.
     """
 
     def swap(c: Column, old: str, new: str) -> Column:
@@ -85,10 +86,13 @@ def csv_fields(text) -> Column:
     parts = F.transform(F.split(F.array_join(pieces, '"'), SEPARATOR, -1),
                         lambda p: swap(swap(p, ESCAPE + "a", SEPARATOR), ESCAPE + "b", ESCAPE))
 
+    def trim(field: Column) -> Column:
+        return F.regexp_replace(field, r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
+
     def clean(field: Column) -> Column:
-        t = F.regexp_replace(field, r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
+        t = trim(field)
         quoted = t.startswith('"') & t.endswith('"') & (F.length(t) >= 2)
         inner = t.substr(F.lit(2), F.length(t) - 2)
-        return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(t)
+        return F.when(quoted, trim(F.regexp_replace(inner, '""', '"'))).otherwise(t)
 
     return F.transform(parts, clean)

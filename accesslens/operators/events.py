@@ -79,9 +79,11 @@ def _not_blank_url(url: Column) -> Column:
 
 
 def _staged_events(df: DataFrame, text: Column, fmt: Column, tz: str, prefix: str,
-                   json_missing: str | None = None) -> DataFrame:
+                   json_missing: str | None = None, every: bool = False) -> DataFrame:
     """Parse ``text`` by the per-row format ``fmt`` into the event columns plus ``keep``.
 
+    Only rows to keep are returned, unless ``every`` asks for the others too.
+
     Stages: the one expensive split or parse each format needs, then the
     raw fields picked from it, then URL segments, then the typed event; a
     generator barrier before the ``keep`` filter keeps every stage single.
@@ -143,7 +145,7 @@ def _staged_events(df: DataFrame, text: Column, fmt: Column, tz: str, prefix: st
         traffic=long_or_zero(F.col("_traffic_text")),
         city=F.when(from_url, F.lit(None).cast("string")).otherwise(F.col("_given_city")),
     )
-    return s4.where(F.col("keep")).withColumnRenamed("_fmt", "format")
+    return (s4 if every else s4.where(F.col("keep"))).withColumnRenamed("_fmt", "format")
 
 
 def _events_out(df: DataFrame, keep_cols: list[str], extra: list[str] | None = None) -> DataFrame:
@@ -225,20 +227,57 @@ def parse_mixed_events(messages: DataFrame, regions: DataFrame, tz: str = config
     csv); each format's rules apply.  Nginx and TSV events get their region
     from the address; JSON and CSV events carry their own city.
     """
-    keep_cols = keep_cols or []
     trimmed = materialize(messages, _t=java_trim(F.col("value")))
-    tabbed = materialize(trimmed.where(F.col("_t") != ""),
-                         _tabs=F.when(F.instr(F.col("_t"), "\t") > 0, tab_fields(F.col("_t"))))
-    ev = _staged_events(tabbed, F.col("_t"), detect_format(F.col("_t"), F.col("_tabs")), tz, prefix)
-    return _events_out(_with_geo_city(ev, regions, ("nginx", "tsv")), keep_cols, ["format"])
+    ev = _mixed_events(trimmed.where(F.col("_t") != ""), tz, prefix)
+    return _events_out(_with_geo_city(ev, regions, ("nginx", "tsv")), keep_cols or [], ["format"])
 
 
-def clean_checks(events: DataFrame) -> DataFrame:
+def _mixed_events(trimmed: DataFrame, tz: str, prefix: str, every: bool = False) -> DataFrame:
+    """Messages with their trimmed text ``_t``, each parsed by the format it has."""
+    tabbed = materialize(trimmed, _tabs=F.when(F.instr(F.col("_t"), "\t") > 0, tab_fields(F.col("_t"))))
+    return _staged_events(tabbed, F.col("_t"), detect_format(F.col("_t"), F.col("_tabs")), tz, prefix, every=every)
+
+
+def passes_cleaner() -> Column:
     """The real-time cleaner's checks: real url, time after the epoch, external valid IPv4."""
-    return events.where(
-        F.col("url").isNotNull() & (F.col("url") != "") & (F.col("url") != "-")
-        & F.col("ts").isNotNull() & (F.col("ts") > epoch())
-        & ~is_internal_ip(F.col("ip")) & is_valid_ipv4(F.col("ip")))
+    return (_not_blank_url(F.col("url")) & F.col("ts").isNotNull() & (F.col("ts") > epoch())
+            & ~is_internal_ip(F.col("ip")) & is_valid_ipv4(F.col("ip")))
+
+
+def clean_checks(events: DataFrame) -> DataFrame:
+    """Keep the events that pass the real-time cleaner's checks."""
+    return events.where(passes_cleaner())
+
+
+#: Fields that a line of each format has at least.
+LEAST_FIELDS = {"nginx": 12, "tsv": 4, "csv": 7}
+
+
+def message_outcomes(messages: DataFrame, tz: str = config.LOCAL_TZ, prefix: str = config.SITE_PREFIX) -> DataFrame:
+    """Every raw-topic message with its event columns and ``reason``: why the cleaner drops it.
+
+    ``reason`` is null exactly for the messages that ``parse_mixed_events`` and
+    ``clean_checks`` keep, since it is decided by the same rules. The columns of
+    the message stay as they are.
+    """
+    trimmed = materialize(messages, _t=F.coalesce(java_trim(F.col("value")), F.lit("")))
+    parsed = _mixed_events(trimmed, tz, prefix, every=True)
+    fmt, ip = F.col("format"), F.col("ip")
+    short = F.lit(False)
+    for name, least in LEAST_FIELDS.items():
+        short = short | ((fmt == name) & (F.coalesce(F.col("_n"), F.lit(0)) < least))
+    reason = (F.when(F.coalesce((F.col("_t") != "") & F.col("keep") & passes_cleaner(), F.lit(False)), F.lit(None))
+              .when(F.col("_t") == "", F.lit("blank"))
+              .when((fmt == "json") & F.col("_j").isNull(), F.lit("broken_json"))
+              .when(short, F.lit("too_few_fields"))
+              .when(~F.coalesce(_not_blank_url(F.col("url")), F.lit(False)), F.lit("missing_url"))
+              .when(F.col("ts").isNull() | (F.col("ts") <= epoch()), F.lit("unreadable_time"))
+              .when(is_internal_ip(ip), F.lit("internal_address"))
+              .when(~is_valid_ipv4(ip), F.lit("invalid_address"))
+              .when((fmt == "csv") & (F.col("cms_type") == ""), F.lit("missing_type"))
+              .otherwise(F.lit("rejected")))
+    return materialize(parsed, reason=reason).select(
+        *[F.col(c) for c in messages.columns], *[F.col(c) for c in ("cms_type", "cms_id", "reason") if c not in messages.columns])
 
 
 def decode_clean_events(messages: DataFrame, tz: str = config.LOCAL_TZ,

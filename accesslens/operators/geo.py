@@ -190,3 +190,37 @@ def validate_ranges(regions: DataFrame) -> DataFrame:
                .where((F.col("ip_start") <= F.col("_prev")) | (F.col("_next") <= F.col("ip_end")))
                .select("ip_start", "ip_end").withColumn("problem", F.lit("overlap")))
     return inverted.unionByName(out_of_range).unionByName(overlap).distinct()
+
+
+def flatten_ranges(regions: DataFrame) -> DataFrame:
+    """Nested and overlapping ranges as ranges that do not overlap.
+
+    Every address goes to the smallest range that holds it, of equally large ones
+    to that with the greater start; so a small range takes its addresses out of
+    the large one around it, which keeps the rest. One row per longest run of
+    consecutive addresses of the same range, with that range's region fields.
+    Inverted ranges and those outside IPv4 are left out.
+
+    Ranges are first cut at the edges of /16 blocks. In each block, every stretch
+    between two bounds is given to its innermost range; stretches that meet at an
+    edge or at a bound of no effect are then joined again.
+    """
+    size = 1 << BLOCK_BITS
+    block_start = F.col("block") * size
+    ranges = valid_ranges(regions).select(
+        F.struct((F.col("ip_end") - F.col("ip_start")).alias("size"), (-F.col("ip_start")).alias("order"),
+                 *REGION_PARTS).alias("range"), "ip_start", "ip_end")
+    parts = (ranges.select("*", F.explode(F.sequence(F.shiftright("ip_start", BLOCK_BITS), F.shiftright("ip_end", BLOCK_BITS))).alias("block"))
+             .select("block", "range", F.greatest("ip_start", block_start).alias("first"),
+                     F.least("ip_end", block_start + (size - 1)).alias("last")))
+    bounds = (parts.select("block", F.explode(F.array("first", F.col("last") + 1)).alias("start"))
+              .where(F.col("start") < block_start + size).distinct())
+    following = F.lead("start").over(Window.partitionBy("block").orderBy("start"))
+    stretches = bounds.withColumn("end", F.coalesce(following, block_start + size) - 1).alias("s")
+    inside = (F.col("s.block") == F.col("p.block")) & (F.col("first") <= F.col("start")) & (F.col("start") <= F.col("last"))
+    owned = stretches.join(parts.alias("p"), inside).groupBy("start", "end").agg(F.min("range").alias("range"))
+    own = Window.partitionBy("range").orderBy("start")
+    begins = F.coalesce((F.lag("end").over(own) + 1 != F.col("start")).cast("int"), F.lit(1))
+    runs = owned.withColumn("begins", begins).withColumn("run", F.sum("begins").over(own))
+    return (runs.groupBy("range", "run").agg(F.min("start").alias("ip_start"), F.max("end").alias("ip_end"))
+            .select("ip_start", "ip_end", *[F.col(f"range.{p}").alias(p) for p in REGION_PARTS]))

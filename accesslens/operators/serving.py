@@ -43,6 +43,22 @@ def online_records(online_rows: DataFrame, tz: str = config.LOCAL_TZ) -> DataFra
                               _ttl().alias("ttl_seconds"))
 
 
+def slot_records(records: DataFrame, kind: str) -> DataFrame:
+    """Serving records of any kind in one shape: ``slot, key, kind, field, value, ttl_seconds``.
+
+    A slot is what is recomputed as a whole: a hash, a counter, or the sorted sets
+    of all types of one window (``window_end`` must then be a column).
+    """
+    slot, field, value = {
+        "hash": ("key", F.col("field"), "value"),
+        "zset": (None, F.col("member"), "score"),
+        "string": ("key", F.lit(""), "value"),
+    }[kind]
+    name = F.col(slot) if slot else F.concat(F.lit("realtime:topn:"), F.unix_millis("window_end").cast("string"))
+    return records.select(name.alias("slot"), "key", F.lit(kind).alias("kind"), field.cast("string").alias("field"),
+                          F.col(value).cast("bigint").alias("value"), "ttl_seconds")
+
+
 def latest_pv_uv(pv_uv_rows: DataFrame, n: int = 20) -> DataFrame:
     """The newest ``n`` page-view rows (a distributed top-k, no full sort)."""
     return (pv_uv_rows.orderBy(F.col("window_end").desc(), F.col("cms_type").asc(), F.col("cms_id").asc())

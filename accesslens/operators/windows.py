@@ -130,10 +130,3 @@ def late_event_audit(events: DataFrame, delay_seconds: int = 5, arrival_col: str
     return (flagged.groupBy(w.start.alias("window_start"), w.end.alias("window_end"))
             .agg(F.count(F.lit(1)).alias("events"),
                  F.count(F.when(F.col("late"), 1)).alias("late_events")))
-
-
-def drop_late_events(events: DataFrame, delay_seconds: int = 5, arrival_col: str = "kafka_ts",
-                     duration: str = config.MINUTE, arrivals: DataFrame | None = None) -> DataFrame:
-    """Batch replay of the stream's late-row rule: events whose window had closed on arrival go."""
-    return (flag_late_events(events, delay_seconds, arrival_col, duration, arrivals=arrivals)
-            .where(~F.col("late")).drop("late"))

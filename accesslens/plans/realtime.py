@@ -140,16 +140,25 @@ def decoded_with_arrival(spark: SparkSession, base: str, tz: str = config.LOCAL_
                                       keep_cols=TOPIC_KEYS + ["kafka_ts"])
 
 
-def watermark_late_drop(spark: SparkSession, base: str, tz: str = config.LOCAL_TZ, delay_seconds: int = 5) -> DataFrame:
-    """Content events that a 5-second watermark still admits, replayed in arrival order.
+def combined_item_traffic(spark: SparkSession, base: str, running_day: str | None = None,
+                          tz: str = config.LOCAL_TZ) -> DataFrame:
+    """Daily hits, visitors and bytes per content item, from stored days and from the stream.
 
-    An event is dropped when, at its arrival, the largest event time seen so
-    far minus the delay has reached the end of its 1-minute window.
+    Days before ``running_day`` (by default the last stored one) come from the
+    cleaned table, from which only their folders are read; that day and later
+    ones come from the cleaned topic. So no day mixes both layers.
     """
-    ev = events.select_stream_content(decoded_with_arrival(spark, base, tz))
-    return windows.drop_late_events(ev, delay_seconds, "kafka_ts",
-                                    arrivals=_arrivals(spark, base)).select(
-        *TOPIC_KEYS, "kafka_ts", *events.EVENT_FIELDS)
+    stored = scan_clean_parquet(spark, base)
+    if running_day is None:
+        running_day = stored.agg(F.max("day")).first()[0] or ""
+    live = decoded_clean_topic(spark, base, tz).withColumn("day", F.date_format(F.from_utc_timestamp("ts", tz), "yyyyMMdd"))
+    columns = ["day", "cms_type", "cms_id", "ip", "traffic"]
+    rows = (stored.where(F.col("day") < running_day).select(F.lit("batch").alias("layer"), *columns)
+            .unionByName(live.where(F.col("day") >= running_day).select(F.lit("stream").alias("layer"), *columns)))
+    per_visitor = (events.select_stream_content(rows).groupBy("day", "cms_type", "cms_id", "layer", "ip")
+                   .agg(F.count("*").alias("hits"), F.sum("traffic").alias("traffic")))
+    return per_visitor.groupBy("day", "cms_type", "cms_id", "layer").agg(
+        F.sum("hits").alias("hits"), F.count("ip").alias("visitors"), F.sum("traffic").alias("traffic"))
 
 
 def latest_pv_uv(spark: SparkSession, base: str, n: int = 20, tz: str = config.LOCAL_TZ) -> DataFrame:

@@ -12,11 +12,15 @@ ttl_seconds)`` for strings.  Two destinations:
   computed with a window partitioned by the group, a distributed step.
 * ``write_with_client``: pushes records to a live store through a client
   made once per partition (for example a Redis client with a pipeline).
+* ``write_slots``: the same for streams. The live store remembers which batch
+  wrote a slot and under which keys.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby, islice
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -83,3 +87,42 @@ def write_with_client(records: DataFrame, client_factory: Callable[[], object],
         pipe.execute()
 
     records.foreachPartition(push)
+
+
+def write_slots(records: DataFrame, client_factory: Callable[[], object], batch_id: int) -> None:
+    """Put a batch's slot records (``serving.slot_records``) into a live store.
+
+    Beside each slot the store keeps a note ``{slot}:written`` with the batch that
+    wrote it and its keys. A batch that is not newer than the note changes nothing,
+    so replays are harmless; a newer one deletes all the slot's earlier keys first,
+    so a leaderboard that is gone does not linger. Slots go out in transactions of
+    many, each slot whole. The client needs ``mget`` and a transactional
+    ``pipeline()``, as a redis-py client has. The notes expire with the records.
+    """
+
+    def push(rows: Iterator) -> None:
+        client = client_factory()
+        slots = ((slot, list(own)) for slot, own in groupby(rows, lambda r: r["slot"]))
+        while some := list(islice(slots, SENT_AT_ONCE)):
+            notes = client.mget([f"{slot}:written" for slot, _ in some])
+            pipe = client.pipeline()
+            for (slot, own), note in zip(some, notes):
+                earlier = json.loads(note) if note else {"batch": -1, "keys": []}
+                if earlier["batch"] >= batch_id:
+                    continue
+                keys = sorted({r["key"] for r in own})
+                pipe.delete(*sorted({*keys, *earlier["keys"]}))
+                for r in own:
+                    if r["kind"] == "hash":
+                        pipe.hset(r["key"], r["field"], r["value"])
+                    elif r["kind"] == "zset":
+                        pipe.zadd(r["key"], {r["field"]: r["value"]})
+                    else:
+                        pipe.set(r["key"], r["value"])
+                for key in keys:
+                    pipe.expire(key, int(own[0]["ttl_seconds"]))
+                pipe.set(f"{slot}:written", json.dumps({"batch": batch_id, "keys": keys}))
+                pipe.expire(f"{slot}:written", int(own[0]["ttl_seconds"]))
+            pipe.execute()
+
+    records.repartition("slot").sortWithinPartitions("slot").foreachPartition(push)

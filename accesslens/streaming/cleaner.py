@@ -41,6 +41,23 @@ def start_stream_clean_job(raw_stream: DataFrame, regions: DataFrame, checkpoint
                                 headers=keep_cols, trigger=trigger)
 
 
+def start_dead_letter_job(raw_stream: DataFrame, checkpoint: str, dead_topic_path: str | None = None,
+                          kafka_options: dict | None = None, tz: str = config.LOCAL_TZ,
+                          prefix: str = config.SITE_PREFIX, trigger: dict | None = None,
+                          keep_cols: list[str] | None = None):
+    """Publish the messages that the cleaner drops to a topic of their own, each with its reason.
+
+    Key and value are the message's own, unchanged, so it can be replayed from
+    there. Whether a message is dropped is decided by the cleaner's own rules,
+    so with the same ``tz`` and ``prefix`` each message goes to exactly one of
+    the two topics.
+    """
+    headers = [*(keep_cols or TOPIC_KEYS), "reason"]
+    dropped = events.message_outcomes(raw_stream, tz, prefix).where("reason is not null")
+    return topic.publish_stream(dropped.withColumnRenamed("msg_key", "key"), checkpoint, path=dead_topic_path,
+                                kafka_options=kafka_options, headers=headers, trigger=trigger)
+
+
 def start_log_ingest(log_stream: DataFrame, checkpoint: str, raw_topic_path: str | None = None,
                      kafka_options: dict | None = None, trigger: dict | None = None):
     """Publish every collected line unchanged to the raw topic, tagged with its log type."""

@@ -31,7 +31,9 @@ from pyspark.sql import functions as F
 from accesslens import config
 from accesslens.operators import events, serving
 from accesslens.operators.windows import hot_content_topn
-from accesslens.sinks.kv import UpsertLog, write_with_client
+from accesslens.sources import topics
+from accesslens.streaming import cleaner
+from accesslens.sinks.kv import UpsertLog, write_slots
 
 MINUTE_US = 60_000_000
 # Largest set of touched minutes or windows that is broadcast; beyond it the
@@ -45,12 +47,13 @@ ROWS_PER_TOUCHED_MINUTE = 9
 
 def _hint(small: DataFrame, broadcast_ok: bool) -> DataFrame:
     return F.broadcast(small) if broadcast_ok else small
-PARTIALS_SCHEMA = "minute timestamp, cms_type string, cms_id bigint, ip string, hits bigint, hour string, batch int"
+#: What partials count visits by, beside the minute.
+VISIT_COLUMNS = "cms_type string, cms_id bigint, ip string"
 
 
 def visit_partials(batch: DataFrame) -> DataFrame:
-    """Per-minute visit partials of a batch of decoded events."""
-    return (batch.groupBy(F.window("ts", config.MINUTE).start.alias("minute"), "cms_type", "cms_id", "ip")
+    """Per-minute visit partials of a batch of decoded events, by all columns but their time."""
+    return (batch.groupBy(F.window("ts", config.MINUTE).start.alias("minute"), *[c for c in batch.columns if c != "ts"])
             .agg(F.count(F.lit(1)).alias("hits"))
             .withColumn("hour", F.date_format("minute", "yyyyMMddHH")))
 
@@ -62,8 +65,9 @@ def _content(df: DataFrame) -> DataFrame:
 class MinuteStore:
     """The partials table: a folder per hour, and in it one per batch."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, columns: str = VISIT_COLUMNS):
         self.path = path.rstrip("/")
+        self.schema = f"minute timestamp, {columns}, hits bigint, hour string, batch int"
 
     def append(self, partials: DataFrame, batch_id: int) -> None:
         (partials.withColumn("batch", F.lit(int(batch_id))).write.mode("overwrite")
@@ -82,8 +86,8 @@ class MinuteStore:
                 .distinct().withColumn("hour", F.date_format("minute", "yyyyMMddHH")))
         hours = [r.hour for r in span.select("hour").distinct().collect()]  # an hour each, not an event
         if not hours:
-            return spark.createDataFrame([], PARTIALS_SCHEMA)
-        stored = (spark.read.schema(PARTIALS_SCHEMA).option("basePath", self.path)
+            return spark.createDataFrame([], self.schema)
+        stored = (spark.read.schema(self.schema).option("basePath", self.path)
                   .parquet(f"{self.path}/hour={{{','.join(sorted(hours))}}}"))
         return stored.join(_hint(span, broadcast_ok), ["hour", "minute"], "left_semi")
 
@@ -109,11 +113,13 @@ class WindowMetricsBatch:
     """``foreachBatch`` handler: append partials, recompute touched windows, log results.
 
     With a ``client_factory`` the batch's serving records are also pushed to
-    a live key-value store (``kind`` 'hash', 'zset' or 'string').
+    a live key-value store. ``kind`` says what they are ('hash', 'zset' or
+    'string'); without it they are slot records already.
     """
 
-    def __init__(self, root: str, compute: Callable[..., dict], client_factory=None, kind: str | None = None):
-        self.minutes = MinuteStore(f"{root}/partials")
+    def __init__(self, root: str, compute: Callable[..., dict], client_factory=None, kind: str | None = None,
+                 columns: str = VISIT_COLUMNS):
+        self.minutes = MinuteStore(f"{root}/partials", columns)
         self.root = root
         self.compute = compute
         self.client_factory = client_factory
@@ -131,7 +137,8 @@ class WindowMetricsBatch:
             for name, (keys, rows) in self.compute(spark, self.minutes, touched, cached, broadcast_ok).items():
                 UpsertLog(f"{self.root}/{name}", keys).append(rows, batch_id)
                 if name == "serving" and self.client_factory is not None:
-                    write_with_client(rows, self.client_factory, self.kind, replace_keys=self.kind == "zset")
+                    slots = serving.slot_records(rows, self.kind) if self.kind else rows
+                    write_slots(slots, self.client_factory, batch_id)
         finally:
             for df in cached:
                 df.unpersist()
@@ -194,6 +201,20 @@ def _online_compute(tz: str):
     return compute
 
 
+def _live_compute(tz: str, n: int):
+    """All three serving metrics of the touched windows, as one set of slot records."""
+    parts = {"hash": _pv_uv_compute(tz), "zset": _hot_compute(tz, n), "string": _online_compute(tz)}
+
+    def compute(spark, store: MinuteStore, touched: DataFrame, cached: list, broadcast_ok: bool) -> dict:
+        records = None
+        for kind, metric in parts.items():
+            _, rows = metric(spark, store, touched, cached, broadcast_ok)["serving"]
+            rows = serving.slot_records(rows, kind)
+            records = rows if records is None else records.unionByName(rows)
+        return {"serving": (["slot"], records)}
+    return compute
+
+
 def _active_compute(spark, store: MinuteStore, touched: DataFrame, cached: list, broadcast_ok: bool) -> dict:
     parts = store.read_minutes(spark, touched, 0, broadcast_ok).where(F.col("ip").isNotNull() & (F.col("ip") != ""))
     counts = (parts.groupBy(F.col("minute").alias("window_start")).agg(F.count_distinct("ip").alias("online_count"))
@@ -201,6 +222,13 @@ def _active_compute(spark, store: MinuteStore, touched: DataFrame, cached: list,
     return {"results": (["window_start"], counts)}
 
 
+def _region_compute(spark, store: MinuteStore, touched: DataFrame, cached: list, broadcast_ok: bool) -> dict:
+    counts = (store.read_minutes(spark, touched, 0, broadcast_ok).groupBy(F.col("minute").alias("window_start"), "city", "ip")
+              .agg(F.sum("hits").alias("hits")).groupBy("window_start", "city").agg(F.sum("hits").alias("pv"), F.count("ip").alias("uv"))
+              .withColumn("window_end", F.col("window_start") + F.make_dt_interval(mins=F.lit(1))))
+    return {"results": (["window_start"], counts)}
+
+
 def decoded_stream(topic_stream: DataFrame, tz: str = config.LOCAL_TZ) -> DataFrame:
     """Decoded cleaned-topic events with event time and the 5-second watermark."""
     return (events.decode_clean_events(topic_stream, tz, keep_cols=["kafka_partition", "kafka_offset"])
@@ -238,6 +266,36 @@ def start_online_users_job(topic_stream: DataFrame, root: str, tz: str = config.
     return _start(ev.select("ts", "cms_type", "cms_id", "ip"), handler, f"{root}/checkpoint", trigger)
 
 
+def start_live_metrics(topic_stream: DataFrame, root: str, tz: str = config.LOCAL_TZ, n: int = config.TOP_N,
+                       trigger: dict | None = None, client_factory=None):
+    """Page views and visitors, hot content and online users from one stream into one store.
+
+    A batch's results of all metrics are written together. ``root`` holds both the
+    checkpoint and the counts so far, so a live store must be given a new ``root``
+    only once its earlier records have expired.
+    """
+    ev = decoded_stream(topic_stream, tz)
+    handler = WindowMetricsBatch(root, _live_compute(tz, n), client_factory)
+    return _start(ev.select("ts", "cms_type", "cms_id", "ip"), handler, f"{root}/checkpoint", trigger)
+
+
+def run_live_layer(raw_stream: DataFrame, regions: DataFrame, root: str, tz: str = config.LOCAL_TZ,
+                   prefix: str = config.SITE_PREFIX, n: int = config.TOP_N, client_factory=None) -> DataFrame:
+    """Bring the whole real-time layer up to date with the raw topic.
+
+    Cleans the new raw messages into the cleaned topic, then updates every serving
+    record that they change. Both stages have checkpoints below ``root``; the next
+    run goes on where this one ended, also if it was stopped half way. Returns the
+    store's records: ``key, kind, field, value, ttl_seconds``.
+    """
+    spark, now = raw_stream.sparkSession, {"availableNow": True}
+    cleaner.run_to_end(cleaner.start_stream_clean_job(raw_stream, regions, f"{root}/clean-checkpoint",
+                                                      clean_topic_path=f"{root}/clean-topic", tz=tz, prefix=prefix, trigger=now))
+    clean = topics.read_topic_stream(spark, path=f"{root}/clean-topic")
+    cleaner.run_to_end(start_live_metrics(clean, f"{root}/live", tz, n, now, client_factory))
+    return serving_records(spark, f"{root}/live", ["slot"]).drop("slot")
+
+
 def start_active_users_job(topic_stream: DataFrame, root: str, tz: str = config.LOCAL_TZ, trigger: dict | None = None):
     """Distinct visitors of every minute; a result log only, without serving records."""
     ev = decoded_stream(topic_stream, tz)
@@ -245,6 +303,14 @@ def start_active_users_job(topic_stream: DataFrame, root: str, tz: str = config.
                   f"{root}/checkpoint", trigger)
 
 
+def start_region_traffic_job(topic_stream: DataFrame, root: str, tz: str = config.LOCAL_TZ, trigger: dict | None = None,
+                             unknown: str = config.UNKNOWN_REGION):
+    """Page views and visitors of every minute and region; events without a label count as unknown."""
+    city = F.when(F.col("city") != "", F.col("city")).otherwise(F.lit(unknown))
+    ev = decoded_stream(topic_stream, tz).select("ts", city.alias("city"), "ip")
+    return _start(ev, WindowMetricsBatch(root, _region_compute, columns="city string, ip string"), f"{root}/checkpoint", trigger)
+
+
 def results(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
     """A metric job's current results."""
     return UpsertLog(f"{root}/results", keys).state(spark)

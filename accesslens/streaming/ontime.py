@@ -71,6 +71,18 @@ def all_events(topic_stream: DataFrame, tz: str = config.LOCAL_TZ) -> DataFrame:
     return decoded.select("ts", "cms_type", "cms_id", "ip")
 
 
+def drop_late_events(events_stream: DataFrame, duration: str = config.MINUTE) -> DataFrame:
+    """A watermarked stream without the events whose window had closed when they arrived.
+
+    Spark drops late rows only ahead of a stateful step. Here that step keeps the
+    first event of each topic position per window, so re-delivered ones go too;
+    events pass as they arrive, and a window's positions are forgotten once it closes.
+    """
+    # Inside a struct the event's own time no longer carries the watermark; its window does.
+    windowed = events_stream.select(F.struct("*").alias("event"), F.window("ts", duration).alias("window"), "kafka_partition", "kafka_offset")
+    return windowed.dropDuplicates(["window", "kafka_partition", "kafka_offset"]).select("event.*")
+
+
 def start_append(rows: DataFrame, path: str, checkpoint: str, trigger: dict | None = None):
     """Append closed windows to a Parquet folder."""
     writer = (rows.writeStream.format("parquet").outputMode("append")

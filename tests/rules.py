@@ -179,7 +179,7 @@ def csv_split(s: str) -> list[str]:
     for f in fields:
         t = f.strip(WS)
         if len(t) >= 2 and t[0] == '"' and t[-1] == '"':
-            t = t[1:-1].replace('""', '"')
+            t = t[1:-1].replace('""', '"').strip(WS)
         out.append(t)
     return out
 

@@ -209,5 +209,3 @@ def test_late_event_audit_matches_arrival_replay(spark, warehouse):
     exp = w.groupby(["window_start", "window_end"]).agg(events=("late", "size"), late_events=("late", "sum"))
     got = _rows(realtime.late_event_audit(spark, warehouse), "window_start", "window_end", "events", "late_events")
     assert got == sorted((_naive((*k, *r)) for k, r in zip(exp.index, exp.itertuples(index=False))), key=repr)
-    kept = realtime.watermark_late_drop(spark, warehouse).count()
-    assert kept == int((~dec.late).sum())
