@@ -129,7 +129,7 @@ def test_no_day_mixes_stored_and_streamed_traffic(spark, sf0001, running_day):
     assert {(x.day, x.cms_type, x.cms_id, x.layer): (x.hits, x.visitors, x.traffic) for x in found} == expected
 
 
-def test_region_traffic_and_late_rows_of_streams(spark, sf0001):
+def test_region_traffic_of_a_stream(spark, sf0001):
     folder, root = scratch_dir(spark, "region-topic"), scratch_dir(spark, "region-job")
     topic = tables.read_table(spark, sf0001, "clean_topic").orderBy("kafka_ts").coalesce(1)
     topic.write.option("maxRecordsPerFile", 150).parquet(folder)
@@ -142,12 +142,15 @@ def test_region_traffic_and_late_rows_of_streams(spark, sf0001):
     found = metrics.results(spark, root, ["window_start"]).collect()
     assert {(x.window_start, x.city): (x.pv, x.uv) for x in found} == {k: (n, visitors[k]) for k, n in views.items()}
 
-    kept = ontime.drop_late_events(metrics.decoded_stream(stream))
-    cleaner.run_to_end(ontime.start_append(kept, f"{root}/kept", f"{root}/kept-checkpoint", {"availableNow": True}))
-    admitted, every = spark.read.parquet(f"{root}/kept"), decoded.count()
-    assert 0.9 * every < admitted.count() < every
-    # What never came behind an earlier batch's last event is not late.
-    place = ["kafka_partition", "kafka_offset"]
-    arrival = realtime.decoded_with_arrival(spark, sf0001).toPandas().sort_values("kafka_ts")
-    surely = arrival[arrival.ts >= arrival.ts.cummax()]
-    assert set(map(tuple, surely[place].to_numpy())) <= set(map(tuple, admitted.select(place).collect()))
+
+def test_streams_drop_what_comes_after_its_window_closed(spark):
+    """Made-up events in four arrivals, each a run of its own; the third also brings late and repeated ones."""
+    folder, root = scratch_dir(spark, "late-topic"), scratch_dir(spark, "late-job")
+    schema = "ts timestamp, kafka_partition int, kafka_offset long"
+    for i, arrival in enumerate((["10:00:30", "10:05:00"], ["10:05:10"], ["10:00:40", "10:05:20", "10:05:20"], ["10:09:00"])):
+        rows = spark.createDataFrame([(f"2024-03-10 {t}", len(set(arrival[: j + 1]))) for j, t in enumerate(arrival)], "t string, n long")
+        rows.select(F.to_timestamp("t").alias("ts"), F.lit(0).alias("kafka_partition"), (F.col("n") + 10 * i).alias("kafka_offset")).coalesce(1).write.mode("append").parquet(folder)
+        stream = spark.readStream.schema(schema).parquet(folder).withWatermark("ts", "5 seconds")
+        cleaner.run_to_end(ontime.start_append(ontime.drop_late_events(stream), f"{root}/kept", f"{root}/checkpoint", {"availableNow": True}))
+    kept = spark.read.parquet(f"{root}/kept").orderBy("ts").collect()
+    assert [x.ts.strftime("%H:%M:%S") for x in kept] == ["10:00:30", "10:05:00", "10:05:10", "10:05:20", "10:09:00"]
