@@ -40,6 +40,8 @@ der die und nicht eine einer schen lich lichkeit keit heit ung ungen schaft wiss
 sprache schule recht arbeit versicherung entwicklung verantwortung zwischen deutsch pflicht berg aus auch durch nach ver be ge
 les des une pour dans avec sur elle nous plus gouvernement nationale quelque aujourd ment tion aux eux que los las para como
 pero desde entre cuando tambien ciudad gobierno desarrollo mente cion dad""".split()
+#: Up to so many spans go to the texts; beyond that texts and spans are shuffled together.
+SENT_SPANS = 500_000
 #: What the network sees at once: characters before a part of a candidate, of it, and after it.
 BEFORE, WITHIN, AFTER = 16, 32, 8
 WINDOW = BEFORE + WITHIN + AFTER
@@ -330,9 +332,10 @@ def blank_secrets(docs: DataFrame, examples: int = 4000, recall: float = 0.98) -
     All rows and columns stay; ``n_chars``, if there, follows the new text.
     """
     rows, row = with_row_ids(docs, "secret-input")
-    spans = secret_spans(rows.select(row, "text"), examples, recall).where(F.size("spans") > 0)
     found = free_name(rows.columns, "secret_spans")
-    joined = rows.join(spans.withColumnRenamed("spans", found), row, "left")
+    spans = staged(secret_spans(rows.select(row, "text"), examples, recall).where(F.size("spans") > 0), "secret-spans")
+    few = (spans.agg(F.sum(F.size("spans"))).first()[0] or 0) <= SENT_SPANS
+    joined = rows.join(F.broadcast(spans.withColumnRenamed("spans", found)) if few else spans.withColumnRenamed("spans", found), row, "left")
     text = F.when(F.col(found).isNull(), F.col("text")).otherwise(without_spans("text", found))
     new = {"text": text} | ({"n_chars": F.when(F.col(found).isNull(), F.col("n_chars")).otherwise(F.length(text))} if "n_chars" in docs.columns else {})
     return joined.withColumns(new).select(docs.columns)
