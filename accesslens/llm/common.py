@@ -10,6 +10,8 @@ from accesslens.session import scratch_dir
 
 #: A key is hot if it has more than one part in so many of all rows.
 HOT_PART = 1000
+#: Row numbers that are sent to all tasks at most.
+SENT_ROWS = 1_000_000
 
 
 def read_documents(spark: SparkSession, base: str, name: str = "documents") -> DataFrame:
@@ -54,6 +56,16 @@ def with_row_ids(docs: DataFrame, name: str) -> tuple[DataFrame, str]:
     return staged(docs.withColumn(row, F.monotonically_increasing_id()), name), row
 
 
+def keep_rows(rows: DataFrame, row: str, kept: DataFrame) -> DataFrame:
+    """The rows of a ``with_row_ids`` table whose numbers are in ``kept``, without the number.
+
+    Only the numbers are shuffled to find the rows that go. If those are few
+    enough to be sent to all tasks, the texts stay where they lie.
+    """
+    gone = staged(rows.select(row).join(kept, row, "left_anti"), "dropped-rows")
+    return rows.join(F.broadcast(gone) if gone.count() <= SENT_ROWS else gone, row, "left_anti").drop(row)
+
+
 def spread_join(large: DataFrame, small: DataFrame, key: str, rows: str) -> DataFrame:
     """Left join with a table that has one row per key, safe for hot keys.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from accesslens.llm.common import free_name, spread_join, staged, with_row_ids
+from accesslens.llm.common import keep_rows, spread_join, staged, with_row_ids
 
 # A white-space run that is not already one plain space.
 UNEVEN_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
@@ -59,6 +59,4 @@ def drop_duplicates(docs: DataFrame) -> DataFrame:
     rows, row = with_row_ids(docs, "dedup-input")
     digests = rows.select("doc_id", F.col(row).alias("row"),
                           F.unhex(F.sha2(normal_text(F.col("text")), 256)).alias("digest"))
-    kept = free_name(rows.columns, "kept_row")
-    keep = merge_runs(digests).select(F.col("keep_row").alias(kept))
-    return rows.join(keep, F.col(row) == F.col(kept), "left_semi").drop(row)
+    return keep_rows(rows, row, merge_runs(digests).select(F.col("keep_row").alias(row)))

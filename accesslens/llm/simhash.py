@@ -11,7 +11,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from accesslens.llm.common import free_name, spread_join, staged, with_row_ids
+from accesslens.llm.common import keep_rows, spread_join, staged, with_row_ids
 from accesslens.llm.components import connected_components
 
 BITS = 64
@@ -205,7 +205,6 @@ def drop_near_duplicates(docs: DataFrame, words: int = 4, errors: int = 4) -> Da
     rows, row = with_row_ids(docs, "simhash-input")
     marked = staged(rows.select("doc_id", F.col(row).alias("row"),
                                 simhash_of(words)(F.col("text").cast("binary")).alias("fingerprint")), "simhashes")
-    kept = free_name(rows.columns, "kept_row")
     keep = (spread_join(marked, _groups(marked, errors), "fingerprint", "rows")
-            .where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component").agg(F.min("row").alias(kept)))
-    return rows.join(keep.select(kept), F.col(row) == F.col(kept), "left_semi").drop(row)
+            .where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component").agg(F.min("row").alias(row)))
+    return keep_rows(rows, row, keep.select(row))
