@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import heapq
 import os
+from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
-from accesslens.llm.common import staged
-
 #: Ids of the words met last are kept, up to so many words in each Python worker.
 KEPT_WORDS = 400_000
-PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
+PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
 def still_used(known: dict, now: set) -> dict:
@@ -100,33 +101,6 @@ def blocks(values: pa.Array, most: int = 2_000_000) -> Iterator[tuple[int, list[
         yield start, block
 
 
-def cut(n: int, capacity: int, grain: int) -> list[int]:
-    """Where the pieces of a document of ``n`` ids start: full windows first, then small pieces."""
-    full = n - n % capacity
-    return [*range(0, full, capacity), *range(full, n, grain)]
-
-
-def pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int, grain: int) -> DataFrame:
-    """The pieces of every document's ids, followed by ``end_id``."""
-    end = np.array([end_id], "<u4").tobytes()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tokenizer(tokenizer_path)
-        for batch in batches:
-            for first, texts in blocks(batch.column(1)):
-                names, rows = batch.column(0)[first : first + len(texts)].to_pylist(), []
-                for name, ids in zip(names, encoder.encode(texts)):
-                    ids += end
-                    n = len(ids) // 4
-                    starts = cut(n, capacity, grain)
-                    rows += [(name, a, b - a, ids[4 * a : 4 * b], n) for a, b in zip(starts, [*starts[1:], n])]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, pa.binary() if i == 3 else pa.int64()) for i, c in enumerate(zip(*rows))],
-                    names=["doc_id", "start", "length", "ids", "doc_tokens"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, PIECES)
-
-
 def differencing(lengths: np.ndarray, windows: int) -> tuple[np.ndarray, int]:
     """Karmarkar-Karp: the window of each length, and the fullest window's sum.
 
@@ -166,64 +140,91 @@ def differencing(lengths: np.ndarray, windows: int) -> tuple[np.ndarray, int]:
     return window[: len(lengths)], int(sums[last][0])
 
 
-def balance(lengths: np.ndarray, capacity: int) -> np.ndarray:
-    """The window of each length; one more window as long as any is over ``capacity``."""
-    windows = max(1, -(-int(lengths.sum()) // capacity))
-    while True:
+def balance(lengths: np.ndarray, capacity: int) -> list[list[tuple[int, int, int]]]:
+    """Deal items over near-equal windows of at most ``capacity``: (item, start, length) by window.
+
+    If the fullest window is over ``capacity``, there is one more window. What is
+    too much even then is cut off the longest item of its window and goes where
+    it fits best, so most items stay whole and few windows have much padding.
+    """
+    least = max(1, -(-int(lengths.sum()) // capacity))
+    for windows in (least, least + 1):
         window, fullest = differencing(lengths, windows)
         if fullest <= capacity:
-            return window
-        windows += 1
-
-
-def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 1, capacity: int = 2048, grain: int = 256,
-         group: int = 2048) -> DataFrame:
+            break
+    dealt: list[list[tuple[int, int, int]]] = [[] for _ in range(windows)]
+    room, ends = [capacity] * windows, []
+    for i in np.argsort(lengths, kind="stable").tolist():  # so a window's longest item comes last
+        w, n = int(window[i]), int(lengths[i])
+        fits = min(n, room[w])
+        if fits:
+            dealt[w].append((i, 0, fits))
+            room[w] -= fits
+        if fits < n:
+            ends.append((n - fits, i, fits))
+    free = sorted((r, w) for w, r in enumerate(room) if r)
+    for n, i, start in sorted(ends, reverse=True):
+        while n:
+            r, w = free.pop(min(bisect_left(free, (n, 0)), len(free) - 1))
+            fits = min(n, r)
+            dealt[w].append((i, start, fits))
+            start, n = start + fits, n - fits
+            if r > fits:
+                insort(free, (r - fits, w))
+    return [d for d in dealt if d]
+
+
+def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 1, capacity: int = 2048, group: int = 512) -> DataFrame:
     """Deal the token ids of all documents over sequences of at most ``capacity``.
 
     Takes ``doc_id, text``; a null or empty text has only ``end_id``. Full
-    windows of a document are sequences of their own. The rest is cut into
-    pieces of at most ``grain`` ids, which random groups of about ``group``
-    pieces balance over near-equal windows. Returns a row per piece: ``doc_id,
+    windows of a document are sequences of their own. What is left of ``group``
+    documents that are stored together is balanced over near-equal windows; few
+    of these ends are cut, most of them once. Returns a row per piece: ``doc_id,
     start, length, ids, doc_tokens, sequence_id, offset``; the pieces of a
     sequence, by ``offset``, are its tokens. ``ids`` holds little-endian unsigned
     32-bit numbers. Repeated ids and rows are documents like any other. An empty
     table gives no pieces.
+
+    Each task packs the documents that it reads, so nothing is shuffled. Sequences
+    depend on the order of the rows: read them from a stored table.
     """
-    cuts = staged(pieces(docs, tokenizer_path, end_id, capacity, grain)
-                  .withColumn("piece", F.monotonically_increasing_id()), "token-pieces")
-    full, rest = cuts.where(F.col("length") == capacity), cuts.where(F.col("length") < capacity)
-    groups = max(1, round(rest.count() / group))
+    end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Rows come sorted by group, so one group is held at a time.
-        held: list[pa.RecordBatch] = []
+        encoder = tokenizer(tokenizer_path)
+        number = count(TaskContext.get().partitionId() << 33)
+        rest: list[tuple[int | None, int, bytes, int]] = []  # document, start, ids, its tokens
+
+        def sequences() -> Iterator[tuple]:
+            for window in balance(np.array([len(r[2]) // 4 for r in rest]), capacity) if rest else []:
+                sequence, offset = next(number), 0
+                for i, a, n in window:
+                    name, start, ids, total = rest[i]
+                    yield name, start + a, n, ids[4 * a : 4 * (a + n)], total, sequence, offset
+                    offset += n
+            rest.clear()
+
         for batch in batches:
-            keys = batch.column(batch.num_columns - 1).to_numpy()
-            bounds = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), len(keys)]
-            for a, b in zip(bounds, bounds[1:]):
-                if held and b > a and held[0].column(held[0].num_columns - 1)[0].as_py() != keys[a]:
-                    yield sequences(held)
-                    held = []
-                if b > a:
-                    held.append(batch.slice(a, b - a))
-        if held:
-            yield sequences(held)
-
-    def sequences(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-        rows = pa.Table.from_batches(held).sort_by("piece").combine_chunks()
-        lengths, names = rows["length"].to_numpy(), rows["piece"].to_numpy()
-        window = balance(lengths, capacity)
-        order = np.argsort(window, kind="stable")
-        sizes, at = lengths[order], window[order]
-        before = np.cumsum(sizes) - sizes
-        first = np.searchsorted(at, at)  # of each row's window
-        out = rows.select(["doc_id", "start", "length", "ids", "doc_tokens"]).take(pa.array(order))
-        # A sequence is named after its first piece.
-        out = out.append_column("sequence_id", pa.array(names[order][first])).append_column("offset", pa.array(before - before[first]))
-        return out.combine_chunks().to_batches()[0]
-
-    key = F.pmod(F.xxhash64("piece"), F.lit(groups))
-    dealt = rest.withColumn("part", key).repartition("part").sortWithinPartitions("part")
-    packed = dealt.mapInArrow(run, PIECES + ", sequence_id long, offset long")
-    return packed.union(full.select("doc_id", "start", "length", "ids", "doc_tokens", F.col("piece").alias("sequence_id"),
-                                    F.lit(0).cast("long").alias("offset")))
+            for first, texts in blocks(batch.column(1)):
+                rows: list[tuple] = []
+                for name, ids in zip(batch.column(0)[first : first + len(texts)].to_pylist(), encoder.encode(texts)):
+                    ids += end
+                    n = len(ids) // 4
+                    full = n - n % capacity
+                    rows += [(name, a, capacity, ids[4 * a : 4 * (a + capacity)], n, next(number), 0) for a in range(0, full, capacity)]
+                    if full < n:
+                        rest.append((name, full, ids[4 * full :], n))
+                    if len(rest) == group:
+                        rows += sequences()
+                if rows:
+                    yield piece_rows(rows)
+        if rest:
+            yield piece_rows(list(sequences()))
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, PIECES)
+
+
+def piece_rows(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if i == 3 else pa.int64()) for i, c in enumerate(zip(*rows))],
+                                      names=[c.split()[0] for c in PIECES.split(", ")])

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from accesslens.llm import (byte_bpe, chat_format, exact_dedup, fingerprints, packing, secret_scan, simhash, substrings,
                             toxicity, url_filters)
+from accesslens.llm.common import read_documents
 from accesslens.llm.queries import packed_sequences, vocabulary
 
 WORDS = "the of stone river idea Éclair naïve 日本 it's ok, end. 42 a_b x".split()
@@ -99,7 +100,7 @@ def test_packing_holds_every_id_once(unique):
     path = vocabulary("word_bpe_49k.json")
     model = Tokenizer.from_file(path)
     model.encode_special_tokens = True
-    pieces = packing.pack(unique, path, capacity=256, grain=32, group=50).toPandas()
+    pieces = packing.pack(unique, path, capacity=256, group=50).toPandas()
     for row in unique.collect():
         ids = np.array(model.encode(row.text or "", add_special_tokens=False).ids + [1], "<u4")
         at = 0
@@ -114,10 +115,24 @@ def test_packing_holds_every_id_once(unique):
 def test_packing_checksums(unique, tmp_path):
     unique.write.parquet(f"{tmp_path}/documents.parquet")
     found = {(r.doc_id, r.start): r.ids_crc32 for r in packed_sequences(unique.sparkSession, str(tmp_path)).collect()}
-    pieces = packing.pack(unique, vocabulary("word_bpe_49k.json")).collect()
+    pieces = packing.pack(read_documents(unique.sparkSession, str(tmp_path)), vocabulary("word_bpe_49k.json")).collect()
     assert found == {(p.doc_id, p.start): zlib.crc32(p.ids) for p in pieces}
 
 
+def test_packing_keeps_documents_together():
+    r = np.random.default_rng(3)
+    for lengths in (r.integers(1, 2048, 512), np.minimum(r.lognormal(6.3, 0.9, 512).astype(int) + 1, 2047), np.full(512, 1100), np.array([5])):
+        windows = packing.balance(lengths, 2048)
+        assert max(sum(n for _, _, n in w) for w in windows) <= 2048
+        assert len(windows) <= -(-lengths.sum() // 2048) + 1
+        pieces = sorted(p for w in windows for p in w)
+        held = {i: [(a, n) for j, a, n in pieces if j == i] for i in range(len(lengths))}
+        for i, parts in held.items():
+            assert [a for a, _ in parts] == np.cumsum([0, *(n for _, n in parts[:-1])]).tolist() and sum(n for _, n in parts) == lengths[i]
+        if lengths[0] != 1100:  # of which only one fits in a window
+            assert np.mean([len(parts) <= 2 for parts in held.values()]) > 0.97
+
+
 def test_simhash_groups(unique):
     def plain(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", text.translate({i: i + 32 for i in range(65, 91)}))
