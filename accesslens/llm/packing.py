@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import heapq
 import os
+import string
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -15,7 +16,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 #: Ids of the words met last are kept, up to so many words in each Python worker.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 800_000
+#: ASCII punctuation; a run of it behind a word is a token sequence of its own.
+MARKS = string.punctuation.encode()
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -32,11 +35,14 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.model = Tokenizer.from_file(path)
         self.model.encode_special_tokens = True  # their names in a text are plain text
+        self.letters = Tokenizer(self.model.model)  # for words of lower-case letters, which need no other preparation
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         vocabulary = self.model.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -45,30 +51,30 @@ class WordTokenizer:
     def learn(self, words: list[bytes]) -> None:
         """Encode new words.
 
-        Words of Latin letters only, with or without a full stop or comma behind
-        them, are encoded in one go and in lower case; others one by one.
+        Latin letters, with or without punctuation behind them, are encoded in
+        lower case, all words in one go; other words one by one.
         """
-        stems: dict[bytes, bytes] = {}
-        others = [b".", b","]
+        stems: dict[bytes, tuple[bytes, bytes]] = {}
+        others = []
         for word in words:
-            low = word.lower()
-            stem = low[:-1] if low.endswith((b".", b",")) else low
+            stem = word.rstrip(MARKS)
             if stem.isalpha():  # in bytes: ASCII letters only
-                stems[word] = stem
+                stems[word] = stem.lower(), word[len(stem) :]
             elif (text := stem.decode("utf-8", "replace")).isalpha() and max(text) <= "\xff":
-                stems[word] = text.lower().encode()
+                stems[word] = text.lower().encode(), word[len(stem) :]
             else:
                 others.append(word)
-        new = [w for w in set(stems.values()) if w not in self.known]
-        ids = np.array(self.model.encode_batch_fast([b" ".join(new).decode()], add_special_tokens=False)[0].ids, "<u4")
+        letters, marks = map(set, zip(*stems.values())) if stems else (set(), set())
+        new = [w for w in letters if w not in self.known]
+        ids = np.array(self.letters.encode_batch_fast([b" ".join(new).decode()], add_special_tokens=False)[0].ids, "<u4")
         cuts = (np.flatnonzero(self.ends[ids]) + 1) * 4 if len(ids) else np.array([], int)  # a word's last token says that it is the last
         data, cuts = ids.tobytes(), [0, *cuts.tolist()]
         self.known.update(zip(new, [data[a:b] for a, b in zip(cuts, cuts[1:])], strict=True))
+        others += [m for m in marks if m not in self.known]
         for word, found in zip(others, self.model.encode_batch_fast([w.decode("utf-8", "replace") for w in others], add_special_tokens=False)):
             self.known[word] = np.array(found.ids, "<u4").tobytes()
-        for word, stem in stems.items():
-            ids = self.known[stem]
-            self.known[word] = ids + self.known[word[-1:]] if word.endswith((b".", b",")) else ids
+        for word, (stem, mark) in stems.items():
+            self.known[word] = self.known[stem] + self.known[mark] if mark else self.known[stem]
 
     def encode(self, texts: Iterable[bytes]) -> Iterator[bytes]:
         """The ids of each text."""
@@ -76,9 +82,9 @@ class WordTokenizer:
         words = set().union(*split)
         if len(self.known) > KEPT_WORDS:
             self.known = still_used(self.known, words)
-        new = [w for w in words if w not in self.known]
+        new = words.difference(self.known)
         if new:
-            self.learn(new)
+            self.learn(list(new))
         for words in split:
             yield b"".join(map(self.known.__getitem__, words))
 

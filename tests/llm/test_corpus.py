@@ -32,6 +32,7 @@ def texts():
     found = [None, "", " ", "a", "a  b\t\nc", "a b c", "\x1c x \x85y", "same " * 300, sentence(r, 3000)]
     found += [sentence(r, 200) for _ in range(10)]
     found += [found[-1]] * 3 + [found[-2] + " more", sentence(r, 50) + " " + shared, shared + "\n" + sentence(r, 80)]
+    found += ["Odd*** (marks) don't, dogs' !? Naïve### ÉCOLE'S. <|endoftext|> x'. ---"]
     return list(enumerate(found)) + [(None, "a"), (3, "a")]
 
 
