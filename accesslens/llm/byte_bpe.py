@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import heapq
 import re
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -25,6 +26,8 @@ SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u
 STRETCH = f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 #: Ids of the stretches met last are kept, up to so many in each Python worker.
 KEPT_STRETCHES = 400_000
+#: Words of more letters than this are merged one by one.
+LONG_WORD = 2000
 
 
 class MergeReplay:
@@ -41,6 +44,7 @@ class MergeReplay:
         self.width = len(self.vocabulary)
         pairs = {ranks[t[:i]] * self.width + ranks[t[i:]]: r
                  for t, r in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks}
+        self.merges = pairs
         self.pairs = np.array(sorted(pairs), np.int64)
         self.merged = np.array([pairs[p] for p in self.pairs.tolist()], np.int64)
         byte = np.arange(256)
@@ -116,6 +120,36 @@ class MergeReplay:
         alive = np.flatnonzero(token[:n] >= 0)
         return token[alive], np.searchsorted(alive, ends - lengths)
 
+    def replay_long(self, word: bytes) -> np.ndarray:
+        """Merge one long word, such as a line of a million equal signs; returns its ids.
+
+        A pair may stand in it many times, so the index is a heap of rank and
+        position, and the time hardly grows faster than the word.
+        """
+        n = len(word)
+        data = np.frombuffer(word, np.uint8).astype(np.int64)
+        pair = np.append(self.first[data[:-1] * 256 + data[1:]], -1)
+        token, into = array("i", self.single[data].tolist()), array("i", pair.tolist())
+        after, before = array("i", range(1, n + 1)), array("i", range(-1, n - 1))
+        found = np.flatnonzero(pair >= 0)
+        heap = np.sort(pair[found] * n + found).tolist()  # sorted, so a heap
+        while heap:
+            r, at = divmod(heapq.heappop(heap), n)
+            if into[at] != r:  # merged with something else since
+                continue
+            gone, left = after[at], before[at]
+            right = after[gone]
+            token[at], token[gone], into[at], into[gone], after[at] = r, -1, -1, -1, right
+            if right < n:
+                before[right] = at
+            for a, b in ((left, at), (at, right)):
+                if a >= 0 and b < n:
+                    into[a] = self.merges.get(token[a] * self.width + token[b], -1)
+                    if into[a] >= 0:
+                        heapq.heappush(heap, into[a] * n + a)
+        ids = np.array(token, np.int64)
+        return ids[ids >= 0]
+
     def learn(self, stretches: list[str]) -> None:
         """Find the ids of new stretches of text, and of the words in them."""
         words, parts = [], {}
@@ -126,6 +160,9 @@ class MergeReplay:
                 parts[s] = self.split(s)
         more = {w for p in parts.values() for w in p if w not in self.known}
         words += more.difference(words)
+        for word in [w for w in words if len(w) > LONG_WORD]:
+            self.known[word] = self.replay_long(word.encode()).astype(np.uint32).tobytes()
+        words = [w for w in words if len(w) <= LONG_WORD]
         if words:
             ids, starts = self.replay([w.encode() for w in words])
             data, cuts = ids.astype(np.uint32).tobytes(), [*(starts * 4).tolist(), len(ids) * 4]

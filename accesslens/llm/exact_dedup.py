@@ -48,7 +48,7 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     digests = staged(
         docs.select("doc_id", F.monotonically_increasing_id().alias("row"),
                     F.unhex(F.sha2(normal_text(F.col("text")), 256)).alias("digest")), "text-digests")
-    groups = merge_runs(digests).withColumn("rows", F.col("group_size"))
+    groups = staged(merge_runs(digests).withColumn("rows", F.col("group_size")), "text-groups")
     return spread_join(digests, groups, "digest", "rows").select(
         "doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))

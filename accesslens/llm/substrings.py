@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from accesslens.llm.common import staged
+from accesslens.llm.common import spread_join, staged
 from accesslens.llm.packing import blocks
 
 SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
@@ -192,8 +192,8 @@ def repeated_windows(docs: DataFrame, window: int = 35, seed: int = 12) -> DataF
                     names=["key", "name", "span"])
 
     matches = staged(docs.select("name", "text").mapInArrow(extend, "key long, name long, span long"), "passage-matches")
-    again = matches.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    return matches.join(again, "key", "left_semi").groupBy("name").agg(F.collect_list("span").alias("spans"))
+    again = matches.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").withColumn("again", F.lit(True))
+    return spread_join(matches, again, "key", "n").where("again").groupBy("name").agg(F.collect_list("span").alias("spans"))
 
 
 def covered(spans: np.ndarray, window: int, n: int) -> np.ndarray:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -55,34 +56,39 @@ def host_edges(pages: DataFrame) -> DataFrame:
             .where("source <> '' and target <> '' and source <> target").distinct())
 
 
-def spread_trust(edges: DataFrame, seeds: DataFrame, rounds: int = 8, damping: float = 0.85) -> DataFrame:
+def spread_trust(edges: DataFrame, seeds: DataFrame, damping: float = 0.6, precision: float = 1e-3) -> DataFrame:
     """Personalised PageRank of trust along the links and of distrust against them.
 
     ``seeds`` has ``kind`` (``trust`` or ``distrust``), ``host`` and ``weight``.
     A trusted host passes trust on to the hosts it links to; a host that links
-    to distrusted ones gains distrust. Returns ``kind, host, score``, of which
-    each kind sums to about 1. Every fourth round's scores are stored, so a lost
-    executor costs four rounds at most.
+    to distrusted ones gains distrust. Returns ``kind, host, score``. Scores count
+    in shares of all seeds' weight, so trust and distrust compare: a trusted
+    page weighs as much as a distrusted one. Rounds go on until every host
+    within reach has a score and all further changes together are below
+    ``precision``. Every fourth round's scores are stored, so a lost executor
+    costs four rounds at most.
     """
     both = edges.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("next")).union(
         edges.select(F.lit("distrust"), "target", "source"))
     fans = both.groupBy("kind", "host").agg(F.count("*").alias("fan"))
     steps = staged(both.join(fans, ["kind", "host"]).select("kind", "host", "next", (damping / F.col("fan")).alias("share")),
                    "host-links")
-    total = seeds.groupBy("kind").agg(F.sum("weight").alias("total"))
-    start = staged(seeds.join(F.broadcast(total), "kind")  # two rows
-                   .select("kind", "host", (F.col("weight") / F.col("total")).alias("score")), "host-seeds")
-    scores = start
-    for i in range(1, rounds + 1):
+    seeds = staged(seeds, "host-seeds")
+    total = seeds.agg(F.sum("weight")).first()[0]
+    start = seeds.select("kind", "host", (F.col("weight") / F.lit(total)).alias("score"))
+    scores, reached = start, -1
+    for i in count(1):
         moved = scores.join(steps, ["kind", "host"]).select("kind", F.col("next").alias("host"), F.expr("score * share as score"))
         again = start.select("kind", "host", (F.col("score") * (1 - damping)).alias("score"))
         scores = moved.union(again).groupBy("kind", "host").agg(F.sum("score").alias("score"))
         if i % 4 == 0:
-            scores = staged(scores, "host-scores")
-    return scores
+            scores, before = staged(scores, "host-scores"), reached
+            reached = scores.count()
+            if reached == before and damping**i <= precision:
+                return scores
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], rounds: int = 8, tolerance: float = 1.0) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], tolerance: float = 1.0) -> DataFrame:
     """Every page's host, path, fitting rule and verdict.
 
     Takes ``page_id, url, html``. Where a rule fits, it decides. Other pages are
@@ -100,7 +106,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], rounds: int =
     seeds = (judged.where("said is not null and host <> ''")
              .groupBy(F.when(F.col("said") == "allow", "trust").otherwise("distrust").alias("kind"), "host")
              .agg(F.count("*").cast("double").alias("weight")))
-    scores = spread_trust(host_edges(pages.select(host.alias("host"), "html")), seeds, rounds)
+    scores = spread_trust(host_edges(pages.select(host.alias("host"), "html")), seeds)
     hosts = scores.groupBy("host").agg(
         F.sum(F.when(F.col("kind") == "trust", F.col("score"))).alias("trust"),
         F.sum(F.when(F.col("kind") == "distrust", F.col("score"))).alias("distrust"))

@@ -73,6 +73,17 @@ def test_byte_ids_match_the_public_encoder(docs, texts):
     assert sorted((r.ids, bytes(r.data)) for r in found) == expected
 
 
+def test_byte_ids_of_long_runs():
+    path = vocabulary("byte_bpe_multi_50k.tiktoken")
+    ranks = byte_bpe.read_ranks(path)
+    public = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    r = random.Random(6)
+    texts = ["=" * 300_001, "a " + "ha" * 20_000, "".join(r.choice("acgt") for _ in range(50_000)), "日本語" * 3000, " " * 5000 + "x",
+             "".join(r.choice("=-*") for _ in range(9000))]
+    for text, ids in zip(texts, byte_bpe.MergeReplay(ranks).encode(texts)):
+        assert ids.tolist() == public.encode_ordinary(text)
+
+
 def test_fingerprints_of_versions():
     r = random.Random(1)
     a, b = (sentence(r, 900).encode() for _ in range(2))
@@ -261,6 +272,37 @@ def test_urls(spark):
     assert (found[1].host, found[1].path, found[1].rule, found[2].path, found[5].host) == ("good.org", "/a", "org/", "/y", "")
 
 
+def test_trust_is_page_rank(spark):
+    """On a long chain, with a branch and a host that nothing reaches."""
+    edges = [(f"h{i}", f"h{i + 1}") for i in range(14)] + [("h2", "side"), ("side", "h0"), ("x", "y")]
+    seeds = [("trust", "h0", 3.0), ("distrust", "h14", 1.0)]
+    found = url_filters.spread_trust(spark.createDataFrame(edges, "source string, target string"),
+                                     spark.createDataFrame(seeds, "kind string, host string, weight double"))
+    found = {(r.kind, r.host): r.score for r in found.collect()}
+    for kind, seed, weight in seeds:
+        links = edges if kind == "trust" else [(b, a) for a, b in edges]
+        fan = Counter(a for a, _ in links)
+        score = {seed: weight / 4}
+        for _ in range(100):
+            new = Counter({seed: 0.4 * weight / 4})
+            for a, b in links:
+                new[b] += 0.6 * score.get(a, 0) / fan[a]
+            score = new
+        mine = {h: s for (k, h), s in found.items() if k == kind}
+        assert set(mine) == {h for h, s in score.items() if s}
+        assert sum(abs(s - score[h]) for h, s in mine.items()) < 2e-3
+
+
+def test_more_trusted_than_blocked_pages_decide(spark):
+    """Made-up sites; many trusted pages elsewhere don't weaken the trust here."""
+    hosts = ["good.a.com"] * 3 + ["bad.a.com"] * 2 + ["good.b.com"] * 2 + ["bad.b.com"] * 3 + ["far.org"] * 50 + ["new.a.com", "new.b.com"]
+    pages = spark.createDataFrame([(i, f"http://{h}/", "") for i, h in enumerate(hosts)], "page_id long, url string, html string")
+    rules = [("allow", "org/"), *(("allow", f"good.{x}.com/") for x in "ab"), *(("block", f"bad.{x}.com/") for x in "ab")]
+    found = {r.host: r.verdict for r in url_filters.judge_urls(pages, rules).collect()}
+    assert (found["new.a.com"], found["new.b.com"]) == ("allow", "block")
+    assert url_filters.judge_urls(pages.limit(0), rules).count() == 0
+
+
 def test_empty_tables(docs, spark):
     none = docs.limit(0)
     path = vocabulary("word_bpe_49k.json")
