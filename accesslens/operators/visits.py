@@ -50,6 +50,23 @@ def visitor_sessions(clean: DataFrame, tz: str = config.LOCAL_TZ, gap_minutes: i
                  F.count_if(F.col("cms_id") != 0).alias("items"), F.sum("traffic").alias("traffic")))
 
 
+def visitor_retention(clean: DataFrame, tz: str = config.LOCAL_TZ) -> DataFrame:
+    """Of the visitors first seen on a day, how many are there that day and each later one.
+
+    A visitor has at most one row per day after the first step, so even a
+    crawler's accesses never meet in one task.
+    """
+    timed = materialize(clean.select("ip", "time"), ts=parse_local_time(F.col("time"), tz)).where(F.col("ts") > epoch())
+    days = timed.select("ip", F.to_date(F.substring("time", 1, 10)).alias("date")).distinct()
+    since = days.withColumn("first", F.min("date").over(Window.partitionBy("ip")))
+    counts = (since.groupBy("first", F.date_diff("date", "first").alias("days_later"))
+              .agg(F.count(F.lit(1)).alias("visitors")))
+    new = F.max(F.when(F.col("days_later") == 0, F.col("visitors"))).over(Window.partitionBy("first"))
+    return (counts.withColumn("new_visitors", new)
+            .select(F.date_format("first", "yyyyMMdd").alias("first_day"), "days_later", "new_visitors", "visitors",
+                    (F.col("visitors") / F.col("new_visitors")).alias("share")))
+
+
 def next_content_topn(clean: DataFrame, tz: str = config.LOCAL_TZ, gap_minutes: int = 30,
                       n: int = config.TOP_N) -> DataFrame:
     """For each item, the ``n`` items that its viewers most often open next.

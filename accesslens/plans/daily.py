@@ -96,6 +96,12 @@ def visitor_sessions(spark: SparkSession, base: str, tz: str = config.LOCAL_TZ,
     return visits.visitor_sessions(scan_clean_parquet(spark, base), tz, gap_minutes)
 
 
+def visitor_retention(spark: SparkSession, base: str, tz: str = config.LOCAL_TZ) -> DataFrame:
+    """Of each day's new visitors, how many come back how many days later."""
+    use_utc(spark)
+    return visits.visitor_retention(scan_clean_parquet(spark, base), tz)
+
+
 def next_content_topn(spark: SparkSession, base: str, tz: str = config.LOCAL_TZ, gap_minutes: int = 30,
                       n: int = config.TOP_N) -> DataFrame:
     """For each item, the items that its viewers most often open next."""

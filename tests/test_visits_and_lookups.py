@@ -46,6 +46,16 @@ def test_visitor_sessions(spark, warehouse, accesses):
     assert rows(daily.visitor_sessions(spark, warehouse)) == expected
 
 
+def test_visitors_who_come_back(spark, warehouse, accesses):
+    days = defaultdict(set)
+    for ip, ts, *_ in accesses:
+        days[ip].add((ts + dt.timedelta(hours=8)).date())
+    new = Counter(min(d) for d in days.values())
+    back = Counter((min(d), (day - min(d)).days) for d in days.values() for day in d)
+    expected = [(f"{first:%Y%m%d}", later, new[first], n, n / new[first]) for (first, later), n in back.items()]
+    assert rows(daily.visitor_retention(spark, warehouse)) == sorted(expected, key=repr)
+
+
 def test_next_items(spark, warehouse, accesses):
     moves, visitors = Counter(), defaultdict(set)
     seen = [a for a in accesses if a[3]]
