@@ -26,7 +26,7 @@ from accesslens.functions.timefmt import day_from_ts, parse_nginx_time
 from accesslens.operators.stages import materialize
 
 
-def _line_ts(tokens):
+def line_time(tokens):
     raw = F.concat(F.coalesce(token(tokens, 3), F.lit("")), F.lit(" "), F.coalesce(token(tokens, 4), F.lit("")))
     return parse_nginx_time(raw)
 
@@ -42,7 +42,7 @@ def crawler_addresses(lines: DataFrame, tz: str = config.LOCAL_TZ, min_share: fl
     """
     staged = materialize(lines, _toks=space_tokens("value"))
     toks = F.col("_toks")
-    per_ip = (staged.select(token(toks, 0).alias("ip"), day_from_ts(_line_ts(toks), tz).alias("day"))
+    per_ip = (staged.select(token(toks, 0).alias("ip"), day_from_ts(line_time(toks), tz).alias("day"))
               .where(F.col("day").isNotNull())
               .groupBy("day", "ip").agg(F.count(F.lit(1)).alias("lines")))
     per_day = per_ip.groupBy("day").agg(F.sum("lines").alias("_day_lines"),
@@ -67,7 +67,7 @@ def late_lines(lines: DataFrame, tz: str = config.LOCAL_TZ) -> DataFrame:
     """Per event day: lines, lines collected on a later day, and the largest delay in days."""
     staged = materialize(lines, _toks=space_tokens("value"))
     toks = F.col("_toks")
-    event_day = F.try_to_timestamp(day_from_ts(_line_ts(toks), tz), F.lit("yyyyMMdd")).cast("date")
+    event_day = F.try_to_timestamp(day_from_ts(line_time(toks), tz), F.lit("yyyyMMdd")).cast("date")
     file_day = F.try_to_timestamp(F.regexp_extract("source_file", r"([0-9]{8})[^0-9]*$", 1), F.lit("yyyyMMdd")).cast("date")
     delay = F.datediff(file_day, event_day)
     staged = staged.select(event_day.alias("event_day"), delay.alias("delay")).where(
@@ -91,7 +91,7 @@ def backend_health(lines: DataFrame) -> DataFrame:
     fits = F.size("t") >= 12
     for part, pattern in zip(tail, patterns):
         fits &= part.rlike(pattern)
-    requests = materialize(tokens.where(fits), hour_start=F.date_trunc("hour", _line_ts(F.col("t"))), backend=tail[0], status=tail[1].cast("int"),
+    requests = materialize(tokens.where(fits), hour_start=F.date_trunc("hour", line_time(F.col("t"))), backend=tail[0], status=tail[1].cast("int"),
                            seconds=tail[3].cast("double")).where("hour_start is not null")
     return requests.groupBy("hour_start", "backend").agg(
         F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status").between(500, 599)).alias("server_errors"),

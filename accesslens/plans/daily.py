@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from accesslens import config
-from accesslens.operators import approx, reports, summaries, visits
+from accesslens.operators import approx, reports, study, summaries, visits
 from accesslens.plans.columns import scan_clean_parquet
 from accesslens.session import use_utc
 from accesslens.sources import tables
@@ -102,6 +102,12 @@ def visitor_retention(spark: SparkSession, base: str, tz: str = config.LOCAL_TZ)
     return visits.visitor_retention(scan_clean_parquet(spark, base), tz)
 
 
+def study_time_daily(spark: SparkSession, base: str, tz: str = config.LOCAL_TZ) -> DataFrame:
+    """Per day and lesson: progress reports, learners and seconds studied."""
+    use_utc(spark)
+    return study.study_time(tables.read_table(spark, base, "weblog_lines"), tz)
+
+
 def next_content_topn(spark: SparkSession, base: str, tz: str = config.LOCAL_TZ, gap_minutes: int = 30,
                       n: int = config.TOP_N) -> DataFrame:
     """For each item, the items that its viewers most often open next."""

@@ -84,6 +84,18 @@ def write_parquet_by_day(clean: DataFrame, path: str, compression: str = "zstd",
      .option("compression", compression).partitionBy("day").parquet(path))
 
 
+def replace_parquet_days(clean: DataFrame, path: str, days: list[str]) -> None:
+    """Make the day-partitioned table hold exactly ``clean`` for each of ``days``.
+
+    A day without rows left is overwritten with an empty result.
+    """
+    left = {r["day"] for r in clean.select("day").distinct().collect()}
+    write_parquet_by_day(clean, path)
+    nothing = clean.sparkSession.createDataFrame([], CLEAN_SCHEMA).drop("day")
+    for day in set(days) - left:
+        nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/day={day}")
+
+
 def write_rejects(rejects: DataFrame, path: str) -> None:
     """Rejected lines with their reason, replacing the folder of this run's rejects."""
     rejects.write.mode("overwrite").parquet(path)
