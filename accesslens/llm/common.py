@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from accesslens.session import scratch_dir
@@ -38,6 +40,18 @@ def small_batches(spark: SparkSession, size: str = "4m") -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
 
 
+def release_memory() -> None:
+    """Give memory that is no longer in use back to the system.
+
+    Spark keeps its Python workers for later tasks, and allocators keep what was
+    freed. Idle workers would so take memory from the running ones.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
+
+
 def free_name(taken: Iterable[str], base: str) -> str:
     """A column name that clashes with none of ``taken`` (case does not count)."""
     used = {c.lower() for c in taken}

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
+from accesslens.llm.common import release_memory
+
 #: Ids of the words met last are kept, up to so many words in each Python worker.
 KEPT_WORDS = 800_000
 #: ASCII punctuation; a run of it behind a word is a token sequence of its own.
@@ -225,6 +227,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 1, capacity: int =
                         rows += sequences()
                 if rows:
                     yield piece_rows(rows)
+            release_memory()
         if rest:
             yield piece_rows(list(sequences()))
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StringType
 
-from accesslens.llm.common import free_name, staged, with_row_ids
+from accesslens.llm.common import free_name, release_memory, staged, with_row_ids
 from accesslens.llm.packing import blocks
 
 KINDS = ("assign", "access", "hex", "model")
@@ -101,6 +101,7 @@ def scan_texts(text: DataFrame) -> DataFrame:
                     pa.array([[dict(zip(("start", "end", "views", "known"), c)) for c in x] for x in candidates],
                              pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("views", pa.list_(pa.string())), ("known", pa.bool_())])))],
                     names=[batch.schema.names[0], "found", "candidates"])
+            release_memory()
 
     name, kind = text.dtypes[0]
     return text.mapInArrow(run, f"`{name}` {kind}, {SCANNED}")
@@ -269,6 +270,7 @@ def accepted_by(network: SecretNetwork) -> Column:
         flat = [v for row in views for v in row]
         said = network.accepts_any(flat)
         ends = np.cumsum([0, *map(len, views)]).tolist()
+        release_memory()
         return pd.Series([said[a:b] for a, b in zip(ends, ends[1:])])
 
     run.__annotations__ = {"views": pd.Series, "return": pd.Series}

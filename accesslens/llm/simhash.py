@@ -11,7 +11,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from accesslens.llm.common import keep_rows, spread_join, staged, with_row_ids
+from accesslens.llm.common import keep_rows, release_memory, spread_join, staged, with_row_ids
 from accesslens.llm.components import connected_components
 
 BITS = 64
@@ -50,6 +50,7 @@ def simhash_of(words: int):
     @F.pandas_udf("long")
     def run(text: pd.Series) -> pd.Series:
         found = np.array([simhash(bytes(t) if t is not None else b"", words) for t in text], np.uint64)
+        release_memory()
         return pd.Series(found.view(np.int64))
 
     return run
@@ -163,6 +164,7 @@ def near_links(fingerprints: DataFrame, errors: int, segments: int = 3) -> DataF
         labels = trie_self_join(values, roots, depth, lead, budget, errors)
         values = turned(values, (BITS - by) % BITS).view(np.int64)
         linked = labels != np.arange(len(labels))
+        release_memory()
         return pa.table({"a": values[linked], "b": values[labels[linked]]})
 
     dealt = fingerprints.select("fingerprint").mapInArrow(deal, "task long, fingerprint long")

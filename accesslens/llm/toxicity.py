@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import DoubleType
 
+from accesslens.llm.common import release_memory
 from accesslens.llm.packing import blocks, still_used
 
 #: Letters that a character is written for.
@@ -57,6 +58,7 @@ def count_trigrams(docs: DataFrame) -> np.ndarray:
                 for part in (text[i : i + 4_000_002] for text in (b" " + b"  ".join(texts) + b" ",) for i in range(0, len(text), 4_000_000)):
                     s = symbol[np.frombuffer(part, np.uint8)]
                     total += np.bincount((s[:-2] * SYMBOLS + s[1:-1]) * SYMBOLS + s[2:], minlength=SYMBOLS**3)
+        release_memory()
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["gram", "n"])
 
@@ -225,6 +227,8 @@ def score_of(scorer: Scorer):
     def run(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for text in parts:
             yield text.map(lambda t: scorer.score(t or "")).astype("float64")
+        scorer.known = {}
+        release_memory()
 
     run.__annotations__ = {"parts": Iterator[pd.Series], "return": Iterator[pd.Series]}
     return F.pandas_udf(run, DoubleType())
