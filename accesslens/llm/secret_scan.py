@@ -26,8 +26,14 @@ SECRET_BYTES = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+
 IN_SECRET = bytes(120 if c in SECRET_BYTES else 32 for c in range(256))
 IN_HEX = bytes(120 if c in b"0123456789abcdef" else 32 for c in range(256))
 RUN = re.compile(b"x{%d,}" % LEAST)
-#: So many generated examples of each kind are added to a corpus's own before the network learns.
+#: So many generated examples of each kind are added to each part of a corpus before the network learns.
 GENERATED = 1000
+#: Different views that one task learns from at a time; a larger corpus has more parts.
+PART_VIEWS = 8000
+#: So often the networks of all parts are averaged, each time after so many passes over each part.
+ROUNDS, PASSES = 4, 3
+#: Outputs are counted in steps of one part in so many.
+STEPS = 1000
 #: Ordinary words, of which generated names, paths and numbers are made.
 ORDINARY = """the and with from this that have which there their about would other after first people water little number
 part sound place year live back give most very good man think say great where help through much before line right mean old
@@ -117,12 +123,24 @@ class SecretNetwork:
         self.parts = [r.normal(0, 0.5, (97, self.DEPTH)), r.normal(0, 0.2, (self.WIDTH * self.DEPTH, self.FILTERS)),
                       np.zeros(self.FILTERS), r.normal(0, 0.2, self.FILTERS), np.zeros(1)]
         self.slope, self.shift, self.limit = 1.0, 0.0, 2.0
+        self.mean, self.square, self.step = [np.zeros_like(p) for p in self.parts], [np.zeros_like(p) for p in self.parts], 0.0
 
     @staticmethod
     def codes(views: list[str]) -> np.ndarray:
-        """Printable ASCII as 0 to 95, anything else as 96."""
-        points = np.array([[ord(c) for c in v] for v in views], np.int64).reshape(-1, WINDOW)
-        return np.where((points >= 32) & (points < 127), points - 32, 96)
+        """Printable ASCII as 0 to 94, anything else as 96."""
+        points = np.frombuffer("".join(views).encode("utf-32-le"), "<u4").reshape(-1, WINDOW)
+        return np.where((points >= 32) & (points < 127), points - 32, 96).astype(np.uint8)
+
+    def state(self) -> np.ndarray:
+        """All that changes while the network is fitted, as one vector."""
+        return np.concatenate([*(p.ravel() for p in self.parts + self.mean + self.square), [self.step]])
+
+    def resume(self, state: np.ndarray) -> None:
+        """Take over a vector of ``state``."""
+        arrays = self.parts + self.mean + self.square
+        for array, values in zip(arrays, np.split(state[:-1], np.cumsum([a.size for a in arrays])[:-1])):
+            array[...] = values.reshape(array.shape)
+        self.step = float(state[-1])
 
     def forward(self, codes: np.ndarray) -> tuple:
         embed, kernel, offset, out, bias = self.parts
@@ -134,14 +152,16 @@ class SecretNetwork:
         return places, seen, top, best, best @ out + bias[0]
 
     def logits(self, views: list[str]) -> np.ndarray:
-        return np.concatenate([self.forward(self.codes(views[i : i + 512]))[-1] for i in range(0, len(views), 512)] or [np.array([])])
+        return self.outputs(self.codes(views))
+
+    def outputs(self, codes: np.ndarray) -> np.ndarray:
+        return np.concatenate([self.forward(codes[i : i + 512])[-1] for i in range(0, len(codes), 512)] or [np.array([])])
 
-    def fit(self, views: list[str], secret: np.ndarray, epochs: int = 12, seed: int = 6) -> None:
+    def fit(self, codes: np.ndarray, secret: np.ndarray, passes: int = ROUNDS * PASSES, seed: int | list[int] = 6) -> None:
         """Gradient descent with Adam on the log loss, both classes weighted alike."""
-        r, codes = np.random.default_rng(seed), self.codes(views)
-        mean, square, step = [np.zeros_like(p) for p in self.parts], [np.zeros_like(p) for p in self.parts], 0
+        r = np.random.default_rng(seed)
         weight = np.where(secret, 0.5 / secret.mean(), 0.5 / (1 - secret.mean()))
-        for _ in range(epochs):
+        for _ in range(passes):
             for rows in np.array_split(r.permutation(len(codes)), max(1, len(codes) // 64)):
                 places, seen, top, best, total = self.forward(codes[rows])
                 error = (1 / (1 + np.exp(-np.clip(total, -30, 30))) - secret[rows]) * weight[rows] / len(rows)
@@ -152,20 +172,27 @@ class SecretNetwork:
                 embed = np.zeros_like(self.parts[0])
                 np.add.at(embed, places[at, top], to_input)
                 slopes = [embed, np.einsum("bf,bfk->kf", back, chosen), back.sum(0), error @ best, np.array([error.sum()])]
-                step += 1
-                for p, g, m, s in zip(self.parts, slopes, mean, square):
+                self.step += 1
+                for p, g, m, s in zip(self.parts, slopes, self.mean, self.square):
                     m += 0.1 * (g - m)
                     s += 0.001 * (g * g - s)
-                    p -= 0.005 * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.999**step)) + 1e-8)
+                    p -= 0.005 * (m / (1 - 0.9**self.step)) / (np.sqrt(s / (1 - 0.999**self.step)) + 1e-8)
 
     def calibrate(self, views: list[str], secret: np.ndarray, recall: float) -> None:
         """Turn outputs into probabilities, and set the highest limit that keeps ``recall``."""
-        total = self.logits(views)
+        self.settle(self.logits(views), secret, np.ones(len(views), int), recall)
+
+    def settle(self, total: np.ndarray, secret: np.ndarray, times: np.ndarray, recall: float) -> None:
+        """Calibrate by outputs, each of which was seen so many ``times``."""
+        share = times / times.sum()
         for _ in range(500):
-            error = 1 / (1 + np.exp(-np.clip(self.slope * total + self.shift, -30, 30))) - secret
-            self.slope = max(0.01, self.slope - 0.05 * float((error * total).mean()))
-            self.shift -= 0.05 * float(error.mean())
-        self.limit = float(np.quantile(self.probability(total[secret]), 1 - recall, method="lower"))
+            error = (1 / (1 + np.exp(-np.clip(self.slope * total + self.shift, -30, 30))) - secret) * share
+            self.slope = max(0.01, self.slope - 0.05 * float((error * total).sum()))
+            self.shift -= 0.05 * float(error.sum())
+        order = np.argsort(total[secret], kind="stable")
+        seen = np.cumsum(times[secret][order])
+        lowest = np.searchsorted(seen, int((seen[-1] - 1) * (1 - recall)), side="right")
+        self.limit = float(self.probability(total[secret][order[lowest]]))
 
     def probability(self, total: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * total + self.shift, -30, 30)))
@@ -220,47 +247,101 @@ def generated(n: int, secrets: bool, r: np.random.Generator) -> list[str]:
     return out[:n]
 
 
-def learn(views: list[str], secret: np.ndarray, recall: float = 0.98) -> SecretNetwork:
-    """Fit a network on three quarters of the findings and calibrate it on the rest.
+def divided(views: list[str], secret: np.ndarray, r: np.random.Generator) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Codes and kinds of three quarters of the findings, to fit a network, and of the rest, to calibrate it.
 
-    Either part also holds its secrets in varied form, so ``recall`` is kept for those too.
+    Either part also holds its secrets in varied form, so a recall is kept for those too.
     """
-    r = np.random.default_rng(4)
-    late, network = r.random(len(views)) < 0.25, SecretNetwork()
-    for part, use in ((~late, network.fit), (late, lambda v, s: network.calibrate(v, s, recall))):
+    late, out = r.random(len(views)) < 0.25, []
+    for part in (~late, late):
         mine, others = ([v for v, p in zip(views, part & kind) if p] for kind in (secret, ~secret))
-        if mine and others:
-            use([*mine, *varied(mine, others, r), *others], np.arange(2 * len(mine) + len(others)) < 2 * len(mine))
+        out.append((SecretNetwork.codes([*mine, *varied(mine, others, r), *others]), np.arange(2 * len(mine) + len(others)) < 2 * len(mine)))
+    return out
+
+
+def learn(views: list[str], secret: np.ndarray, recall: float = 0.98) -> SecretNetwork:
+    """Fit and calibrate a network on findings that fit into memory, some of either kind."""
+    network = SecretNetwork()
+    (codes, kinds), (late, late_kinds) = divided(views, secret, np.random.default_rng(4))
+    network.fit(codes, kinds)
+    network.settle(network.outputs(late), late_kinds, np.ones(len(late), int), recall)
     return network
 
 
-def learn_from(secrets: list[str], others: list[str], recall: float = 0.98) -> SecretNetwork:
-    """Learn from the views of both kinds and from generated ones, so a small or clean corpus will do.
+def learning_parts(scanned: DataFrame, first: SecretNetwork, size: int = PART_VIEWS) -> DataFrame:
+    """Every different view of all candidates, as examples in parts of about ``size`` views.
 
-    ``others`` may hold secrets that no pattern knows. Those that a network of
-    generated examples alone accepts are left out, or they would be learned as harmless.
+    A row is a part: its number, codes and kinds to fit a network, and those to
+    calibrate it. Generated examples join each part, so a small or clean corpus
+    will do. Candidates that no pattern found may still be secrets. Those that
+    ``first`` accepts are left out, or they would be learned as harmless.
     """
-    r = np.random.default_rng(3)
-    keys, plain = generated(GENERATED, True, r), generated(GENERATED, False, r)
-    network = learn(keys + plain, np.arange(2 * GENERATED) < GENERATED, recall)
-    if not secrets and not others:
-        return network
-    secrets, others = secrets + keys, [v for v, s in zip(others, network.accepts(others)) if not s] + plain
-    return learn(secrets + others, np.arange(len(secrets) + len(others)) < len(secrets), recall)
+    seen = staged(scanned.select(F.explode("candidates").alias("c")).select(F.explode("c.views").alias("view"), "c.known").distinct(), "secret-views")
+
+    def run(found: pa.Table) -> pa.Table:
+        part, rows = found["part"][0].as_py(), sorted(zip(found["view"].to_pylist(), found["known"].to_pylist()))
+        r = np.random.default_rng([3, part])
+        others = [v for v, known in rows if not known]
+        secrets = [v for v, known in rows if known] + generated(GENERATED, True, r)
+        others = [v for v, s in zip(others, first.accepts(others)) if not s] + generated(GENERATED, False, r)
+        both = divided(secrets + others, np.arange(len(secrets) + len(others)) < len(secrets), r)
+        release_memory()
+        return pa.table({"part": pa.array([part], pa.int64())} | {
+            n: pa.array([x.tobytes()], pa.binary()) for n, x in zip(("codes", "kinds", "late", "late_kinds"), (x for pair in both for x in pair))})
+
+    part = F.pmod(F.xxhash64("view"), F.lit(seen.count() // size + 1)).alias("part")
+    parts = seen.select(part, "view", "known").groupBy("part")  # each has about `size` views
+    return staged(parts.applyInArrow(run, "part long, codes binary, kinds binary, late binary, late_kinds binary"), "secret-examples")
+
 
+def examples_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Number, codes and kinds of each part."""
+    for batch in batches:
+        for part, codes, kinds in zip(*(c.to_pylist() for c in batch.columns)):
+            yield part, np.frombuffer(codes, np.uint8).reshape(-1, WINDOW), np.frombuffer(kinds, bool)
 
-def train(scanned: DataFrame, examples: int = 4000, recall: float = 0.98) -> SecretNetwork:
-    """Learn from candidates that the patterns found (secrets) or left (others).
 
-    At most ``examples`` different ones of each are used, taken by a hash. A
-    quarter serves to calibrate. Generated examples join them.
+def train(scanned: DataFrame, recall: float = 0.98, size: int = PART_VIEWS) -> SecretNetwork:
+    """Learn from all candidates: what the patterns found (secrets) and what they left (others).
+
+    In each round every part of the corpus trains the network further by itself,
+    and the mean of the outcomes is the next network. What a part adds to the
+    mean is rounded to whole numbers, so the order of adding makes no difference.
+    The limit follows from the outputs for all examples that are kept for it.
     """
-    seen = scanned.select(F.explode("candidates").alias("c")).select(F.explode("c.views").alias("view"), "c.known").distinct()
-    order = F.xxhash64("view")
-    views = (seen.where("known").orderBy(order).limit(examples)
-             .union(seen.where("not known").orderBy(order).limit(examples)).toPandas())
-    secret = views["known"].to_numpy(bool)
-    return learn_from(views["view"][secret].tolist(), views["view"][~secret].tolist(), recall)
+    r = np.random.default_rng(3)
+    keys, plain = generated(GENERATED, True, r), generated(GENERATED, False, r)
+    first, network = learn(keys + plain, np.arange(2 * GENERATED) < GENERATED, recall), SecretNetwork()
+    parts = learning_parts(scanned, first, size)
+    count, unit = parts.count(), 2.0**48
+    if not count:
+        return first
+
+    def further(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start = network.state()
+        for part, codes, kinds in examples_in(batches):
+            network.resume(start)
+            network.fit(codes, kinds, PASSES, [turn, part])
+            state = np.rint(network.state() / count * unit).astype(np.int64)
+            yield pa.RecordBatch.from_pydict({"place": np.arange(len(state)), "value": state})
+        release_memory()
+
+    def outputs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, codes, kinds in examples_in(batches):
+            steps = np.floor(np.clip(network.outputs(codes), -100, 100) * STEPS).astype(np.int64)
+            yield pa.RecordBatch.from_pydict({"step": steps, "secret": pa.array(kinds)})
+        release_memory()
+
+    for turn in range(ROUNDS):
+        added = (parts.select("part", "codes", "kinds").mapInArrow(further, "place long, value long")
+                 .groupBy("place").agg(F.sum("value").alias("value")).toPandas())  # a row per number in the network
+        state = np.zeros(len(added))
+        state[added["place"]] = added["value"] / unit
+        network.resume(state)
+    seen = (parts.select("part", "late", "late_kinds").mapInArrow(outputs, "step long, secret boolean")
+            .groupBy("step", "secret").count().orderBy("step", "secret").toPandas())  # a row per step and kind
+    network.settle(seen["step"].to_numpy() / STEPS, seen["secret"].to_numpy(bool), seen["count"].to_numpy(), recall)
+    return network
 
 
 def accepted_by(network: SecretNetwork) -> Column:
@@ -277,16 +358,16 @@ def accepted_by(network: SecretNetwork) -> Column:
     return F.pandas_udf(run, ArrayType(BooleanType()))(F.expr("transform(candidates, c -> if(c.known, array(), c.views))"))
 
 
-def judged_spans(scanned: DataFrame, examples: int, recall: float) -> DataFrame:
+def judged_spans(scanned: DataFrame, recall: float) -> DataFrame:
     """Add column ``spans`` to a scanned table: the pattern spans and what the network adds."""
-    judged = scanned.withColumn("said", accepted_by(train(scanned, examples, recall)))
+    judged = scanned.withColumn("said", accepted_by(train(scanned, recall)))
     added = F.expr("""transform(filter(arrays_zip(candidates, said), x -> x.said and not x.candidates.known),
                       x -> struct(3 as kind, x.candidates.start as start, x.candidates.end as end))""")
     by_start = "(a, b) -> case when a.start != b.start then a.start - b.start else a.kind - b.kind end"
     return judged.withColumn("all", F.concat("found", added)).withColumn("spans", F.expr(f"array_sort(all, {by_start})"))
 
 
-def secret_spans(texts: DataFrame, examples: int = 4000, recall: float = 0.98) -> DataFrame:
+def secret_spans(texts: DataFrame, recall: float = 0.98) -> DataFrame:
     """All secrets of every text: the first column of ``texts`` (an id) and ``spans``.
 
     ``texts`` has an id and the text, null as empty. ``spans`` holds (kind, start,
@@ -296,7 +377,7 @@ def secret_spans(texts: DataFrame, examples: int = 4000, recall: float = 0.98) -
     table gives an empty result.
     """
     scanned = staged(scan_texts(texts), "secret-candidates")
-    return judged_spans(scanned, examples, recall).select(texts.columns[0], "spans")
+    return judged_spans(scanned, recall).select(texts.columns[0], "spans")
 
 
 def span_text(spans: Column) -> Column:
@@ -328,14 +409,14 @@ def without_spans(text: pd.Series, spans: pd.Series) -> pd.Series:
     return pd.Series([t if t is None or s is None or not len(s) else _blank(t, s) for t, s in zip(text, spans)], dtype=object)
 
 
-def blank_secrets(docs: DataFrame, examples: int = 4000, recall: float = 0.98) -> DataFrame:
+def blank_secrets(docs: DataFrame, recall: float = 0.98) -> DataFrame:
     """The documents with every secret in ``text`` replaced by ``[secret]``.
 
     All rows and columns stay; ``n_chars``, if there, follows the new text.
     """
     rows, row = with_row_ids(docs, "secret-input")
     found = free_name(rows.columns, "secret_spans")
-    spans = staged(secret_spans(rows.select(row, "text"), examples, recall).where(F.size("spans") > 0), "secret-spans")
+    spans = staged(secret_spans(rows.select(row, "text"), recall).where(F.size("spans") > 0), "secret-spans")
     few = (spans.agg(F.sum(F.size("spans"))).first()[0] or 0) <= SENT_SPANS
     joined = rows.join(F.broadcast(spans.withColumnRenamed("spans", found)) if few else spans.withColumnRenamed("spans", found), row, "left")
     text = F.when(F.col(found).isNull(), F.col("text")).otherwise(without_spans("text", found))

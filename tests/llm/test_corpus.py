@@ -246,6 +246,23 @@ def test_network_sees_whole_candidates():
     assert len(views) == 1 and "qwzkxjvmpltrhgbn" in views[0]
 
 
+def test_secret_network_learns_from_every_candidate(spark):
+    """Made-up keys and numbers, more than one task learns from."""
+    r = random.Random(6)
+    keys, numbers = ["".join(r.choice("0123456789abcdef") for _ in range(40)) for _ in range(900)], [str(r.randrange(10**17, 10**18)) for _ in range(4500)]
+    rows = [(i, f"call {n} now") for i, n in enumerate(numbers)] + [(i, f"see {k} or call") for i, k in enumerate(keys)]
+    scanned = secret_scan.scan_texts(spark.createDataFrame(rows, "doc_id long, text string"))
+    nothing = secret_scan.SecretNetwork()  # accepts no view before it has learned
+    parts = secret_scan.learning_parts(scanned, nothing, 3000).collect()
+    learned = b"|".join(p.codes + b"|" + p.late for p in parts)
+    inside = lambda text: bytes(ord(c) - 32 for c in text)
+    assert len(parts) == 3 and all(inside(k[:32]) in learned for k in keys[::9]) and all(inside(n) in learned for n in numbers[::90])
+    assert sum(len(p.kinds) + len(p.late_kinds) for p in parts) == 2 * (2 * 900 + 3 * 1000) + 4500 + 3 * 1000  # a long key has two views; secrets join in varied form too
+    network = secret_scan.train(scanned, size=3000)
+    new = lambda letters, n: [secret_scan.view("see " + "".join(r.choice(letters) for _ in range(n)) + " or call", 4, 4 + n) for _ in range(200)]
+    assert network.accepts(new("0123456789abcdef", 40)).mean() > 0.9 and network.accepts(new("0123456789", 18)).mean() < 0.1
+
+
 def test_limit_keeps_recall_below_one_half():
     """Made-up outputs that tell nothing: secrets are rare, so all probabilities are low."""
     network = secret_scan.SecretNetwork()
