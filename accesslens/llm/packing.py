@@ -19,6 +19,8 @@ from accesslens.llm.common import release_memory
 
 #: Ids of the words met last are kept, up to so many words in each Python worker.
 KEPT_WORDS = 800_000
+#: So many new words are encoded at once: the tokenizer holds many times their size meanwhile.
+LEARNED_WORDS = 10_000
 #: ASCII punctuation; a run of it behind a word is a token sequence of its own.
 MARKS = string.punctuation.encode()
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -86,7 +88,9 @@ class WordTokenizer:
             self.known = still_used(self.known, words)
         new = words.difference(self.known)
         if new:
-            self.learn(list(new))
+            new = list(new)
+            for i in range(0, len(new), LEARNED_WORDS):
+                self.learn(new[i : i + LEARNED_WORDS])
         for words in split:
             yield b"".join(map(self.known.__getitem__, words))
 
@@ -214,7 +218,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 1, capacity: int =
             rest.clear()
 
         for batch in batches:
-            for first, texts in blocks(batch.column(1)):
+            for first, texts in blocks(batch.column(1), 500_000):
                 rows: list[tuple] = []
                 for name, ids in zip(batch.column(0)[first : first + len(texts)].to_pylist(), encoder.encode(texts)):
                     ids += end

@@ -419,6 +419,7 @@ def blank_secrets(docs: DataFrame, recall: float = 0.98) -> DataFrame:
     spans = staged(secret_spans(rows.select(row, "text"), recall).where(F.size("spans") > 0), "secret-spans")
     few = (spans.agg(F.sum(F.size("spans"))).first()[0] or 0) <= SENT_SPANS
     joined = rows.join(F.broadcast(spans.withColumnRenamed("spans", found)) if few else spans.withColumnRenamed("spans", found), row, "left")
-    text = F.when(F.col(found).isNull(), F.col("text")).otherwise(without_spans("text", found))
+    touched = F.when(F.col(found).isNotNull(), F.col("text"))  # only these texts go to Python
+    text = F.when(F.col(found).isNull(), F.col("text")).otherwise(without_spans(touched, found))
     new = {"text": text} | ({"n_chars": F.when(F.col(found).isNull(), F.col("n_chars")).otherwise(F.length(text))} if "n_chars" in docs.columns else {})
     return joined.withColumns(new).select(docs.columns)

@@ -210,6 +210,17 @@ def test_chat_examples_read_back(spark):
         assert (r.loss_chars, r.loss_sha256) == (len(loss), sha(loss))
 
 
+def test_new_words_are_encoded_in_small_lots():
+    """Many made-up new words at once would take much memory."""
+    encoder, lots = packing.WordTokenizer(vocabulary("word_bpe_49k.json")), []
+    learn = encoder.learn
+    encoder.learn = lambda words: (lots.append(len(words)), learn(words))
+    text = " ".join(f"word{i} {chr(97 + i % 26)}x{'q' * (i % 9)}." for i in range(25_000))
+    ids, = encoder.encode([text.encode()])
+    assert np.frombuffer(ids, "<u4").tolist() == encoder.model.encode(text, add_special_tokens=False).ids
+    assert len(lots) == 3 and max(lots) <= 10_000
+
+
 def test_secrets(spark):
     """Credentials made up for this test."""
     r = random.Random(3)
