@@ -4,25 +4,28 @@ from __future__ import annotations
 
 import heapq
 import os
+import re
 import string
 from bisect import bisect_left, insort
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from accesslens.llm.common import release_memory
 
-#: Ids of the words met last are kept, up to so many words in each Python worker.
-KEPT_WORDS = 800_000
+#: Ids of the words met last are kept, up to about so many words in each Python worker.
+KEPT_WORDS = 300_000
 #: So many new words are encoded at once: the tokenizer holds many times their size meanwhile.
 LEARNED_WORDS = 10_000
-#: ASCII punctuation; a run of it behind a word is a token sequence of its own.
-MARKS = string.punctuation.encode()
+#: Small Latin letters, and ASCII punctuation, in a regular expression. A run of
+#: punctuation behind a word is a token sequence of its own.
+LETTERS, MARKS = "a-zªµºß-öø-ÿ", re.escape(string.punctuation)
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -34,8 +37,9 @@ def still_used(known: dict, now: set) -> dict:
 class WordTokenizer:
     """Token ids of texts under a BPE model that never merges across white space.
 
-    Each word is encoded once and looked up after that. Ids come as the bytes of
-    little-endian unsigned 32-bit numbers.
+    Texts are handled as columns: each different word of a block is looked up
+    once, and encoded if it is new. Ids come as the bytes of little-endian
+    unsigned 32-bit numbers.
     """
 
     def __init__(self, path: str):
@@ -50,49 +54,52 @@ class WordTokenizer:
         vocabulary = self.model.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.known: dict[bytes, bytes] = {}
+        self.known, self.ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
-    def learn(self, words: list[bytes]) -> None:
-        """Encode new words.
-
-        Latin letters, with or without punctuation behind them, are encoded in
-        lower case, all words in one go; other words one by one.
-        """
-        stems: dict[bytes, tuple[bytes, bytes]] = {}
-        others = []
-        for word in words:
-            stem = word.rstrip(MARKS)
-            if stem.isalpha():  # in bytes: ASCII letters only
-                stems[word] = stem.lower(), word[len(stem) :]
-            elif (text := stem.decode("utf-8", "replace")).isalpha() and max(text) <= "\xff":
-                stems[word] = text.lower().encode(), word[len(stem) :]
-            else:
-                others.append(word)
-        letters, marks = map(set, zip(*stems.values())) if stems else (set(), set())
-        new = [w for w in letters if w not in self.known]
-        ids = np.array(self.letters.encode_batch_fast([b" ".join(new).decode()], add_special_tokens=False)[0].ids, "<u4")
+    def learn(self, words: pa.Array) -> None:
+        """Encode new words: those of small Latin letters in one go, others one by one."""
+        plain = pc.match_substring_regex(words, f"^[{LETTERS}]+$")
+        letters, others = (words.filter(p).view(pa.large_binary()) for p in (plain, pc.invert(plain)))
+        ids = np.array(self.letters.encode_batch_fast([b" ".join(letters.to_pylist()).decode()], add_special_tokens=False)[0].ids, "<u4")
         cuts = (np.flatnonzero(self.ends[ids]) + 1) * 4 if len(ids) else np.array([], int)  # a word's last token says that it is the last
+        if len(cuts) != len(letters):
+            raise ValueError("a word has no last token, or several")
         data, cuts = ids.tobytes(), [0, *cuts.tolist()]
-        self.known.update(zip(new, [data[a:b] for a, b in zip(cuts, cuts[1:])], strict=True))
-        others += [m for m in marks if m not in self.known]
-        for word, found in zip(others, self.model.encode_batch_fast([w.decode("utf-8", "replace") for w in others], add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-        for word, (stem, mark) in stems.items():
-            self.known[word] = self.known[stem] + self.known[mark] if mark else self.known[stem]
-
-    def encode(self, texts: Iterable[bytes]) -> Iterator[bytes]:
-        """The ids of each text."""
-        split = [t.split() for t in texts]
-        words = set().union(*split)
+        found = [data[a:b] for a, b in zip(cuts, cuts[1:])]
+        texts = [w.decode("utf-8", "replace") for w in others.to_pylist()]
+        found += [np.array(e.ids, "<u4").tobytes() for e in self.model.encode_batch_fast(texts, add_special_tokens=False)]
+        self.known = pa.concat_arrays([self.known, letters.view(pa.large_string()), others.view(pa.large_string())])
+        self.ids = pa.concat_arrays([self.ids, pa.array(found, pa.large_binary())])
+
+    def look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of different words, in their order."""
         if len(self.known) > KEPT_WORDS:
-            self.known = still_used(self.known, words)
-        new = words.difference(self.known)
-        if new:
-            new = list(new)
-            for i in range(0, len(new), LEARNED_WORDS):
-                self.learn(new[i : i + LEARNED_WORDS])
-        for words in split:
-            yield b"".join(map(self.known.__getitem__, words))
+            used = pc.is_in(self.known, value_set=words)
+            self.known, self.ids = self.known.filter(used), self.ids.filter(used)
+        place, before = pc.index_in(words, value_set=self.known), len(self.known)
+        new = words.filter(place.is_null())
+        for i in range(0, len(new), LEARNED_WORDS):
+            self.learn(new[i : i + LEARNED_WORDS])
+        if len(new):
+            late = pc.index_in(new, value_set=self.known[before:])
+            place = pc.replace_with_mask(place, place.is_null(), pc.add(late, pa.scalar(before, pa.int32())))
+        return self.ids.take(place)
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each text.
+
+        Latin letters, with or without punctuation behind them, are looked up in
+        lower case and apart from the punctuation; other words as they are.
+        """
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_binary()).view(pa.large_string()))
+        words = split.values.dictionary_encode()
+        parts = pc.extract_regex(words.dictionary, f"^(?P<letters>[A-ZÀ-ÖØ-Þ{LETTERS}]+)(?P<marks>[{MARKS}]*)$")
+        letters, marks = (pc.struct_field(parts, n) for n in ("letters", "marks"))
+        both = pa.concat_arrays([pc.coalesce(pc.utf8_lower(letters), words.dictionary), marks.fill_null("")]).dictionary_encode()
+        ids = self.look_up(both.dictionary).take(both.indices)
+        nothing = pa.scalar(b"", pa.large_binary())
+        ids = pc.binary_join_element_wise(ids[: len(parts)], ids[len(parts) :], nothing)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(words.indices)), nothing).to_pylist()
 
 
 @lru_cache(1)
@@ -218,7 +225,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 1, capacity: int =
             rest.clear()
 
         for batch in batches:
-            for first, texts in blocks(batch.column(1), 500_000):
+            for first, texts in blocks(batch.column(1), 4_000_000):
                 rows: list[tuple] = []
                 for name, ids in zip(batch.column(0)[first : first + len(texts)].to_pylist(), encoder.encode(texts)):
                     ids += end

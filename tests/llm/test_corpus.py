@@ -3,10 +3,12 @@
 import hashlib
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -221,6 +223,28 @@ def test_new_words_are_encoded_in_small_lots():
     assert len(lots) == 3 and max(lots) <= 10_000
 
 
+def test_spellings_of_a_word_are_encoded_once():
+    encoder, learned = packing.WordTokenizer(vocabulary("word_bpe_49k.json")), []
+    learn = encoder.learn
+    encoder.learn = lambda words: (learned.append(len(words)), learn(words))
+    text = "étoile Étoile ÉTOILE éToile étOile étoile. Étoile. ÉTOILE. éToile."
+    ids, = encoder.encode([text.encode()])
+    assert np.frombuffer(ids, "<u4").tolist() == encoder.model.encode(text, add_special_tokens=False).ids
+    assert sum(learned) <= 3  # the word, the full stop, and nothing behind a word
+
+
+def test_known_words_take_little_memory():
+    """Made-up words; each Python worker keeps what it knows."""
+    encoder = packing.WordTokenizer(vocabulary("word_bpe_49k.json"))
+    text = " ".join("".join(chr(97 + i // 26**k % 26) for k in range(4)) + "ing" for i in range(100_000)).encode()
+    tracemalloc.start()
+    before = pa.total_allocated_bytes()
+    encoder.encode([text])
+    held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    tracemalloc.stop()
+    assert held < 50 * 100_000
+
+
 def test_secrets(spark):
     """Credentials made up for this test."""
     r = random.Random(3)
