@@ -160,15 +160,16 @@ def fit(rows: list[np.ndarray], toxic: np.ndarray, share: float, kept: int = 500
     ``share`` is the true share of toxic documents; the examples may hold more.
     """
     n1, n0 = max(1, toxic.sum()), max(1, (~toxic).sum())
-    column, row = np.concatenate(rows), np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    seen1 = np.bincount(column[toxic[row]], minlength=FEATURES) / n1
-    seen0 = np.bincount(column[~toxic[row]], minlength=FEATURES) / n0
+    seen = np.zeros((2, FEATURES))
+    for found, kind in zip(rows, toxic.astype(int)):  # one by one: all features together take much memory
+        np.add.at(seen[kind], found, 1)
+    seen1, seen0 = seen[1] / n1, seen[0] / n0
     telling = np.abs(seen1 - seen0) / np.sqrt(seen1 + seen0 + 10 / len(rows))
     chosen = np.argsort(-telling, kind="stable")[:kept]
     place = np.full(FEATURES, -1)
     place[chosen] = np.arange(len(chosen))
-    use = place[column] >= 0
-    column, row = place[column[use]], row[use]
+    used = [p[p >= 0] for p in (place[found] for found in rows)]
+    column, row = np.concatenate(used), np.repeat(np.arange(len(rows)), [len(u) for u in used])
     weight, bias = np.zeros(len(chosen)), 0.0
     speed, bias_speed = np.full(len(chosen), 1e-6), 1e-6
     balance = np.where(toxic, share / n1, (1 - share) / n0)
@@ -218,6 +219,8 @@ def train(docs: DataFrame, labels: DataFrame, examples: int = 10_000) -> Scorer:
         return Scorer(model, np.zeros(FEATURES, np.float32), -30.0)
     weights, bias = fit([np.frombuffer(f, np.int32) for f in rows["features"]], rows["toxic"].to_numpy() == 1,
                         counts[1] / (counts[0] + counts[1]))
+    del rows
+    release_memory()
     return Scorer(model, weights, bias)
 
 

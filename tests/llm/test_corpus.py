@@ -187,6 +187,19 @@ def test_restoring_disguised_words():
         assert meant in toxicity.plain_words(written, model)
 
 
+def test_learning_toxicity_takes_little_memory():
+    """Made-up features of many long documents; all are learned from in one process."""
+    r = np.random.default_rng(1)
+    rows = [np.unique(r.integers(0, toxicity.FEATURES, 2000)).astype(np.int32) for _ in range(2000)]
+    toxic = np.arange(2000) % 3 == 0
+    rows = [np.union1d(f, [7]).astype(np.int32) if t else f[f != 7] for f, t in zip(rows, toxic)]
+    tracemalloc.start()
+    weights, _ = toxicity.fit(rows, toxic, 0.3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert weights.argmax() == 7 and peak < 80e6
+
+
 def test_toxicity_on_held_out_rows(spark):
     """Made-up insults mark the toxic documents; some write them in disguise."""
     r = random.Random(2)
